@@ -1,0 +1,179 @@
+"""A fitted three-class booster: one Spark ML ensemble per class, and its results round by round."""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterator, Sequence
+from functools import cached_property
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.feature import VectorSlicer
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from moodmill.functions.labels import NUM_CLASSES
+from moodmill.models import fitting
+from moodmill.sources import folders
+
+CLASSES = range(NUM_CLASSES)
+MARGINS = tuple(f"margin_{code}" for code in CLASSES)
+
+_ROUND_SUMS = "round_no int, num_rows bigint, num_correct bigint, weight double, loss double"
+_ROWS_AT_A_TIME = 500
+
+
+class Step(NamedTuple):
+    """The trees of some consecutive rounds for one class, and the features that they saw."""
+
+    slicer: VectorSlicer
+    forest: RandomForestRegressionModel
+    rounds: int
+
+
+class BoostedTrees:
+    """A folder with one saved ``GBTRegressionModel`` per class; the highest margin wins."""
+
+    kind = "boosted_trees"
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
+        self._folder = folder
+
+    @classmethod
+    def from_steps(
+        cls, spark: SparkSession, steps_by_class: Sequence[Sequence[Step]], learning_rate: float
+    ) -> BoostedTrees:
+        """Join each class's steps into one ensemble over the whole feature vector."""
+        model = cls(spark, folders.new_folder(spark, cls.kind))
+
+        def store(code: int) -> None:
+            _store_ensemble(spark, steps_by_class[code], learning_rate, model._class_folder(code))
+
+        fitting.concurrently(spark, store, CLASSES, NUM_CLASSES)
+        return model
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> BoostedTrees:
+        """Open what :meth:`save` wrote."""
+        model = cls(spark, path)
+        if not all(folders.exists(spark, model._class_folder(code)) for code in CLASSES):
+            raise FileNotFoundError(f"no saved model at {path}")
+        return model
+
+    def save(self, path: str) -> None:
+        """Write the model to an unused path."""
+        folders.copy_folder(self._spark, self._folder, path)
+
+    def margins(self, rows: DataFrame) -> DataFrame:
+        """Add each class's margin; their softmax gives the class probabilities."""
+        for margin, ensemble in zip(MARGINS, self._ensembles):
+            rows = ensemble.transform(rows, {ensemble.predictionCol: margin})
+        return rows
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add the ``predicted`` class of each row's ``features``."""
+        scored = self.margins(rows)
+        best = F.array_position(F.array(*MARGINS), F.greatest(*MARGINS)) - 1
+        return scored.select(*rows.columns, best.cast("int").alias("predicted"))
+
+    def by_round(self, examples: DataFrame) -> DataFrame:
+        """The examples' ``num_rows``, ``accuracy`` and weighted mean log ``loss`` after each round.
+
+        Round 0 is the model without trees. Spark finds each row's leaves, and a running sum of
+        their values gives the margins of all rounds in the same pass.
+        """
+        rows = examples if "weight" in examples.columns else examples.withColumn("weight", F.lit(1.0))
+        leaves = [f"leaves_{code}" for code in CLASSES]
+        for name, ensemble in zip(leaves, self._ensembles):
+            rows = ensemble.transform(rows, {ensemble.predictionCol: "", ensemble.leafCol: name})
+        leaf_values = self._leaf_values
+        sums = rows.select(
+            "category", "weight", *(vector_to_array(F.col(name), "float32").alias(name) for name in leaves)
+        ).mapInArrow(lambda batches: _sum_by_round(batches, leaf_values.value), _ROUND_SUMS)
+        return sums.groupBy("round_no").agg(
+            F.sum("num_rows").alias("num_rows"),
+            (F.sum("num_correct") / F.sum("num_rows")).alias("accuracy"),
+            (F.sum("loss") / F.sum("weight")).alias("loss"),
+        )
+
+    def _class_folder(self, code: int) -> str:
+        return folders.join(self._folder, f"class-{code}")
+
+    @cached_property
+    def _ensembles(self) -> list[GBTRegressionModel]:
+        paths = map(self._class_folder, CLASSES)
+        return fitting.concurrently(self._spark, GBTRegressionModel.load, paths, NUM_CLASSES)
+
+    @cached_property
+    def _leaf_values(self):
+        """A broadcast, smaller than the model, of each class's margin changes by round and leaf."""
+        tables = []
+        for code, ensemble in zip(CLASSES, self._ensembles):
+            nodes = self._spark.read.parquet(folders.join(self._class_folder(code), "data"))
+            leaves = (
+                nodes.where(F.col("nodeData.leftChild") < 0)
+                .select("treeID", "nodeData.id", "nodeData.prediction")
+                .toArrow()
+                .sort_by([("treeID", "ascending"), ("id", "ascending")])
+            )
+            tree = leaves["treeID"].to_numpy()
+            leaf = np.arange(len(tree)) - np.searchsorted(tree, tree)
+            table = np.zeros((tree.max() + 1, leaf.max() + 1))
+            table[tree, leaf] = leaves["prediction"].to_numpy()
+            tables.append(table * np.array(ensemble.treeWeights)[:, None])
+        return self._spark.sparkContext.broadcast(tables)
+
+
+def _store_ensemble(spark: SparkSession, steps: Sequence[Step], learning_rate: float, path: str) -> None:
+    """Save the steps' trees as one model, its splits renumbered from shortlists to all features."""
+    ml, gateway = spark._jvm.org.apache.spark.ml.regression, spark.sparkContext._gateway
+    num_trees = sum(step.rounds for step in steps)
+    trees = gateway.new_array(ml.DecisionTreeRegressionModel, num_trees)
+    weights = gateway.new_array(spark._jvm.double, num_trees)
+    spark._jvm.java.util.Arrays.fill(weights, float(learning_rate))
+    for at, step in enumerate(steps):
+        spark._jvm.System.arraycopy(step.forest._java_obj.trees(), 0, trees, at * steps[0].rounds, step.rounds)
+    draft = folders.new_folder(spark, "trees")
+    ml.GBTRegressionModel("boosted", trees, weights).save(draft)
+
+    shortlists = json.dumps([step.slicer.getIndices() for step in steps])
+    shortlist = F.from_json(F.lit(shortlists), "array<array<int>>")[F.expr(f"int(treeID div {steps[0].rounds})")]
+    index = F.col("nodeData.split.featureIndex")
+    renumbered = F.col("nodeData").withField("split.featureIndex", F.coalesce(F.get(shortlist, index), index))
+    nodes = spark.read.parquet(folders.join(draft, "data"))
+    nodes.withColumn("nodeData", renumbered).write.parquet(folders.join(path, "data"))
+    for name in ("treesMetadata", "metadata"):
+        folders.copy_folder(spark, folders.join(draft, name), folders.join(path, name))
+
+
+def _sum_by_round(
+    batches: Iterator[pa.RecordBatch], leaf_values: list[np.ndarray]
+) -> Iterator[pa.RecordBatch]:
+    rounds = np.arange(len(leaf_values[0]))
+    num_rows, total_weight, correct, loss = 0, 0.0, 0, 0.0
+    for batch in batches:
+        for start in range(0, batch.num_rows, _ROWS_AT_A_TIME):
+            category, weight, *leaves = batch.slice(start, _ROWS_AT_A_TIME).columns
+            category, weight = category.to_numpy(), weight.to_numpy()
+            margins = np.zeros((NUM_CLASSES, len(category), len(rounds) + 1))
+            for code in CLASSES:
+                leaf = leaves[code].flatten().to_numpy().astype(int).reshape(-1, len(rounds))
+                margins[code, :, 1:] = leaf_values[code][rounds, leaf].cumsum(axis=1)
+            own_margin = margins[category, np.arange(len(category))]
+            loss += weight @ (np.logaddexp.reduce(margins, axis=0) - own_margin)
+            correct += (margins.argmax(axis=0) == category[:, None]).sum(axis=0)
+            num_rows, total_weight = num_rows + len(category), total_weight + weight.sum()
+    if num_rows:
+        yield pa.record_batch(
+            {
+                "round_no": np.arange(len(loss), dtype=np.int32),
+                "num_rows": np.full(len(loss), num_rows),
+                "num_correct": correct,
+                "weight": np.full(len(loss), total_weight),
+                "loss": loss,
+            }
+        )

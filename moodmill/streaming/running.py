@@ -1,0 +1,31 @@
+"""Starting a stream that hands its batches to a function."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+from moodmill.sources import folders
+from moodmill.sources.outputs import OutputTable
+
+
+def start(
+    stream: DataFrame,
+    handle: Callable[[DataFrame, int], None],
+    table: OutputTable,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Start the stream, with its checkpoint inside the ``table`` that it keeps up to date.
+
+    It looks for new input ``every`` so often, such as "1 minute". Without that it works off what
+    has arrived and ends. Either way the next start goes on from the last finished batch, and
+    repeats a batch that was cut short, so ``handle`` must be safe to repeat.
+    """
+    writer = (
+        stream.writeStream.outputMode("update")
+        .foreachBatch(handle)
+        .option("checkpointLocation", folders.join(table.path, "checkpoint"))
+    )
+    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
