@@ -37,6 +37,9 @@ log = logging.getLogger(__name__)
 # Keeps the Newton step finite where the model is already sure.
 _MIN_CURVATURE = 0.01
 
+# Every partition sends its own histograms for every tree node, so few large ones are best.
+_ROWS_PER_PARTITION = (1_000, 200_000)
+
 # A feature index that every row is counted under, to give the totals.
 _ALL_ROWS = -1
 
@@ -44,7 +47,8 @@ _ALL_ROWS = -1
 def fit_boosted_trees(examples: DataFrame, settings: BoostingSettings) -> BoostedTrees:
     """Learn ``category`` from ``features``, with each row's ``weight`` if there is one."""
     spark = examples.sparkSession
-    rows = fitting.training_rows(examples).withColumns(dict.fromkeys(MARGINS, F.lit(0.0)))
+    rows = fitting.training_rows(examples, _ROWS_PER_PARTITION)
+    rows = rows.withColumns(dict.fromkeys(MARGINS, F.lit(0.0)))
     passes: list[list[Step]] = []
     shortlists, lists_are_final = [], False
     for first_round in range(0, settings.n_estimators, settings.rounds_per_pass):

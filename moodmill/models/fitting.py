@@ -16,18 +16,15 @@ from moodmill.sources import folders
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# A small set is spread over a few partitions, a large one over as many as keep each one small:
-# Spark's trees hold a row densely, at four bytes per feature.
 _FEW_PARTITIONS = 8
-_MIN_PARTITION_ROWS = 1_000
-_MAX_PARTITION_ROWS = 25_000
 
 
-def training_rows(examples: DataFrame) -> DataFrame:
+def training_rows(examples: DataFrame, rows_per_partition: tuple[int, int]) -> DataFrame:
     """The ``category``, ``weight`` and ``features`` of the examples, checkpointed in a fixed order.
 
     Spark ML draws a tree's rows by their partition and place. Laying the rows out by their ids
-    makes a model independent of the input's files and of the size of the cluster.
+    makes a model independent of the input's files and of the size of the cluster. Partitions
+    start at the first of ``rows_per_partition``, and once there are a few, grow to the second.
     """
     folders.shared_folder(examples.sparkSession)
     weight = F.col("weight") if "weight" in examples.columns else F.lit(1.0)
@@ -38,10 +35,8 @@ def training_rows(examples: DataFrame) -> DataFrame:
     num_rows = rows.count()
     if num_rows == 0:
         raise ValueError("there are no labelled rows to learn from")
-    partitions = max(
-        min(_FEW_PARTITIONS, math.ceil(num_rows / _MIN_PARTITION_ROWS)),
-        math.ceil(num_rows / _MAX_PARTITION_ROWS),
-    )
+    most, fewest = (math.ceil(num_rows / size) for size in rows_per_partition)
+    partitions = max(fewest, min(most, _FEW_PARTITIONS))
     return rows.repartition(partitions, "order").sortWithinPartitions("order").drop("order").checkpoint()
 
 

@@ -11,6 +11,9 @@ from moodmill.models import fitting
 from moodmill.settings import ForestSettings
 from moodmill.sources import folders
 
+# Spark's trees hold a row densely, at four bytes per feature, so partitions must stay small.
+_ROWS_PER_PARTITION = (400, 10_000)
+
 
 class Forest:
     """A fitted random forest."""
@@ -30,10 +33,12 @@ class Forest:
             rawPredictionCol="votes",
             numTrees=settings.n_estimators,
             maxDepth=settings.max_depth,
+            maxBins=settings.max_bins,
             featureSubsetStrategy="sqrt",
             seed=settings.random_state,
         )
-        return cls(learner.fit(fitting.training_rows(examples).withMetadata("category", classes)))
+        rows = fitting.training_rows(examples, _ROWS_PER_PARTITION)
+        return cls(learner.fit(rows.withMetadata("category", classes)))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Forest:

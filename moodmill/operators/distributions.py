@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from moodmill.operators import layout
+
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 # A box plot's fences lie this many interquartile ranges beyond its box.
@@ -46,7 +48,7 @@ def value_counts(rows: DataFrame, measures: Sequence[str], by: Sequence[str] = (
 
 def describe(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Count, mean, sample standard deviation, extremes and exact quartiles of each measure."""
-    return (
+    described = (
         _with_moments(value_counts(rows, measures), Window.partitionBy("measure"))
         .groupBy("measure")
         .agg(
@@ -58,6 +60,8 @@ def describe(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
             F.max("value").alias("max_value"),
         )
     )
+    every_measure = layout.local_table(rows.sparkSession, zip(measures), "measure string")
+    return every_measure.join(described, "measure", "left").fillna({"num_rows": 0})
 
 
 def medians(rows: DataFrame, measures: Sequence[str], by: str) -> DataFrame:

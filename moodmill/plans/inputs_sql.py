@@ -111,13 +111,18 @@ def feature_record(text: str) -> str:
         length({text})::INT AS num_chars, clean_comment, length(clean_comment)::INT AS num_chars_cleaned"""
 
 
+def processed(raw_splits: str) -> str:
+    """The raw splits, preprocessed."""
+    return f"""
+        WITH distinct_in_split AS (
+            SELECT min(comment_id) AS comment_id, split_name, comment_text, sentiment FROM {raw_splits}
+            WHERE comment_text IS NOT NULL AND sentiment IS NOT NULL GROUP BY ALL)
+        SELECT comment_id, split_name, {feature_record("comment_text")}, {CATEGORY} AS category
+        FROM ({cleaned("distinct_in_split")}) WHERE clean_comment <> ''"""
+
+
+PROCESSED_SPLITS = processed("split_comments")
+
 DISTINCT_COMMENTS = """(
     SELECT min(comment_id) AS comment_id, comment_text, sentiment FROM raw_comments
     WHERE comment_text IS NOT NULL AND sentiment IS NOT NULL GROUP BY comment_text, sentiment)"""
-
-PROCESSED_SPLITS = f"""
-    WITH distinct_in_split AS (
-        SELECT min(comment_id) AS comment_id, split_name, comment_text, sentiment FROM split_comments
-        WHERE comment_text IS NOT NULL AND sentiment IS NOT NULL GROUP BY ALL)
-    SELECT comment_id, split_name, {feature_record("comment_text")}, {CATEGORY} AS category
-    FROM ({cleaned("distinct_in_split")}) WHERE clean_comment <> ''"""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from moodmill.functions import labels
 from moodmill.plans import inputs
-from moodmill.sources import downloads, folders
+from moodmill.sources import comment_files, downloads, folders
 from moodmill.sources.tables import read_table, stream_table
 from moodmill.streaming.comments import FileIngestion, Preprocessing
 from moodmill.streaming.requests import DailyCounts, Scoring
@@ -22,24 +22,18 @@ def stream_comment_files(spark: SparkSession, data_dir: str, output_dir: str | N
     folder = inputs.output_folder(spark, output_dir)
     raw_folder = folders.join(folder, "raw")
     downloads.land(read_table(spark, data_dir, "dataset_files"), raw_folder)
-    ingestion = FileIngestion(spark, folder)
-    ingestion.start(raw_folder).awaitTermination()
-    return (
-        ingestion.records.read()
-        .groupBy("file_path")
-        .agg(
-            F.count("*").alias("num_records"),
-            F.count_if(F.col("comment_text").isNull()).alias("num_missing_text"),
-            F.count_if(labels.is_known(F.col("sentiment"))).alias("num_known_label"),
-        )
+    records = FileIngestion(spark, folder).catch_up(comment_files.scan_stream(spark, raw_folder))
+    return records.groupBy("file_path").agg(
+        F.count("*").alias("num_records"),
+        F.count_if(F.col("comment_text").isNull()).alias("num_missing_text"),
+        F.count_if(labels.is_known(F.col("sentiment"))).alias("num_known_label"),
     )
 
 
 def stream_preprocess(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the processed splits up to date, removing repeats across batches."""
     job = Preprocessing(spark, inputs.output_folder(spark, output_dir), inputs.cleaner(spark, data_dir))
-    job.start(stream_table(spark, data_dir, "split_comments")).awaitTermination()
-    return job.processed()
+    return job.catch_up(stream_table(spark, data_dir, "split_comments")).drop("content")
 
 
 def stream_scores(
@@ -47,19 +41,16 @@ def stream_scores(
 ) -> DataFrame:
     """Score each requested comment exactly once, as its request arrives."""
     job = Scoring(spark, inputs.output_folder(spark, output_dir), inputs.scorer(spark, data_dir, model_dir))
-    job.start(stream_table(spark, data_dir, "service_requests")).awaitTermination()
-    return job.scores.read()
+    return job.catch_up(stream_table(spark, data_dir, "service_requests"))
 
 
 def stream_daily_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep daily counts of answered and refused requests, despite late and repeated log rows."""
     job = DailyCounts(spark, inputs.output_folder(spark, output_dir))
-    job.start(stream_table(spark, data_dir, "service_requests")).awaitTermination()
-    return job.counts.read()
+    return job.catch_up(stream_table(spark, data_dir, "service_requests"))
 
 
 def stream_run_logs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep every run's current parameters, tags and metrics up to date."""
     job = CurrentEntries(spark, inputs.output_folder(spark, output_dir))
-    job.start(stream_table(spark, data_dir, "run_logs")).awaitTermination()
-    return job.current.read().drop("logged_at")
+    return job.catch_up(stream_table(spark, data_dir, "run_logs")).drop("logged_at")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import logging
 import tomllib
-from dataclasses import asdict, dataclass, fields
+from dataclasses import dataclass, fields
 from importlib import resources
 from pathlib import Path
 from typing import Any
@@ -71,7 +71,7 @@ class BoostingSettings:
     learning_rate: float = 0.066816
     colsample_bytree: float = 0.543358
     subsample: float = 0.706715
-    max_bins: int = 32
+    max_bins: int = 8
     random_state: int = 42
     max_pass_step: float = 1.0
     shortlist_size: int = 96
@@ -98,6 +98,7 @@ class ForestSettings:
 
     n_estimators: int = 200
     max_depth: int = 15
+    max_bins: int = 16
     random_state: int = 42
 
 

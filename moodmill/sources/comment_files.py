@@ -19,8 +19,9 @@ MISSING_MARKS = (
     "#NA", "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
-# ``misfit`` holds the whole text of a record that does not have exactly two fields.
-SCHEMA = "comment_text string, sentiment string, misfit string"
+# Spark adds the ``record_text`` of each record whose number of fields is not the schema's. With a
+# surplus column it does so for all good records, which tells a quoted CR from a line end.
+SCHEMA = "comment_text string, sentiment string, surplus string, record_text string"
 
 # RFC 4180. Records are cut at LF and lose their CR later: left to detect line ends, the parser
 # would also rewrite those inside quoted texts.
@@ -31,10 +32,11 @@ _OPTIONS = {
     "lineSep": "\n",
     "escape": '"',
     "maxColumns": "100000",
-    "columnNameOfCorruptRecord": "misfit",
+    "columnNameOfCorruptRecord": "record_text",
 }
 
-_ONE_FIELD = r'\A("(?:[^"]++|"")*+"|[^,]*+)\z'
+_BYTE_ORDER_MARK = "\ufeff"
+_FIELD = r'(?>"(?:[^"]++|"")*+"|[^,]*+)'
 
 
 class CommentFiles(NamedTuple):
@@ -62,44 +64,60 @@ def scan_stream(spark: SparkSession, folder: str, max_files_per_batch: int = 10_
 
 def sort_out(lines: DataFrame) -> CommentFiles:
     """Check each file's header, and part good records from bad. ``lines`` must be as scanned."""
-    misfit, label = F.col("misfit"), F.col("sentiment")
-    trimmed = {
-        "comment_text": F.when(
-            misfit.rlike(r'\A[^",][^,]*+\z'), misfit
-        ).otherwise(F.col("comment_text")),
-        "sentiment": F.regexp_replace(label, r"\r\z", ""),
-    }
-    # A task reads a file from start to end, so the ids rise through it.
-    numbered = layout.materialize(
-        lines.withColumn("line_id", F.monotonically_increasing_id())
-        .withColumn("misfit", F.regexp_replace(misfit, r"\A﻿?\n*+|\r?\n?\z", ""))
-        .where(misfit.isNull() | (misfit != ""))
-        .withColumns(trimmed)
-    )
-    first_field = F.regexp_replace("comment_text", r'\A﻿(?:"(.*)"\z)?', "$1")
-    header = F.struct(
-        (misfit.isNull() & first_field.eqNullSafe(HEADER[0]) & label.eqNullSafe(HEADER[1])).alias("fits"),
-        F.coalesce(misfit, F.concat_ws(",", first_field, label)).alias("header"),
-    )
-    headers = (
-        numbered.groupBy("file_path")
-        .agg(F.min("line_id").alias("line_id"))
-        .join(numbered.select("line_id", header.alias("first")), "line_id")
-        .select("file_path", F.col("line_id").alias("header_id"), "first.*")
-    )
+    # A task reads a file from start to end, so these ids rise through it.
+    numbered = layout.materialize(_without_line_ends(lines.withColumn("line_id", F.monotonically_increasing_id())))
+    headers = layout.materialize(_headers(numbered))
     body = (
-        numbered.join(layout.lookup_side(headers.where("fits").select("file_path", "header_id")), "file_path")
+        numbered.join(headers.where("fits").select("file_path", "header_id"), "file_path")
         .withColumn("record_no", F.col("line_id") - F.col("header_id"))
         .where(F.col("record_no") > 0)
     )
-    too_long = misfit.isNotNull() & ~misfit.rlike(_ONE_FIELD)
+    fits = F.col("num_fields") <= len(HEADER)
     return CommentFiles(
-        body.where(~too_long).select("file_path", "record_no", _field("comment_text"), _field("sentiment")),
-        body.where(too_long).select("file_path", "record_no", misfit.alias("record_text")),
+        body.where(fits).select("file_path", "record_no", _field("comment_text"), _field("sentiment")),
+        body.where(~fits).select("file_path", "record_no", "record_text"),
         headers.where("NOT fits").select("file_path", "header"),
     )
 
 
+def _without_line_ends(lines: DataFrame) -> DataFrame:
+    """Drop empty lines and the CR of a CRLF, and count the fields, up to three, as ``num_fields``."""
+    record = F.col("record_text")
+    num_fields = (
+        F.when(record.rlike(rf"\A{_FIELD}\z"), 1)
+        .when(record.rlike(rf"\A{_FIELD},{_FIELD}\z"), 2)
+        .otherwise(3)
+    )
+
+    def unended(name: str, place: int) -> Column:
+        is_bare_and_last = (F.col("num_fields") == place) & ~record.endswith('"')
+        return F.when(is_bare_and_last, F.regexp_replace(name, r"\r\z", "")).otherwise(F.col(name))
+
+    three_fields = F.to_csv(F.struct("comment_text", "sentiment", "surplus"), {"escape": '"'})
+    return (
+        lines.withColumn("record_text", F.regexp_replace(record, r"\A\n++|\r?\n?\z", ""))
+        .where(~record.eqNullSafe(""))
+        .withColumn("num_fields", num_fields)
+        .withColumns({"comment_text": unended("comment_text", 1), "sentiment": unended("sentiment", 2)})
+        .withColumn("record_text", F.when(F.col("num_fields") > 2, F.coalesce(record, three_fields)))
+        .drop("surplus")
+    )
+
+
+def _headers(numbered: DataFrame) -> DataFrame:
+    """Each file's ``header``, its line's id, and whether it ``fits``."""
+    first = F.regexp_replace("comment_text", rf'\A{_BYTE_ORDER_MARK}(?:"(.*)"\z)?', "$1")
+    second, num_fields = F.col("sentiment"), F.col("num_fields")
+    is_only_the_mark = (num_fields == 1) & F.col("comment_text").eqNullSafe(_BYTE_ORDER_MARK)
+    first_lines = numbered.where(~is_only_the_mark).groupBy("file_path").agg(F.min("line_id").alias("line_id"))
+    return numbered.join(layout.lookup_side(first_lines.select("line_id")), "line_id").select(
+        "file_path",
+        F.col("line_id").alias("header_id"),
+        ((num_fields == 2) & first.eqNullSafe(HEADER[0]) & second.eqNullSafe(HEADER[1])).alias("fits"),
+        F.coalesce("record_text", F.concat_ws(",", first, second)).alias("header"),
+    )
+
+
 def _with_paths(lines: DataFrame, folder: str) -> DataFrame:
     spark = lines.sparkSession
     return lines.where(~downloads.has_second_copy(spark, folder)).withColumn(

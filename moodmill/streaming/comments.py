@@ -4,60 +4,50 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from moodmill.operators import quality
 from moodmill.operators.cleaning import Cleaner, preprocess
 from moodmill.sources import comment_files, folders
 from moodmill.sources.outputs import OutputTable
-from moodmill.streaming import running
+from moodmill.streaming.job import StreamJob
 
 
-class FileIngestion:
-    """Appends the ``records`` of each arriving CSV file once, and sets aside what does not fit."""
+class FileIngestion(StreamJob):
+    """Appends the records of each arriving CSV file once, and sets aside what does not fit.
+
+    Its source is :func:`moodmill.sources.comment_files.scan_stream`.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.records = OutputTable(spark, folders.join(folder, "records"))
+        super().__init__(OutputTable(spark, folders.join(folder, "records")))
         self.quarantined = OutputTable(spark, folders.join(folder, "quarantined_records"))
         self.foreign_files = OutputTable(spark, folders.join(folder, "files_with_another_header"))
 
-    def start(self, raw_folder: str, every: str | None = None) -> StreamingQuery:
-        """Watch the raw folder and all its subfolders."""
-        lines = comment_files.scan_stream(self.records.spark, raw_folder)
-        return running.start(lines, self._handle, self.records, every)
-
-    def _handle(self, lines: DataFrame, batch_id: int) -> None:
-        files = comment_files.sort_out(lines)
+    def store(self, batch: DataFrame, batch_id: int | None) -> None:
+        files = comment_files.sort_out(batch)
         self.quarantined.add(files.quarantined, batch_id)
         self.foreign_files.add(files.foreign_files, batch_id)
-        self.records.add(files.records, batch_id)
+        self.table.add(files.records, batch_id)
 
 
-class Preprocessing:
-    """Keeps the processed splits up to date.
+class Preprocessing(StreamJob):
+    """Keeps the processed splits up to date from a stream of raw split comments.
 
-    The table is keyed by a digest of each comment's content and prefers the lowest id. So copies
-    merge however far apart they arrive, and the stream itself keeps no state.
+    The table is keyed by a digest of each comment's ``content`` and prefers the lowest id. So
+    copies merge however far apart they arrive, and the stream itself keeps no state.
     """
 
     def __init__(self, spark: SparkSession, folder: str, cleaner: Cleaner):
-        self._cleaner = cleaner
-        self._table = OutputTable(
+        table = OutputTable(
             spark,
             folders.join(folder, "processed_comments"),
             key=["split_name", "content"],
             newest=[F.bitwise_not("comment_id")],
             partition_by=["split_name"],
         )
+        super().__init__(table)
+        self._cleaner = cleaner
 
-    def start(self, raw_splits: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Follow a stream of raw split comments."""
-        return running.start(raw_splits, self._handle, self._table, every)
-
-    def processed(self) -> DataFrame:
-        """The processed splits so far."""
-        return self._table.read().drop("content")
-
-    def _handle(self, comments: DataFrame, batch_id: int) -> None:
+    def store(self, batch: DataFrame, batch_id: int | None) -> None:
         content = quality.content_key().alias("content")
-        self._table.add(preprocess(comments, self._cleaner, ["split_name"], [content]), batch_id)
+        self.table.add(preprocess(batch, self._cleaner, ["split_name"], [content]), batch_id)

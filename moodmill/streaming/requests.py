@@ -9,55 +9,51 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from moodmill.models.scoring import Scorer
 from moodmill.operators import requests
 from moodmill.sources import folders
 from moodmill.sources.outputs import OutputTable
-from moodmill.streaming import running
+from moodmill.streaming.job import StreamJob
 
+_DAY_KEY = ("request_day", "endpoint", "status_code")
 
-class Scoring:
-    """Appends the ``scores`` of each requested comment once; malformed requests are set aside."""
+
+class Scoring(StreamJob):
+    """Appends the score of each requested comment once, and sets malformed requests aside."""
 
     def __init__(self, spark: SparkSession, folder: str, scorer: Scorer):
-        self._scorer = scorer
-        self.scores = OutputTable(spark, folders.join(folder, "request_scores"))
+        super().__init__(OutputTable(spark, folders.join(folder, "request_scores")))
         self.quarantined = OutputTable(spark, folders.join(folder, "quarantined_requests"))
+        self._scorer = scorer
 
-    def start(self, log: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Follow a stream of logged requests."""
-        return running.start(requests.distinct_requests(log), self._handle, self.scores, every)
+    def prepare(self, source: DataFrame) -> DataFrame:
+        return requests.distinct_requests(source)
 
-    def _handle(self, arrived: DataFrame, batch_id: int) -> None:
-        validated = requests.validate(arrived).persist()
+    def store(self, batch: DataFrame, batch_id: int | None) -> None:
+        validated = requests.validate(batch).persist()
         try:
             malformed = validated.where(F.col("status_code") == requests.MALFORMED)
-            self.quarantined.add(malformed.select(*arrived.columns), batch_id)
+            self.quarantined.add(malformed.select(*batch.columns), batch_id)
             comments = requests.unpack(validated).select("request_id", "comment_pos", "comment_text")
-            self.scores.add(self._scorer.score(comments, "sentiment"), batch_id)
+            self.table.add(self._scorer.score(comments, "sentiment"), batch_id)
         finally:
             validated.unpersist()
 
 
-class DailyCounts:
-    """Upserts the ``counts`` of requests and comments per day, endpoint and status."""
-
-    KEY = ("request_day", "endpoint", "status_code")
+class DailyCounts(StreamJob):
+    """Upserts the counts of requests and comments per day, endpoint and status that changed."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.counts = OutputTable(spark, folders.join(folder, "daily_requests"), key=self.KEY)
+        super().__init__(OutputTable(spark, folders.join(folder, "daily_requests"), key=_DAY_KEY))
 
-    def start(self, log: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Follow a stream of logged requests. A batch writes only the counts that it changed."""
-        totals = (
-            requests.validate(requests.distinct_requests(log))
+    def prepare(self, source: DataFrame) -> DataFrame:
+        return (
+            requests.validate(requests.distinct_requests(source))
             .withColumn("request_day", F.to_date("received_at"))
-            .groupBy(*self.KEY)
+            .groupBy(*_DAY_KEY)
             .agg(
                 F.count("*").alias("num_requests"),
                 F.coalesce(F.sum("num_comments"), F.lit(0)).alias("num_comments"),
             )
         )
-        return running.start(totals, self.counts.add, self.counts, every)

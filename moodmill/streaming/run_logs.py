@@ -3,17 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from moodmill.operators import layout
 from moodmill.sources import folders
 from moodmill.sources.outputs import OutputTable
-from moodmill.streaming import running
+from moodmill.streaming.job import StreamJob
 from moodmill.tracking.logs import ENTRY_KEY, ENTRY_ORDER
 
 
-class CurrentEntries:
-    """Upserts each run's ``current`` parameters, tags and metrics.
+class CurrentEntries(StreamJob):
+    """Upserts each run's current parameters, tags and metrics.
 
     The table prefers the entry that was logged last, not the one that arrived last, so late and
     redelivered entries do no harm and the stream keeps no state.
@@ -21,11 +20,7 @@ class CurrentEntries:
 
     def __init__(self, spark: SparkSession, folder: str):
         path = folders.join(folder, "current_entries")
-        self.current = OutputTable(spark, path, key=ENTRY_KEY, newest=ENTRY_ORDER)
+        super().__init__(OutputTable(spark, path, key=ENTRY_KEY, newest=ENTRY_ORDER))
 
-    def start(self, entries: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Follow a stream of log entries."""
-        return running.start(entries, self._handle, self.current, every)
-
-    def _handle(self, entries: DataFrame, batch_id: int) -> None:
-        self.current.add(layout.latest_per_key(entries, ENTRY_KEY, ENTRY_ORDER), batch_id)
+    def store(self, batch: DataFrame, batch_id: int | None) -> None:
+        self.table.add(layout.latest_per_key(batch, ENTRY_KEY, ENTRY_ORDER), batch_id)

@@ -1,6 +1,8 @@
 """Comparing results regardless of row order and of rounding in the last digits."""
 
 import math
+import statistics
+from collections import defaultdict
 from pathlib import Path
 
 import duckdb
@@ -41,6 +43,14 @@ def assert_matches_sql(result, data_dir, sql):
     assert_same_rows(result.collect(), rows)
 
 
+def mean_recall(pairs):
+    """The mean over the classes of the share of (actual, predicted) pairs that agree."""
+    outcomes = defaultdict(list)
+    for actual, predicted in pairs:
+        outcomes[actual].append(actual == predicted)
+    return statistics.fmean(map(statistics.fmean, outcomes.values()))
+
+
 def _sort_key(row):
     return [repr(value) for value in row if not isinstance(value, float | list)], repr(row)
 
