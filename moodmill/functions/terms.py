@@ -43,12 +43,3 @@ def ngram_size(term: Column) -> Column:
 def starts_run(ordered: Column, term: Column, at: Column) -> Column:
     """Whether the ``term`` at a place of a sorted array differs from the one before it."""
     return ~term.eqNullSafe(F.get(ordered, at - 1))
-
-
-def each(items: Column | str) -> Column:
-    """One row per element of an array that was costly to compute.
-
-    When a bare column is exploded, Spark adds a filter for empty arrays and pushes it down, where
-    it computes the array twice more. It leaves an exploded expression alone.
-    """
-    return F.explode(F.concat(items, F.array().cast("array<string>")))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from moodmill.functions import labels, text
 from moodmill.models.classifier import Classifier
 from moodmill.operators import requests
-from moodmill.operators.cleaning import Cleaner
+from moodmill.operators.cleaning import Cleaner, has_words
 
 
 @dataclass(frozen=True)
@@ -31,12 +31,12 @@ class Scorer:
             {"error": text.comment_error(body), "_raw": body, "comment_text": F.coalesce(body, F.lit(""))}
         )
         predicted = self.classifier.predict(self.cleaner.featurize(checked, stripped=True))
-        usable, has_words = F.col("error").isNull(), F.col("clean_comment") != ""
-        score = labels.polarity_of_category(F.when(has_words, F.col("predicted")))
+        usable = F.col("error").isNull()
+        score = labels.polarity_of_category(F.when(has_words(), F.col("predicted")))
         return predicted.withColumn("comment_text", F.col("_raw")).select(
             *comments.columns,
             "error",
-            F.when(usable, has_words).alias("used_model"),
+            F.when(usable, has_words()).alias("used_model"),
             F.when(usable, score).alias(name),
         )
 

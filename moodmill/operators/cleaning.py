@@ -50,20 +50,10 @@ class Cleaner:
         rows = self._stop_words.rewrite(rows, text.plain_words(body), "words", key=F.lower)
         return self._lemmas.rewrite(rows, F.col("words"), "words")
 
-    def featurize(
-        self, comments: DataFrame, *, stripped: bool = False, drop_empty: bool = False
-    ) -> DataFrame:
-        """Add the feature record.
-
-        With ``stripped``, white space at the ends does not count as length. With ``drop_empty``,
-        comments that cleaning leaves nothing of are dropped.
-        """
-        body, rows = F.col("comment_text"), self.clean(comments)
-        if drop_empty:
-            # A filter would be pushed towards the scan and clean every raw copy a second time. A
-            # generator that yields the text or nothing stays where it is.
-            rows = rows.withColumn("clean_comment", F.explode(F.array_remove(F.array("clean_comment"), "")))
-        return count_words(rows, body, self._stop_words).withColumns(
+    def featurize(self, comments: DataFrame, *, stripped: bool = False) -> DataFrame:
+        """Add the feature record. With ``stripped``, edge white space does not count as length."""
+        body = F.col("comment_text")
+        return count_words(self.clean(comments), body, self._stop_words).withColumns(
             {
                 "num_chars": F.length(text.strip(body) if stripped else body),
                 "num_chars_cleaned": F.length("clean_comment"),
@@ -71,6 +61,11 @@ class Cleaner:
         )
 
 
+def has_words() -> Column:
+    """Whether cleaning left anything of a comment."""
+    return F.col("clean_comment") != ""
+
+
 def count_words(rows: DataFrame, body: Column, stop_words: WordMap) -> DataFrame:
     """Add ``word_count`` and ``num_stop_words``; stop words match with their case."""
     rows = stop_words.rewrite(rows.withColumn("_all", text.words(body)), F.col("_all"), "_others")
@@ -98,7 +93,7 @@ def preprocess(
     Repeats are sought among rows that agree ``within`` some columns, such as their split.
     ``extra`` columns are computed from the raw text and label before those are left behind.
     """
-    rows = cleaner.featurize(quality.distinct_comments(comments, within), drop_empty=True)
+    rows = cleaner.featurize(quality.distinct_comments(comments, within)).where(has_words())
     category = labels.category(F.col("sentiment")).alias("category")
     return rows.select("comment_id", *within, *FEATURE_RECORD, category, *extra)
 
@@ -113,7 +108,7 @@ def funnel(comments: DataFrame, cleaner: Cleaner) -> DataFrame:
         "missing": F.coalesce(F.sum(F.when(complete, F.col("count"))), F.lit(0)),
         "repeated": F.count_if(complete),
         "blank": F.count_if(filled),
-        "empty_after_cleaning": F.count(F.when(filled & (F.col("clean_comment") != ""), 1)),
+        "empty_after_cleaning": F.count_if(filled & has_words()),
     }
     steps = []
     for step_no, (name, rows_out) in enumerate(rows_left.items(), start=1):

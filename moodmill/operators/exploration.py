@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from moodmill.functions import labels, text
 from moodmill.operators import quality
-from moodmill.operators.cleaning import Cleaner, count_words
+from moodmill.operators.cleaning import Cleaner, count_words, has_words
 from moodmill.operators.word_maps import WordMap, stop_list
 
 
@@ -44,11 +44,11 @@ def split_report(raw_splits: DataFrame, cleaner: Cleaner) -> DataFrame:
     """Rows and shares per split and class, before and after preprocessing, from one scan."""
     label = F.col("sentiment")
     copies = raw_splits.groupBy("split_name", *quality.CONTENT).count()
-    survives = quality.is_complete() & (F.col("clean_comment") != "")
+    survives = quality.is_complete() & has_words()
     counts = (
         cleaner.clean(copies)
         .groupBy("split_name", F.when(labels.is_known(label), label).otherwise("other").alias("class_name"))
-        .agg(F.sum("count").alias("raw_rows"), F.count(F.when(survives, 1)).alias("processed_rows"))
+        .agg(F.sum("count").alias("raw_rows"), F.count_if(survives).alias("processed_rows"))
     )
     split = Window.partitionBy("split_name")
     all_rows = raw_splits.select(F.count("*")).scalar()

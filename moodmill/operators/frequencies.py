@@ -14,7 +14,7 @@ from moodmill.operators.word_maps import WordMap, lemma_table, stop_list
 
 def occurrences(rows: DataFrame, items: Column | str, name: str, by: Sequence[str] = ()) -> DataFrame:
     """The ``occurrences`` of each element of the arrays ``items``, summed in each task first."""
-    exploded = rows.select(*by, terms.each(items).alias(name))
+    exploded = rows.select(*by, F.explode(items).alias(name))
     return exploded.groupBy(*by, name).agg(F.count("*").alias("occurrences"))
 
 
@@ -76,7 +76,7 @@ def top_words_by_label(comments: DataFrame, count: int, start: int = 0) -> DataF
     label = F.col("sentiment")
     counts = (
         comments.where(labels.is_known(label))
-        .select(label, terms.each("words").alias("word"))
+        .select(label, F.explode("words").alias("word"))
         .groupBy("word")
         .agg(
             *(F.count_if(label == name).alias(f"{name}_count") for name in sorted(labels.LABELS)),

@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodmill.functions import terms, vectors
+from moodmill.functions import vectors
 from moodmill.operators import layout
 from moodmill.operators.cleaning import MEASURES
-from moodmill.operators.vectorizing import Vocabulary, fit_by_longest_term, with_terms
+from moodmill.operators.vectorizing import Vocabulary, fit_by_longest_term, term_occurrences
 
 
 def cells(comments: DataFrame, vocabulary: Vocabulary, weighting: str) -> DataFrame:
@@ -55,8 +55,7 @@ def feature_space_shapes(
         "max_ngram int, term string, rank int, doc_count bigint",
     )
     covered = (
-        with_terms(val, (1, max(longest)))
-        .select("comment_id", terms.each("all_terms").alias("term"))
+        term_occurrences(val, (1, max(longest)))
         .join(F.broadcast(ranked), "term")
         .groupBy("max_ngram", "comment_id")
         .agg(F.min("rank").alias("rank"))

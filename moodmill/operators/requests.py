@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodmill.functions import strict_json, text
+from moodmill.functions.evaluation import once
 
 # The scoring endpoints. The first two use the local model, the others the registered one.
 SINGLE = "/predict"
@@ -48,8 +49,7 @@ def validate(requests: DataFrame) -> DataFrame:
     decoded = F.when(~is_single, strict_json.as_strings(member)).when(single.isNotNull(), F.array(single))
     return (
         requests.withColumn("_member", strict_json.members(F.col("request_body"), "comment")["comment"])
-        # Behind a generator the body is parsed once, whatever later filters ask about it.
-        .withColumn("comments", F.explode(F.array(decoded)))
+        .withColumn("comments", once(decoded))
         .withColumns({"status_code": status, "num_comments": F.array_size(comments)})
         .drop("_member")
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from moodmill.functions import terms
 from moodmill.operators import layout
-from moodmill.operators.vectorizing import with_terms
+from moodmill.operators.vectorizing import term_occurrences
 
 # A frequent-items sketch with 2^16 slots tracks three quarters as many terms, and errs by at most
 # 3.5 / 2^16 of what it saw. Each of 64 sees its own share of the terms, which brings the error
@@ -30,7 +30,7 @@ def frequent_terms(
     Tasks shuffle their sketches, not their long tail of rare terms. A sketch reports only terms
     that stand out from its error; if too few do, the terms are counted exactly instead.
     """
-    found = with_terms(comments, ngram_range).select(terms.each("all_terms").alias("term"))
+    found = term_occurrences(comments, ngram_range)
     order = (F.desc("estimated_count"), "term")
     sketches = layout.materialize(
         found.groupBy(F.pmod(F.xxhash64("term"), _SKETCHES).alias("sketch")).agg(

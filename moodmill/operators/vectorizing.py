@@ -156,11 +156,12 @@ class Vocabulary:
 
 def with_terms(comments: DataFrame, ngram_range: tuple[int, int]) -> DataFrame:
     """Add ``all_terms``: every n-gram of ``clean_comment``, repeats included."""
-    return (
-        comments.withColumn("_tokens", terms.clean_tokens(F.col("clean_comment")))
-        .withColumn("all_terms", terms.terms(F.col("_tokens"), ngram_range))
-        .drop("_tokens")
-    )
+    return _with_tokens(comments).withColumn("all_terms", terms.terms(F.col("tokens"), ngram_range))
+
+
+def term_occurrences(comments: DataFrame, ngram_range: tuple[int, int]) -> DataFrame:
+    """The comments, once for each occurrence of a ``term`` in them."""
+    return _with_tokens(comments).withColumn("term", F.explode(terms.terms(F.col("tokens"), ngram_range)))
 
 
 def term_counts(train: DataFrame, ngram_range: tuple[int, int]) -> DataFrame:
@@ -195,3 +196,7 @@ def fit_by_longest_term(
         n: Vocabulary.from_counts(counts.where(size <= n), VocabularySettings((1, n), max_features))
         for n in longest
     }
+
+
+def _with_tokens(comments: DataFrame) -> DataFrame:
+    return comments.withColumn("tokens", terms.clean_tokens(F.col("clean_comment")))

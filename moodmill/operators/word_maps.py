@@ -9,6 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moodmill.functions.evaluation import once
 from moodmill.operators import layout
 
 # Negations and contrasts: they carry sentiment, so cleaning never drops them.
@@ -103,7 +104,7 @@ class WordMap:
         if self._find is None:
             return self._rewrite_by_join(rows.withColumn(name, words), name, key)
         replaced = F.transform(words, lambda word: F.coalesce(self._find(key(word)), word))
-        return rows.withColumn(name, F.filter(replaced, lambda word: word != _DROP))
+        return rows.withColumn(name, once(F.filter(replaced, lambda word: word != _DROP)))
 
     def _rewrite_by_join(self, rows: DataFrame, name: str, key: Key) -> DataFrame:
         numbered = layout.materialize(rows.withColumn("_row", F.monotonically_increasing_id()))

@@ -16,7 +16,7 @@ from moodmill.models.classifier import Classifier, train_boosted_classifier
 from moodmill.models.experiments import judge
 from moodmill.models.scoring import Scorer
 from moodmill.operators import layout, requests
-from moodmill.operators.cleaning import FEATURE_RECORD, Cleaner
+from moodmill.operators.cleaning import FEATURE_RECORD, Cleaner, has_words
 from moodmill.operators.splitting import labelled
 from moodmill.operators.vectorizing import TFIDF, Vocabulary
 from moodmill.plans import inputs
@@ -55,7 +55,7 @@ def request_vectors(spark: SparkSession, data_dir: str, vocabulary_dir: str | No
         vocabulary_dir = folders.new_folder(spark, "vocabulary")
         train = inputs.processed_splits(spark, data_dir, "train", text_cleaner=cleaner)
         Vocabulary.fit(train).save(spark, vocabulary_dir)
-    rows = _featurized(spark, data_dir, cleaner, drop_empty=True)
+    rows = _featurized(spark, data_dir, cleaner).where(has_words())
     assembled = Vocabulary.load(spark, vocabulary_dir).assemble(rows, TFIDF)
     return assembled.select(*_COMMENT_KEY, *vectors.as_arrays())
 
@@ -126,9 +126,9 @@ def _validated(spark: SparkSession, data_dir: str, *endpoints: str) -> DataFrame
     return requests.validate(requests.distinct_requests(log, *endpoints))
 
 
-def _featurized(spark: SparkSession, data_dir: str, cleaner: Cleaner, drop_empty: bool = False) -> DataFrame:
+def _featurized(spark: SparkSession, data_dir: str, cleaner: Cleaner) -> DataFrame:
     usable = request_comments(spark, data_dir).where(F.col("error").isNull())
-    return cleaner.featurize(usable, stripped=True, drop_empty=drop_empty)
+    return cleaner.featurize(usable, stripped=True)
 
 
 def _store(answered: DataFrame, output_dir: str | None, name: str) -> DataFrame:

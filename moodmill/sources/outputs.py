@@ -27,7 +27,7 @@ class OutputTable:
 
     With a ``key``, added rows replace stored ones of that key: the row with the highest ``newest``
     values wins, or without those the one added last. Adding costs only the added rows, as they are
-    merged with the rest when the table is read.
+    merged with the rest when the table is read. ``partition_by`` names string columns without nulls.
     """
 
     def __init__(
@@ -90,6 +90,8 @@ class OutputTable:
                 for at, part in enumerate(parts)
             ),
         )
+        # Spark reads the folder of an empty partition value back as null.
+        rows = rows.withColumns({name: F.coalesce(name, F.lit("")) for name in self._partition_by})
         if self._key and len(parts) > 1:
             rows = latest_per_key(rows, self._key, [*self._newest, "_age"])
         return rows.select(*schema.names)
