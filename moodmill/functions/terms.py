@@ -24,9 +24,12 @@ def ngrams(tokens: Column, size: int) -> Column:
     if size == 1:
         return tokens
     starts = F.slice(tokens, 1, F.greatest(F.size(tokens) - (size - 1), F.lit(0)))
-    return F.transform(
-        starts, lambda first, at: F.concat_ws(" ", first, *(tokens[at + k] for k in range(1, size)))
-    )
+
+    def joined(first: Column, at: Column) -> Column:
+        rest = (part for ahead in range(1, size) for part in (F.lit(" "), tokens[at + ahead]))
+        return F.concat(first, *rest)
+
+    return F.transform(starts, joined)
 
 
 def terms(tokens: Column, ngram_range: tuple[int, int]) -> Column:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cached_property, reduce
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -83,6 +83,16 @@ class Rebalancer:
             raise ValueError(f"unknown method {method!r}; choose one of {', '.join(METHODS)}")
         return rows.select(F.col("base_id").alias("comment_id"), "copy_no", "category", "features")
 
+    def class_sizes(self) -> DataFrame:
+        """Per method and class, the ``num_rows`` and ``total_weight`` that a learner would get."""
+        rows = reduce(
+            partial(DataFrame.unionByName, allowMissingColumns=True),
+            (self.rebalance(method).withColumn("imbalance_method", F.lit(method)) for method in METHODS),
+        )
+        return rows.groupBy("imbalance_method", "category").agg(
+            F.count("*").alias("num_rows"), F.sum(F.coalesce("weight", F.lit(1.0))).alias("total_weight")
+        )
+
     @cached_property
     def class_neighbours(self) -> DataFrame:
         """Each example's five nearest ``neighbours`` of its own class."""

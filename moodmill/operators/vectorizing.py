@@ -102,12 +102,12 @@ class Vocabulary:
 
     @property
     def measure_places(self) -> range:
-        """The places of a model's input that hold the measures."""
-        return range(len(self.entries), self.num_features)
+        """The places of a model's input that hold the measures, those in characters first."""
+        return range(len(self.entries), self.num_features)[::-1]
 
     def term_array(self) -> Column:
         """The terms by index, as a constant array."""
-        return F.split(F.lit("\n".join(term.text for term in self.entries)), "\n")
+        return F.split(F.lit(self._lines), "\n")
 
     def vectorize(self, comments: DataFrame, weighting: str) -> DataFrame:
         """Add ``term_vector``: term counts, or counts times idf scaled to unit length.
@@ -150,8 +150,15 @@ class Vocabulary:
 
     @cached_property
     def _counter(self) -> CountVectorizerModel:
-        texts = [term.text for term in self.entries]
-        return CountVectorizerModel.from_vocabulary(texts, "all_terms", "counts")
+        # ``from_vocabulary`` would make one call to the JVM per term; this sends them all at once.
+        jvm = SparkSession.active()._jvm
+        texts = jvm.java.util.regex.Pattern.compile("\n").split(self._lines)
+        counter = CountVectorizerModel(jvm.org.apache.spark.ml.feature.CountVectorizerModel(texts))
+        return counter.setInputCol("all_terms").setOutputCol("counts")
+
+    @property
+    def _lines(self) -> str:
+        return "\n".join(term.text for term in self.entries)
 
 
 def with_terms(comments: DataFrame, ngram_range: tuple[int, int]) -> DataFrame:

@@ -29,7 +29,8 @@ PLURAL_ENDINGS = (
 )
 
 _DROP = ""
-_WORDS_PER_BUCKET = 8
+_MAX_LISTED_WORDS = 5_000
+_WORDS_PER_BUCKET = 6
 
 Key = Callable[[Column], Column]
 
@@ -90,7 +91,11 @@ class WordMap:
         """``table`` has two columns: a word, and its one replacement or "" to drop it."""
         self._table = table.toDF("_key", "_replacement")
         small = layout.collect_if_small(self._table)
-        self._find = None if small is None else _hash_lookup(dict(zip(*small.to_pydict().values())))
+        entries = {} if small is None else dict(zip(*small.to_pydict().values()))
+        replacements = {word: new for word, new in entries.items() if new != _DROP}
+        self._dropped = sorted(entries.keys() - replacements.keys())
+        self._fits_in_plan = small is not None and len(self._dropped) <= _MAX_LISTED_WORDS
+        self._find = _hash_lookup(replacements) if replacements else None
 
     @classmethod
     def dropping(cls, words: DataFrame) -> WordMap:
@@ -101,10 +106,13 @@ class WordMap:
         self, rows: DataFrame, words: Column, name: str, key: Key = lambda word: word
     ) -> DataFrame:
         """Set column ``name`` to the rewritten ``words``, each looked up by its ``key``."""
-        if self._find is None:
+        if not self._fits_in_plan:
             return self._rewrite_by_join(rows.withColumn(name, words), name, key)
-        replaced = F.transform(words, lambda word: F.coalesce(self._find(key(word)), word))
-        return rows.withColumn(name, once(F.filter(replaced, lambda word: word != _DROP)))
+        if self._dropped:
+            words = F.filter(words, lambda word: ~key(word).isin(self._dropped))
+        if self._find:
+            words = F.transform(words, lambda word: F.coalesce(self._find(key(word)), word))
+        return rows.withColumn(name, once(words))
 
     def _rewrite_by_join(self, rows: DataFrame, name: str, key: Key) -> DataFrame:
         numbered = layout.materialize(rows.withColumn("_row", F.monotonically_increasing_id()))

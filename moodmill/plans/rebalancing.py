@@ -74,6 +74,11 @@ def adasyn_oversample(spark: SparkSession, data_dir: str, seed: int = 42) -> Dat
     return rows.select(*_RECIPE, "hardness", *vectors.as_arrays())
 
 
+def rebalanced_class_sizes(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Show the rows and total weight that each method leaves each class, before any training."""
+    return Rebalancer(*_count_vectors(spark, data_dir), seed).class_sizes()
+
+
 def smote_enn_resample(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 42
 ) -> DataFrame:

@@ -22,7 +22,8 @@ def stream_comment_files(spark: SparkSession, data_dir: str, output_dir: str | N
     folder = inputs.output_folder(spark, output_dir)
     raw_folder = folders.join(folder, "raw")
     downloads.land(read_table(spark, data_dir, "dataset_files"), raw_folder)
-    records = FileIngestion(spark, folder).catch_up(comment_files.scan_stream(spark, raw_folder))
+    with folders.batched_listing(spark):
+        records = FileIngestion(spark, folder).catch_up(comment_files.scan_stream(spark, raw_folder))
     return records.groupBy("file_path").agg(
         F.count("*").alias("num_records"),
         F.count_if(F.col("comment_text").isNull()).alias("num_missing_text"),

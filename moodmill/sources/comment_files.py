@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodmill.operators import layout
-from moodmill.sources import downloads
+from moodmill.sources import downloads, folders
 
 # The header of a comment file.
 HEADER = ("Comment", "Sentiment")
@@ -52,7 +52,8 @@ class CommentFiles(NamedTuple):
 
 def scan(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of every CSV file below the folder, as input for :func:`sort_out`."""
-    return _with_paths(spark.read.schema(SCHEMA).options(**_OPTIONS).csv(folder), folder)
+    with folders.batched_listing(spark):
+        return _with_paths(spark.read.schema(SCHEMA).options(**_OPTIONS).csv(folder), folder)
 
 
 def scan_stream(spark: SparkSession, folder: str, max_files_per_batch: int = 10_000) -> DataFrame:

@@ -29,7 +29,8 @@ def is_csv(path: Column) -> Column:
 def read_downloads(spark: SparkSession, folder: str) -> DataFrame:
     """A folder with one subfolder per download, as rows of the ``dataset_files`` table."""
     path = source_path(spark, folder)
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    with folders.batched_listing(spark):
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
     return files.select(
         path.alias("file_path"),
         F.substring_index(path, "/", 1).alias("dataset_name"),

@@ -6,34 +6,35 @@ import json
 import posixpath
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def join(folder: str, *names: str) -> str:
     """A path or URI below ``folder``."""
     return posixpath.join(str(folder), *names)
 
 
-def is_local(spark: SparkSession) -> bool:
-    """Whether all executors run on this machine."""
-    return spark.sparkContext.master.startswith("local")
-
-
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach and that outlives any of them.
+    """This application's work folder, which every executor reaches and which outlives them all.
 
-    This is the session's ``spark.checkpoint.dir``. Only a local session may go without the
-    setting; it then gets a temporary folder.
+    It lies in the session's ``spark.checkpoint.dir``. Only a local session may go without that
+    setting; it then gets a temporary folder. Afterwards ``checkpoint()`` can be used too.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and not is_local(spark):
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not root:
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="moodmill-"))
-    return context.getCheckpointDir()
+        root = tempfile.mkdtemp(prefix="moodmill-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
+    return join(root, f"moodmill-{context.applicationId}")
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -41,6 +42,17 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return join(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
 
 
+@contextmanager
+def batched_listing(spark: SparkSession) -> Iterator[None]:
+    """While this lasts, Spark lists a tree of folders with a few tasks per core, not one per folder."""
+    before = spark.conf.get(_LISTING_TASKS)
+    spark.conf.set(_LISTING_TASKS, min(int(before), 2 * spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(_LISTING_TASKS, before)
+
+
 def _locate(spark: SparkSession, path: str):
     located = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
