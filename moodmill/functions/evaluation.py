@@ -10,7 +10,7 @@ def once(value: Column) -> Column:
     """``value``, computed once per row, on the executors, at this place in the plan.
 
     The optimizer copies a column's definition into every filter that it pushes below it, and
-    evaluates columns of small local tables on the driver before it has folded their constants.
+    evaluates the columns of a small local table itself, before it has folded their constants.
     It does neither to a generator, even one that always yields one row.
     """
     return F.explode(F.array(value))

@@ -129,27 +129,37 @@ class BoostedTrees:
 
 
 def _store_ensemble(spark: SparkSession, steps: Sequence[Step], learning_rate: float, path: str) -> None:
-    """Save the steps' trees as one model, its splits renumbered from shortlists to all features."""
-    ml, gateway = spark._jvm.org.apache.spark.ml.regression, spark.sparkContext._gateway
-    num_trees = sum(step.rounds for step in steps)
-    trees = gateway.new_array(ml.DecisionTreeRegressionModel, num_trees)
-    weights = gateway.new_array(spark._jvm.double, num_trees)
-    spark._jvm.java.util.Arrays.fill(weights, float(learning_rate))
-    for at, step in enumerate(steps):
-        spark._jvm.System.arraycopy(step.forest._java_obj.trees(), 0, trees, at * steps[0].rounds, step.rounds)
+    """Save the steps' trees as one model, its splits renumbered from shortlists to all features.
+
+    A saved Spark ML ensemble is a table of nodes beside two folders of metadata, so renumbering is
+    a projection of that table.
+    """
     draft = folders.new_folder(spark, "trees")
-    ml.GBTRegressionModel("boosted", trees, weights).save(draft)
+    _as_one_model(spark, steps, learning_rate).save(draft)
 
-    shortlists = json.dumps([step.slicer.getIndices() for step in steps])
-    shortlist = F.from_json(F.lit(shortlists), "array<array<int>>")[F.expr(f"int(treeID div {steps[0].rounds})")]
+    by_step = json.dumps([step.slicer.getIndices() for step in steps])
+    shortlist = F.from_json(F.lit(by_step), "array<array<int>>")[F.expr(f"int(treeID div {steps[0].rounds})")]
     index = F.col("nodeData.split.featureIndex")
-    renumbered = F.col("nodeData").withField("split.featureIndex", F.coalesce(F.get(shortlist, index), index))
+    feature = F.when(index >= 0, shortlist[index]).otherwise(index)
     nodes = spark.read.parquet(folders.join(draft, "data"))
-    nodes.withColumn("nodeData", renumbered).write.parquet(folders.join(path, "data"))
+    renumbered = nodes.withColumn("nodeData", F.col("nodeData").withField("split.featureIndex", feature))
+    renumbered.write.parquet(folders.join(path, "data"))
     for name in ("treesMetadata", "metadata"):
         folders.copy_folder(spark, folders.join(draft, name), folders.join(path, name))
 
 
+def _as_one_model(spark: SparkSession, steps: Sequence[Step], learning_rate: float) -> GBTRegressionModel:
+    """All trees, each weighted by the learning rate. PySpark does not wrap this constructor."""
+    jvm, new_array = spark._jvm, spark.sparkContext._gateway.new_array
+    regression, num_trees = jvm.org.apache.spark.ml.regression, sum(step.rounds for step in steps)
+    trees = new_array(regression.DecisionTreeRegressionModel, num_trees)
+    for at, step in enumerate(steps):
+        jvm.System.arraycopy(step.forest._java_obj.trees(), 0, trees, at * steps[0].rounds, step.rounds)
+    weights = new_array(jvm.double, num_trees)
+    jvm.java.util.Arrays.fill(weights, float(learning_rate))
+    return GBTRegressionModel(regression.GBTRegressionModel("boosted", trees, weights))
+
+
 def _sum_by_round(
     batches: Iterator[pa.RecordBatch], leaf_values: list[np.ndarray]
 ) -> Iterator[pa.RecordBatch]:

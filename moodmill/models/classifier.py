@@ -14,7 +14,7 @@ from moodmill.models.forest import Forest
 from moodmill.operators import rebalancing
 from moodmill.operators.splitting import labelled, split
 from moodmill.operators.vectorizing import TFIDF, Vocabulary
-from moodmill.settings import BoostingSettings, VocabularySettings
+from moodmill.settings import BoostingSettings, ForestSettings, VocabularySettings
 from moodmill.sources import folders
 
 _MODEL_KINDS = {model.kind: model for model in (BoostedTrees, Forest)}
@@ -30,6 +30,28 @@ class Classifier:
     model: BoostedTrees | Forest
     params: Mapping[str, Any]
 
+    @classmethod
+    def of(
+        cls,
+        vocabulary: Vocabulary,
+        weighting: str,
+        model: BoostedTrees | Forest,
+        settings: BoostingSettings | ForestSettings,
+        imbalance_method: str,
+    ) -> Classifier:
+        """A classifier whose ``params`` name its features, its settings and its rebalancing."""
+        params = {
+            "vectorizer_type": weighting,
+            "ngram_range": str(vocabulary.settings.ngram_range),
+            "vectorizer_max_features": vocabulary.settings.max_features,
+            "text_features": len(vocabulary.entries),
+            "numerical_features": len(vocabulary.measure_places),
+            "total_features": vocabulary.num_features,
+            "imbalance_method": imbalance_method,
+            **asdict(settings),
+        }
+        return cls(vocabulary, weighting, model, params)
+
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Classifier:
         """Read what :meth:`save` wrote; raises FileNotFoundError if any part is missing."""
@@ -57,18 +79,6 @@ class Classifier:
         return {(actual, predicted): rows for actual, predicted, rows in cells}
 
 
-def describe_features(vocabulary: Vocabulary, weighting: str) -> dict[str, Any]:
-    """The parameters that say what a model's input is."""
-    return {
-        "vectorizer_type": weighting,
-        "ngram_range": str(vocabulary.settings.ngram_range),
-        "vectorizer_max_features": vocabulary.settings.max_features,
-        "text_features": len(vocabulary.entries),
-        "numerical_features": len(vocabulary.measure_places),
-        "total_features": vocabulary.num_features,
-    }
-
-
 def train_boosted_classifier(
     processed: DataFrame,
     boosting: BoostingSettings = BoostingSettings(),
@@ -77,5 +87,5 @@ def train_boosted_classifier(
     """Fit a TF-IDF vocabulary and class-weighted boosted trees on the train split alone."""
     vocabulary = Vocabulary.fit(split(processed, "train"), terms)
     examples = vocabulary.assemble(rebalancing.with_class_weights(labelled(processed, "train")), TFIDF)
-    params = {**describe_features(vocabulary, TFIDF), **asdict(boosting), "imbalance_method": "class_weights"}
-    return Classifier(vocabulary, TFIDF, fit_boosted_trees(examples, boosting), params)
+    model = fit_boosted_trees(examples, boosting)
+    return Classifier.of(vocabulary, TFIDF, model, boosting, "class_weights")

@@ -10,11 +10,11 @@ SCORE_NAMES = {"precision": "precision", "recall": "recall", "f1_score": "f1-sco
 
 
 def confusion_counts(predictions: DataFrame) -> DataFrame:
-    """``num_rows`` per run, actual and predicted code. An example counts once, and only if judged."""
-    judged = predictions.select("run_id", "example_id", "actual", "predicted").where(
+    """``num_rows`` per run, actual and predicted code. An example counts once, and only if assessed."""
+    assessed = predictions.select("run_id", "example_id", "actual", "predicted").where(
         F.col("actual").isNotNull() & F.col("predicted").isNotNull()
     )
-    return judged.distinct().groupBy("run_id", "actual", "predicted").agg(F.count("*").alias("num_rows"))
+    return assessed.distinct().groupBy("run_id", "actual", "predicted").agg(F.count("*").alias("num_rows"))
 
 
 def accuracy(counts: DataFrame) -> DataFrame:

@@ -101,17 +101,8 @@ class Rebalancer:
     @cached_property
     def smote(self) -> DataFrame:
         """SMOTE (Chawla et al., 2002): every class is filled up to the largest from random bases."""
-        spark = self._examples.sparkSession
-        picks = (
-            spark.range(self._shortfalls.get(code, 0)).select(
-                F.lit(code).alias("category"),
-                draws.random_index(
-                    F.lit(self._sizes.get(code, 1)), self._seed, f"base of {code}", "id"
-                ).alias("number"),
-            )
-            for code in labels.CATEGORIES.values()
-        )
-        wanted = reduce(DataFrame.union, picks).groupBy("category", "number").agg(F.count("*").alias("wanted"))
+        picks = reduce(DataFrame.union, map(self._pick_bases, labels.CATEGORIES.values()))
+        wanted = picks.groupBy("category", "number").agg(F.count("*").alias("wanted"))
         bases = layout.number_rows(self._examples.drop("features"), "category", ["comment_id"], "number")
         return layout.materialize(self._with_synthetic(bases.join(wanted, ["category", "number"])))
 
@@ -159,36 +150,43 @@ class Rebalancer:
             slack=self._slack,
         )
 
-    def _with_synthetic(self, quotas: DataFrame) -> DataFrame:
-        """All examples, and for each ``comment_id`` of the quotas its ``wanted`` synthetic rows."""
-        base_id, partners = F.col("comment_id").alias("base_id"), F.col("partners")
-        others = F.col("neighbours.key.comment_id")
+    def _pick_bases(self, code: int) -> DataFrame:
+        """One row per row that a class lacks, with the ``number`` of a random row of that class."""
+        number = draws.random_index(F.lit(self._sizes.get(code, 1)), self._seed, f"base of {code}", "id")
+        lacking = self._examples.sparkSession.range(self._shortfalls.get(code, 0))
+        return lacking.select(F.lit(code).alias("category"), number.alias("number"))
+
+    def _recipes(self, quotas: DataFrame) -> DataFrame:
+        """A random neighbour and gap for each of the copies ``wanted`` of each ``comment_id``."""
+        others, partners = F.col("neighbours.key.comment_id"), F.col("partners")
         bases = (
             quotas.where(F.col("wanted") > 0)
             .join(self.class_neighbours, "comment_id")
             .select(
-                base_id,
+                F.col("comment_id").alias("base_id"),
                 "wanted",
                 F.when(F.size(others) > 0, others).otherwise(F.array("comment_id")).alias("partners"),
             )
         )
         partner = draws.random_index(F.size(partners), self._seed, "partner", "base_id", "copy_no")
-        recipes = _numbered_copies(bases).select(
+        return _numbered_copies(bases).select(
             "base_id",
             "copy_no",
             partners[partner.cast("int")].alias("neighbour_id"),
             draws.random_fraction(self._seed, "gap", "base_id", "copy_no").alias("gap"),
         )
-        originals = self._examples.select(base_id, "category", "features")
-        ends = self._examples.select(F.col("comment_id").alias("neighbour_id"), F.col("features").alias("end"))
-        start = F.col("features")
+
+    def _with_synthetic(self, quotas: DataFrame) -> DataFrame:
+        """All examples, and the synthetic rows that the quotas ask for."""
+        originals = self._examples.withColumnRenamed("comment_id", "base_id")
+        ends = self._examples.select("comment_id", "features").toDF("neighbour_id", "end")
+        start, cells = F.col("features"), F.col("cells")
         synthetic = (
-            recipes.join(ends, "neighbour_id")
+            self._recipes(quotas)
+            .join(ends, "neighbour_id")
             .join(originals, "base_id")
             .withColumn("cells", vectors.interpolate(start, F.col("end"), F.col("gap")))
-            .withColumn(
-                "features", vectors.sparse_vector(vectors.size(start), F.col("cells.key"), F.col("cells.value"))
-            )
+            .withColumn("features", vectors.sparse_vector(vectors.size(start), cells["key"], cells["value"]))
             .select("base_id", "copy_no", "category", "neighbour_id", "gap", "features")
         )
         return synthetic.unionByName(originals.withColumn("copy_no", F.lit(0)), allowMissingColumns=True)

@@ -56,15 +56,13 @@ def distinct_terms(comments: DataFrame, longest: int) -> DataFrame:
             for size in sizes
         )
     )
+    sketch = F.hll_sketch_agg(F.xxhash64("term"), _REGISTER_BITS)
     estimates = (
         comments.select(terms.clean_tokens(F.col("clean_comment")).alias("tokens"))
         .select(F.inline(by_size))
         .select("ngram_size", F.explode("found").alias("term"))
         .groupBy("ngram_size")
-        .agg(
-            F.count("*").alias("occurrences"),
-            F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("term"), _REGISTER_BITS)).alias("distinct_terms"),
-        )
+        .agg(F.count("*").alias("occurrences"), F.hll_sketch_estimate(sketch).alias("distinct_terms"))
     )
     every_size = layout.local_table(comments.sparkSession, [(size,) for size in sizes], "ngram_size int")
     return every_size.join(estimates, "ngram_size", "left").fillna(0)

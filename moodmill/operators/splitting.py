@@ -50,7 +50,7 @@ def split(rows: DataFrame, *names: str) -> DataFrame:
 
 
 def labelled(rows: DataFrame, *names: str) -> DataFrame:
-    """The rows of the named splits that have a class, and so can be learned from or judged on."""
+    """The rows of the named splits that have a class, and so can be learned from or assessed on."""
     return split(rows, *names).where(F.col("category").isNotNull())
 
 

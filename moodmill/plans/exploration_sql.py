@@ -32,7 +32,8 @@ MEDIANS_BY_LABEL = f"""
     FROM ({EXPLORE_COMMENTS}) GROUP BY sentiment"""
 
 BOXPLOT_STATS = f"""
-    WITH scoped AS (SELECT unnest(['all', 'label:' || sentiment]) AS scope, word_count FROM ({EXPLORE_COMMENTS})),
+    WITH scoped AS (SELECT unnest(['all', 'label:' || sentiment]) AS scope, word_count
+                    FROM ({EXPLORE_COMMENTS})),
     boxes AS (SELECT scope, quantile_cont(word_count, 0.25) AS q1, median(word_count) AS median,
                      quantile_cont(word_count, 0.75) AS q3,
                      q1 - 1.5 * (q3 - q1) AS low, q3 + 1.5 * (q3 - q1) AS high

@@ -15,7 +15,8 @@ def with_vocabulary(longest: int = 3) -> str:
             FROM found WHERE split_name = 'train' GROUP BY term, ngram_size),
         vocabulary AS MATERIALIZED (
             SELECT term, (row_number() OVER (ORDER BY term) - 1)::INT AS term_index, total_count, doc_count,
-                   ln((SELECT 1 + count(*) FROM processed WHERE split_name = 'train') / (1 + doc_count)) + 1 AS idf
+                   ln((SELECT 1 + count(*) FROM processed WHERE split_name = 'train')
+                      / (1 + doc_count)) + 1 AS idf
             FROM ranked WHERE term_rank <= 10000)"""
 
 
@@ -68,7 +69,8 @@ FEATURE_SPACE_SHAPES = f"""{with_vocabulary()},
     shapes AS (SELECT max_ngram, unnest(range(1000, 10001, 1000))::INT AS max_features
                FROM (SELECT unnest([1, 2, 3]) AS max_ngram)),
     kept AS (SELECT max_ngram, max_features, term FROM shapes JOIN ranked ON ngram_size <= max_ngram
-             QUALIFY row_number() OVER (PARTITION BY max_ngram, max_features ORDER BY term_rank) <= max_features)
+             QUALIFY row_number() OVER (PARTITION BY max_ngram, max_features ORDER BY term_rank)
+                     <= max_features)
     SELECT max_ngram, max_features, count(DISTINCT term)::INT AS text_features,
            text_features + 4 AS total_features,
            (SELECT count(*) FROM processed WHERE split_name = 'train') AS train_rows,

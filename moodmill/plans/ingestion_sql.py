@@ -11,7 +11,8 @@ PREPROCESS_SPLITS = PROCESSED_SPLITS
 
 SPLIT_REPORT = f"""
     SELECT *, 100 * sum(raw_rows) OVER (PARTITION BY split_name) / sum(raw_rows) OVER () AS split_percent,
-           100 * processed_rows / nullif(sum(processed_rows) OVER (PARTITION BY split_name), 0) AS class_percent
+           100 * processed_rows / nullif(sum(processed_rows) OVER (PARTITION BY split_name), 0)
+               AS class_percent
     FROM (SELECT split_name, if({KNOWN_LABEL}, sentiment, 'other') AS class_name,
                  count(*) AS raw_rows, count(clean_comment) AS processed_rows
           FROM split_comments LEFT JOIN ({PROCESSED_SPLITS}) USING (comment_id, split_name) GROUP BY ALL)"""

@@ -76,7 +76,8 @@ def lemmas(source: str) -> str:
             UNION ALL SELECT word, left(word, length(word) - length(plural)) || singular
             FROM seen JOIN endings ON ends_with(word, plural)
             WHERE NOT EXISTS (SELECT 1 FROM noun_lexicon WHERE irregular_form = word))
-        SELECT word, coalesce(first(candidate ORDER BY length(candidate), candidate <> word, candidate), word) AS lemma
+        SELECT word, coalesce(first(candidate ORDER BY length(candidate), candidate <> word, candidate),
+                              word) AS lemma
         FROM seen LEFT JOIN (FROM candidates WHERE candidate IN (SELECT noun FROM noun_lexicon)) USING (word)
         GROUP BY word"""
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from moodmill import stages
 from moodmill.functions import labels, text, vectors
 from moodmill.models.classifier import Classifier, train_boosted_classifier
-from moodmill.models.experiments import judge
+from moodmill.models.experiments import assess
 from moodmill.models.scoring import Scorer
 from moodmill.operators import layout, requests
 from moodmill.operators.cleaning import FEATURE_RECORD, Cleaner, has_words
@@ -140,7 +140,7 @@ def _register_small_models(processed: DataFrame, store: RunStore, registry: Regi
     runs = []
     for rounds in (SMALL_BOOSTER.rounds_per_pass, SMALL_BOOSTER.n_estimators):
         classifier = train_boosted_classifier(processed, replace(SMALL_BOOSTER, n_estimators=rounds))
-        runs.append(judge("small models", f"{rounds} rounds", classifier, labelled(processed, "val"), store))
+        runs.append(assess("small models", f"{rounds} rounds", classifier, labelled(processed, "val"), store))
     store.record(runs)
     for run in runs:
         stages.register(run.run_id, store, registry)

@@ -63,7 +63,8 @@ def log_run_metrics(spark: SparkSession, data_dir: str, output_dir: str | None =
     table = OutputTable(spark, path, key=["run_id", "metric_name"])
     logged = logs.current_metrics(read_table(spark, data_dir, "run_logs"))
     table.replace(logged.withColumn("origin", F.lit("logged")))
-    table.add(metrics.named_metrics(_counts(spark, data_dir), "test_").withColumn("origin", F.lit("computed")))
+    computed = metrics.named_metrics(_counts(spark, data_dir), prefix="test_")
+    table.add(computed.withColumn("origin", F.lit("computed")))
     return table.read()
 
 

@@ -1,7 +1,7 @@
 """The results of the tracking jobs in DuckDB SQL."""
 
-_JUDGED = "(SELECT DISTINCT * FROM holdout_predictions WHERE actual IS NOT NULL AND predicted IS NOT NULL)"
-_CLASSES = f"(SELECT DISTINCT run_id, unnest([actual, predicted]) AS code FROM {_JUDGED})"
+_ASSESSED = "(SELECT DISTINCT * FROM holdout_predictions WHERE actual IS NOT NULL AND predicted IS NOT NULL)"
+_CLASSES = f"(SELECT DISTINCT run_id, unnest([actual, predicted]) AS code FROM {_ASSESSED})"
 
 CURRENT_ENTRIES = """
     SELECT run_id, entry_kind, entry_name, entry_id, text_value, metric_value FROM run_logs
@@ -16,24 +16,26 @@ DECODE_PREDICTIONS = """
 RUN_ACCURACY = f"""
     SELECT run_id, count(*) AS num_rows, count(*) FILTER (actual = predicted) AS num_correct,
            num_correct / num_rows AS accuracy
-    FROM {_JUDGED} GROUP BY run_id"""
+    FROM {_ASSESSED} GROUP BY run_id"""
 
 CONFUSION_MATRIX = f"""
     SELECT run_id, actual, predicted, count(example_id) AS num_rows
-    FROM (SELECT run_id, a.code AS actual, p.code AS predicted FROM {_CLASSES} a JOIN {_CLASSES} p USING (run_id))
-    LEFT JOIN {_JUDGED} USING (run_id, actual, predicted) GROUP BY ALL"""
+    FROM (SELECT run_id, a.code AS actual, p.code AS predicted
+          FROM {_CLASSES} a JOIN {_CLASSES} p USING (run_id))
+    LEFT JOIN {_ASSESSED} USING (run_id, actual, predicted) GROUP BY ALL"""
 
 CLASSIFICATION_REPORT = f"""
     WITH counted AS (
         SELECT run_id, code, count(*) FILTER (actual = code) AS support,
                count(*) FILTER (predicted = code) AS claimed,
                count(*) FILTER (actual = code AND predicted = code) AS hits
-        FROM {_CLASSES} JOIN {_JUDGED} USING (run_id) GROUP BY ALL),
+        FROM {_CLASSES} JOIN {_ASSESSED} USING (run_id) GROUP BY ALL),
     scored AS (
         SELECT *, coalesce(hits / nullif(claimed, 0), 0) AS p, coalesce(hits / nullif(support, 0), 0) AS r,
                coalesce(2 * p * r / nullif(p + r, 0), 0) AS f
         FROM counted)
-    SELECT run_id, code::VARCHAR AS class_label, p AS "precision", r AS recall, f AS f1_score, support FROM scored
+    SELECT run_id, code::VARCHAR AS class_label, p AS "precision", r AS recall, f AS f1_score, support
+    FROM scored
     UNION ALL
     SELECT run_id, 'macro avg', avg(p), avg(r), avg(f), sum(support)::BIGINT FROM scored GROUP BY run_id
     UNION ALL
@@ -68,7 +70,14 @@ def _current(kind: str, name: str, value: str = "text_value") -> str:
 
 
 _SCORE = "if(isnan(metric_value), NULL, metric_value)"
-_PARAMS = ("vectorizer_type", "ngram_range", "vectorizer_max_features", "n_estimators", "max_depth", "imbalance_method")
+_PARAMS = (
+    "vectorizer_type",
+    "ngram_range",
+    "vectorizer_max_features",
+    "n_estimators",
+    "max_depth",
+    "imbalance_method",
+)
 
 RUN_COMPARISON = f"""
     SELECT run_id, experiment_id, run_name, run_status, {_current("tag", "model_type")} AS model_type,
@@ -83,10 +92,12 @@ BEST_RUNS = f"""
     FROM tracking_runs JOIN ({CURRENT_ENTRIES}) USING (run_id)
     WHERE run_status = 'FINISHED' AND entry_kind = 'metric' AND entry_name = 'accuracy'
           AND NOT isnan(metric_value)
-    QUALIFY row_number() OVER (PARTITION BY experiment_id ORDER BY metric_value DESC, started_at, run_id) = 1"""
+    QUALIFY row_number() OVER (PARTITION BY experiment_id
+                               ORDER BY metric_value DESC, started_at, run_id) = 1"""
 
 REGISTER_MODELS = """
-    WITH requested AS (SELECT *, if(json_valid(model_info), model_info, '{}') AS info FROM model_registrations),
+    WITH requested AS (
+        SELECT *, if(json_valid(model_info), model_info, '{}') AS info FROM model_registrations),
     versions AS (
         SELECT registration_id, model_name,
                row_number() OVER (PARTITION BY model_name ORDER BY requested_at, registration_id)::INT
@@ -104,5 +115,6 @@ RESOLVE_MODEL_ALIASES = f"""
     SELECT model_name, 'models:/' || model_name || '@' || model_alias AS model_ref, model_version, model_uri
     FROM listed WHERE holds_alias
     UNION ALL
-    SELECT model_name, 'models:/' || model_name || '/latest', max(model_version), max_by(model_uri, model_version)
+    SELECT model_name, 'models:/' || model_name || '/latest',
+           max(model_version), max_by(model_uri, model_version)
     FROM listed GROUP BY model_name"""

@@ -53,23 +53,24 @@ class CommentFiles(NamedTuple):
 def scan(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of every CSV file below the folder, as input for :func:`sort_out`."""
     with folders.batched_listing(spark):
-        return _with_paths(spark.read.schema(SCHEMA).options(**_OPTIONS).csv(folder), folder)
+        return downloads.with_location(spark.read.schema(SCHEMA).options(**_OPTIONS).csv(folder), folder)
 
 
 def scan_stream(spark: SparkSession, folder: str, max_files_per_batch: int = 10_000) -> DataFrame:
     """The same as a stream; each batch holds whole files."""
     reader = spark.readStream.schema(SCHEMA).options(**_OPTIONS, maxFilesPerTrigger=max_files_per_batch)
     # A file that is moved into the folder keeps its date, and must not be skipped as too old.
-    return _with_paths(reader.option("maxFileAge", "36500d").csv(folder), folder)
+    return downloads.with_location(reader.option("maxFileAge", "36500d").csv(folder), folder)
 
 
 def sort_out(lines: DataFrame) -> CommentFiles:
     """Check each file's header, and part good records from bad. ``lines`` must be as scanned."""
     # A task reads a file from start to end, so these ids rise through it.
-    numbered = layout.materialize(_without_line_ends(lines.withColumn("line_id", F.monotonically_increasing_id())))
+    lines = lines.withColumn("line_id", F.monotonically_increasing_id())
+    numbered = layout.materialize(_without_line_ends(lines))
     headers = layout.materialize(_headers(numbered))
     body = (
-        numbered.join(headers.where("fits").select("file_path", "header_id"), "file_path")
+        numbered.join(headers.where("fits").select("location", "file_path", "header_id"), "location")
         .withColumn("record_no", F.col("line_id") - F.col("header_id"))
         .where(F.col("record_no") > 0)
     )
@@ -110,21 +111,15 @@ def _headers(numbered: DataFrame) -> DataFrame:
     first = F.regexp_replace("comment_text", rf'\A{_BYTE_ORDER_MARK}(?:"(.*)"\z)?', "$1")
     second, num_fields = F.col("sentiment"), F.col("num_fields")
     is_only_the_mark = (num_fields == 1) & F.col("comment_text").eqNullSafe(_BYTE_ORDER_MARK)
-    first_lines = numbered.where(~is_only_the_mark).groupBy("file_path").agg(F.min("line_id").alias("line_id"))
+    first_lines = numbered.where(~is_only_the_mark).groupBy("location").agg(F.min("line_id").alias("line_id"))
     return numbered.join(layout.lookup_side(first_lines.select("line_id")), "line_id").select(
-        "file_path",
+        "location",
+        downloads.downloaded_path(F.col("location")),
         F.col("line_id").alias("header_id"),
         ((num_fields == 2) & first.eqNullSafe(HEADER[0]) & second.eqNullSafe(HEADER[1])).alias("fits"),
         F.coalesce("record_text", F.concat_ws(",", first, second)).alias("header"),
     )
 
 
-def _with_paths(lines: DataFrame, folder: str) -> DataFrame:
-    spark = lines.sparkSession
-    return lines.where(~downloads.has_second_copy(spark, folder)).withColumn(
-        "file_path", downloads.source_path(spark, folder)
-    )
-
-
 def _field(name: str) -> Column:
     return F.when(~F.col(name).isin(*MISSING_MARKS), F.col(name)).alias(name)

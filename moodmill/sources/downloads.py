@@ -28,11 +28,11 @@ def is_csv(path: Column) -> Column:
 
 def read_downloads(spark: SparkSession, folder: str) -> DataFrame:
     """A folder with one subfolder per download, as rows of the ``dataset_files`` table."""
-    path = source_path(spark, folder)
+    path = downloaded_path(F.col("location"))
     with folders.batched_listing(spark):
         files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    return files.select(
-        path.alias("file_path"),
+    return with_location(files, folder).select(
+        path,
         F.substring_index(path, "/", 1).alias("dataset_name"),
         F.col("content").cast("string").alias("file_text"),
     )
@@ -55,7 +55,8 @@ def land(files: DataFrame, raw_folder: str) -> DataFrame:
         F.when(is_csv(path) & path.rlike(_UNREADABLE), _escape(path)).alias("second_path"),
     )
     written = copies.mapInArrow(
-        lambda batches: _write_files(batches, root), "file_path string, dataset_name string, size_bytes bigint"
+        lambda batches: _write_files(batches, root),
+        "file_path string, dataset_name string, size_bytes bigint",
     )
     return layout.materialize(written).withColumn("is_csv", is_csv(path))
 
@@ -72,19 +73,18 @@ def mark_chosen(landed: DataFrame) -> DataFrame:
     return landed.join(paths, "file_path", "left").fillna({"chosen": False})
 
 
-def source_path(spark: SparkSession, folder: str) -> Column:
-    """For rows read from files below ``folder``: their file's path in it, as it was downloaded."""
-    depth = sum(1 for name in folders.qualified(spark, folder).split("/") if name)
-    relative = F.regexp_replace("_metadata.file_path", f"^([^/]+/+){{{depth}}}", "")
-    stored = _percent_decode(relative)
-    original = _percent_decode(F.substr(stored, F.lit(len(_ESCAPED) + 1)))
-    return F.when(relative.startswith(_ESCAPED), original).otherwise(stored)
+def with_location(rows: DataFrame, folder: str) -> DataFrame:
+    """Add the ``location`` below ``folder`` of each row's file, and keep one copy of each file."""
+    depth = sum(1 for name in folders.qualified(rows.sparkSession, folder).split("/") if name)
+    location = F.regexp_replace("_metadata.file_path", f"^([^/]+/+){{{depth}}}", "")
+    return rows.withColumn("location", location).where(~F.col("location").rlike(_UNREADABLE))
 
 
-def has_second_copy(spark: SparkSession, folder: str) -> Column:
-    """For rows read from files below ``folder``: whether their file is read by another name."""
-    is_second_copy = F.col("_metadata.file_path").contains(f"/{_ESCAPED}")
-    return source_path(spark, folder).rlike(_UNREADABLE) & ~is_second_copy
+def downloaded_path(location: Column) -> Column:
+    """The ``file_path`` under which the file at a location was downloaded."""
+    stored = _percent_decode(location)
+    unescaped = _percent_decode(F.substr(stored, F.lit(len(_ESCAPED) + 1)))
+    return F.when(location.startswith(_ESCAPED), unescaped).otherwise(stored).alias("file_path")
 
 
 def _escape(path: Column) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from moodmill.functions import vectors
 from moodmill.models.classifier import Classifier, train_boosted_classifier
-from moodmill.models.experiments import judge
+from moodmill.models.experiments import assess
 from moodmill.operators import cleaning, splitting
 from moodmill.operators.cleaning import Cleaner
 from moodmill.settings import Settings, SplitSettings
@@ -92,7 +92,7 @@ def build(processed: DataFrame, settings: Settings, model_dir: str) -> None:
 def evaluate(
     model_dir: str, processed: DataFrame, store: RunStore, params: Mapping[str, Any] | None = None
 ) -> Run:
-    """Stage four: judge the saved classifier on the test split, and record it as a new run.
+    """Stage four: assess the saved classifier on the test split, and record it as a new run.
 
     The run keeps its own copy of the classifier, with a signature that names its input and shows
     examples, and a ``model_info.json`` from which it can be registered.
@@ -101,7 +101,7 @@ def evaluate(
     classifier = Classifier.load(spark, model_dir)
     test = splitting.labelled(processed, "test")
     classifier = replace(classifier, params={**classifier.params, **(params or {})})
-    run = judge("evaluation", "test split", classifier, test, store)
+    run = assess("evaluation", "test split", classifier, test, store)
     signature = _signature(classifier, test)
     folders.write_json(spark, store.artifact_path(run.run_id, MODEL_PATH, "signature.json"), signature)
     store.record([run], metric_prefix="test_")

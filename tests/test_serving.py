@@ -38,9 +38,9 @@ def test_a_corpus_is_scored_whole(spark, data_dir, model_dir):
     assert by_text[None] == ("null_comment", None, None, None)
     assert by_text[""] == ("empty_comment", None, None, None)
     assert by_text["http://only.url/path"] == (None, False, 0, "neutral")
-    judged = [row for row in rows if row.comment_id > 0 and row.sentiment in POLARITIES and not row.error]
-    assert all(POLARITIES[row.score_name] == row.score for row in judged)
-    assert mean_recall((row.sentiment, row.score_name) for row in judged) >= 0.6
+    assessed = [row for row in rows if row.comment_id > 0 and row.sentiment in POLARITIES and not row.error]
+    assert all(POLARITIES[row.score_name] == row.score for row in assessed)
+    assert mean_recall((row.sentiment, row.score_name) for row in assessed) >= 0.6
 
 
 def test_single_requests_are_answered(spark, data_dir, model_dir, requests, scores, tmp_path):
