@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodmill.functions import labels, text
-from moodmill.operators import quality
+from moodmill.operators import layout, quality
 from moodmill.operators.cleaning import Cleaner, count_words, has_words
 from moodmill.operators.word_maps import WordMap, stop_list
 
@@ -31,7 +31,8 @@ def measure_comments(comments: DataFrame, stop_words: DataFrame | None = None) -
 
 def label_distribution(comments: DataFrame) -> DataFrame:
     """Distinct comments per label, and their share in percent, rounded half up to two decimals."""
-    counts = quality.distinct_comments(comments).groupBy("sentiment").agg(F.count("*").alias("num_rows"))
+    by_label = quality.distinct_comments(comments).groupBy("sentiment")
+    counts = layout.materialize(by_label.agg(F.count("*").alias("num_rows")))
     total = counts.select(F.sum("num_rows")).scalar()
     # Whole numbers keep a share that ends in exactly half a hundredth from being rounded down.
     hundredths = F.expr("(20000 * num_rows + total) div (2 * total)")

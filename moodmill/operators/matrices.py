@@ -54,6 +54,7 @@ def feature_space_shapes(
         ),
         "max_ngram int, term string, rank int, doc_count bigint",
     )
+    # The ranked terms are no more than the size limits allow.
     covered = (
         term_occurrences(val, (1, max(longest)))
         .join(F.broadcast(ranked), "term")

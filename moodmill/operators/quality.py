@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodmill.functions import text
+from moodmill.operators import layout
 
 # Two rows are copies when they are exactly equal in these columns.
 CONTENT = ("comment_text", "sentiment")
@@ -52,7 +53,7 @@ def later_copies(comments: DataFrame) -> DataFrame:
     shuffle under their own id, so no task receives a whole hot group.
     """
     keyed = comments.where(is_complete()).withColumn("key", content_key())
-    groups = (
+    groups = layout.materialize(
         keyed.groupBy("key")
         .agg(F.min("comment_id").alias("first_id"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)

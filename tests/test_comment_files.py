@@ -38,7 +38,7 @@ def parse(files):
 def random_files(count):
     """Well-formed CSV files, made up from the characters that parsers get wrong."""
     chance = random.Random(7)
-    pieces = ["a", "b c", " ", "\t", ",", '"', "\n", "\r\n", "\r", "\\", "#", "\x1f", "\x85", "\u2028", "\ufeff", "😀"]
+    pieces = ["b c", "\r\n", *'a \t,"\n\r\\#\x1f\x85\u2028\ufeff😀']
     headers = ["Comment,Sentiment"] * 6 + ['"Comment","Sentiment"', "comment,sentiment", "Comment,Sentiment,"]
 
     def field():
@@ -51,7 +51,8 @@ def random_files(count):
         endings = chance.choice([["\n"], ["\r\n"], ["\n", "\r\n"]])
         lines = [""] * chance.choice([0, 0, 0, 2]) + [chance.choice(headers)]
         lines += [",".join(field() for _ in range(chance.choice([0, 1, 2, 2, 2, 3, 4]))) for _ in range(60)]
-        content = "".join(line + chance.choice(endings) for line in lines) + chance.choice(["", field(), "x,y"])
+        content = "".join(line + chance.choice(endings) for line in lines)
+        content += chance.choice(["", field(), "x,y"])
         yield f"set/{number}.csv", "set", chance.choice(["", "\ufeff"]) + content
 
 
@@ -73,7 +74,8 @@ def test_broken_quoting_spares_the_other_files(spark, tmp_path):
     ]
     stages.land(local_table(spark, files, SCHEMAS["dataset_files"]), str(tmp_path))
     whole = stages.read_landed(spark, str(tmp_path)).where("file_path = 'b/whole.csv'")
-    assert [row[1:] for row in sorted(whole.collect())] == [(1, "fine", "positive"), (2, "Comment", "Sentiment")]
+    records = [row[1:] for row in sorted(whole.collect())]
+    assert records == [(1, "fine", "positive"), (2, "Comment", "Sentiment")]
 
 
 def test_files_that_spark_would_skip_by_name_are_read(spark, data_dir):

@@ -16,7 +16,8 @@ from tests.compare import sql_records, sql_rows
 @pytest.fixture(scope="module")
 def term_counts(data_dir):
     cleaned = f"({inputs_sql.cleaned(inputs_sql.DISTINCT_COMMENTS)})"
-    return dict(sql_rows(data_dir, f"SELECT term, count(*) FROM ({inputs_sql.clean_terms(cleaned)}) GROUP BY term")[1])
+    sql = f"SELECT term, count(*) FROM ({inputs_sql.clean_terms(cleaned)}) GROUP BY term"
+    return dict(sql_rows(data_dir, sql)[1])
 
 
 @pytest.fixture(scope="module")

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from moodmill.models.boosted_trees import MARGINS, BoostedTrees
 from moodmill.models.boosting import fit_boosted_trees
@@ -14,7 +15,7 @@ from moodmill.operators.splitting import labelled, split
 from moodmill.plans import inputs, training
 from moodmill.settings import SMALL_BOOSTER, BoostingSettings
 from tests.compare import mean_recall
-from tests.test_rebalancing import frame
+from tests.points import frame
 
 
 def softmax(margins):
@@ -63,7 +64,7 @@ def test_a_model_depends_on_the_train_rows_alone(spark, processed, model_dir):
 
 
 def test_a_corpus_without_terms_still_gives_a_model(spark, processed, tmp_path):
-    rows = labelled(processed, "train").limit(4).drop("clean_comment").selectExpr("*", "'x !' AS clean_comment")
+    rows = labelled(processed, "train").limit(4).withColumn("clean_comment", F.lit("x !"))
     train_boosted_classifier(rows, BoostingSettings(n_estimators=2)).save(spark, str(tmp_path))
     classifier = Classifier.load(spark, str(tmp_path))
     assert classifier.vocabulary.num_features == 4
@@ -98,7 +99,8 @@ def test_the_loss_falls_from_that_of_guessing(spark, medium_dir, params_file, pr
 
 def test_evaluation_logs_what_it_returns(spark, medium_dir, model_dir, processed, tmp_path):
     cells = training.evaluate_model(spark, medium_dir, model_dir, str(tmp_path)).collect()
-    assert {cell.actual: cell.support for cell in cells} == dict(labelled(processed, "test").groupBy("category").count().collect())
+    test_rows = dict(labelled(processed, "test").groupBy("category").count().collect())
+    assert {cell.actual: cell.support for cell in cells} == test_rows
     store = inputs.run_store(spark, str(tmp_path))
     [run] = store.runs().collect()
     logged = {entry.entry_name: entry for entry in store.entries().collect()}

@@ -4,29 +4,16 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from pyspark.ml.functions import array_to_vector
 
 from moodmill.operators import neighbours, rebalancing
-from moodmill.operators.layout import local_table
 from moodmill.operators.rebalancing import Rebalancer
 from moodmill.plans import rebalancing as jobs
 from moodmill.sources.outputs import OutputTable
+from tests.points import distances, frame
 
 AXES = range(12, 15)
 
 
-def frame(spark, points, codes):
-    records = zip(range(len(points)), map(int, codes), points.tolist())
-    rows = local_table(spark, records, "comment_id bigint, category int, features array<double>")
-    return rows.withColumn("features", array_to_vector("features"))
-
-
-def distances(points):
-    gaps = np.array([np.linalg.norm(points - point, axis=1) for point in points])
-    np.fill_diagonal(gaps, np.inf)
-    return gaps
-
-
 def dense(rows):
     points = np.zeros((len(rows), 1 + max(row.feature_indices[-1] for row in rows)))
     for point, row in zip(points, rows):
@@ -80,8 +67,13 @@ def test_the_only_row_of_a_class_is_its_own_neighbour(spark, monkeypatch):
     points = np.arange(12.0 * 15).reshape(12, 15)
     rebalancer = Rebalancer(frame(spark, points, [2] + [0] * 11), AXES)
     copies = rebalancer.smote.where("category = 2 AND copy_no > 0").collect()
-    assert sorted((row.base_id, row.copy_no, row.neighbour_id) for row in copies) == [(0, n, 0) for n in range(1, 11)]
+    recipes = sorted((row.base_id, row.copy_no, row.neighbour_id) for row in copies)
+    assert recipes == [(0, copy_no, 0) for copy_no in range(1, 11)]
     assert all((row.features.toArray() == points[0]).all() for row in copies)
+
+    sizes = {row[:2]: row[2:] for row in rebalancer.class_sizes().collect()}
+    lonely_class = [sizes[method, 2] for method in rebalancing.METHODS]
+    assert lonely_class == [(1, 6), (11, 11), (11, 11), (1, 1), (11, 11)]
     with pytest.raises(ValueError, match="unknown method"):
         rebalancer.rebalance("guessing")
 
@@ -98,7 +90,8 @@ def check_synthetic_rows(rows):
     for row, point in list(zip(rows, points))[len(originals) :]:
         base, other = place[row.base_id], place[row.neighbour_id]
         copies[base] += 1
-        assert row.copy_no == copies[base] and 0 <= row.gap < 1 and row.category == codes[base] == codes[other]
+        assert row.copy_no == copies[base] and 0 <= row.gap < 1
+        assert row.category == codes[base] == codes[other]
         assert gaps[base, other] <= 1.25 * np.sort(gaps[base, codes == row.category])[4]
         assert np.allclose(point, points[base] + row.gap * (points[other] - points[base]))
     return originals, gaps, copies

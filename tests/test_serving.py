@@ -7,8 +7,8 @@ import pytest
 from moodmill.functions.labels import POLARITIES
 from moodmill.operators.layout import local_table
 from moodmill.plans import inputs, serving, serving_sql
-from tests.compare import assert_same_rows, mean_recall, sql_records
 from moodmill.sources.outputs import OutputTable
+from tests.compare import assert_same_rows, mean_recall, sql_records
 
 
 @pytest.fixture(scope="module")
@@ -20,7 +20,8 @@ def requests(data_dir):
 def scores(spark, data_dir, model_dir, requests):
     """The score of each requested text, stripped and on its own."""
     texts = {body.strip() for request in requests for body in request["comments"] or []}
-    scored = inputs.scorer(spark, data_dir, model_dir).score(local_table(spark, zip(texts), "comment_text string"))
+    comments = local_table(spark, zip(texts), "comment_text string")
+    scored = inputs.scorer(spark, data_dir, model_dir).score(comments)
     return dict(scored.select("comment_text", "score").collect())
 
 
@@ -50,7 +51,8 @@ def test_single_requests_are_answered(spark, data_dir, model_dir, requests, scor
         expected.append((request["request_id"], request["status_code"], body, body and scores[body.strip()]))
         if body:
             answers[request["request_id"]] = {"comment": body, "sentiment": scores[body.strip()]}
-    assert_same_rows(serving.score_single_requests(spark, data_dir, model_dir, str(tmp_path)).collect(), expected)
+    result = serving.score_single_requests(spark, data_dir, model_dir, str(tmp_path))
+    assert_same_rows(result.collect(), expected)
     assert responses(spark, tmp_path / "single_responses") == answers
 
 
@@ -61,8 +63,9 @@ def test_batches_are_answered_in_order(spark, data_dir, model_dir, requests, sco
         sentiments = texts and [scores[body.strip()] for body in texts]
         expected.append((request["request_id"], request["status_code"], texts, sentiments))
         if texts is not None:
-            answers[request["request_id"]] = [{"comment": t, "sentiment": s} for t, s in zip(texts, sentiments)]
-    assert_same_rows(serving.score_batch_requests(spark, data_dir, model_dir, str(tmp_path)).collect(), expected)
+            answers[request["request_id"]] = [{"comment": t, "sentiment": scores[t.strip()]} for t in texts]
+    result = serving.score_batch_requests(spark, data_dir, model_dir, str(tmp_path))
+    assert_same_rows(result.collect(), expected)
     assert responses(spark, tmp_path / "batch_responses") == answers
 
 

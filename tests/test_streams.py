@@ -67,7 +67,8 @@ def test_scoring(spark, data_dir, model_dir, deliver, tmp_path):
     in_batch = scorer.score(requests.unpack(validated), "sentiment").select(result.columns)
     assert_same_rows(result.collect(), in_batch.collect())
     quarantined = Scoring(spark, str(tmp_path), scorer).quarantined.read()
-    assert_same_rows(quarantined.collect(), validated.where("status_code = 422").select(quarantined.columns).collect())
+    malformed = validated.where("status_code = 422").select(quarantined.columns)
+    assert_same_rows(quarantined.collect(), malformed.collect())
 
 
 def test_files_are_ingested_once(spark, tmp_path):

@@ -1,7 +1,5 @@
 """Cleaning and measuring, against answers worked out by hand."""
 
-import sys
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,8 +12,9 @@ from moodmill.sources.tables import SCHEMAS
 from tests import awkward
 
 STOP_WORDS = [(word, "cleaning") for word in ("this", "is", "a", "the", "not", "don't", "can")]
+REGULAR_NOUNS = "video man men city box class wolf church dish glass glasses can tax taxe"
 NOUNS = [
-    *((noun, None) for noun in "video man men city box class wolf church dish glass glasses can tax taxe".split()),
+    *((noun, None) for noun in REGULAR_NOUNS.split()),
     ("axis", "axes"),
     ("ax", None),
     ("foot", "feet"),
@@ -29,7 +28,7 @@ CLEANED = {
     "see www.site.org/x_y, ok": "see ok",
     "don't STOP... it's 5\xa0o'clock": "dont stop... its 5 oclock",
     "x http:// y https://~t z": "x http y httpst z",
-    "İstanbul K caf\xe9": "istanbul k caf",
+    "İstanbul \u212a caf\xe9": "istanbul k caf",
     "not the videos, the. Videos cans": "not videos, the. video can",
     "http://only.url/path": "",
     None: None,
@@ -75,15 +74,15 @@ def test_lemmas_follow_the_plural_rules(spark):
 
 
 def test_white_space_is_what_python_takes_for_it(spark):
-    symbols = [chr(point) for point in range(sys.maxunicode + 1) if point < 0xD800 or 0xE000 <= point < 0x10100]
+    symbols = [chr(point) for point in (*range(0xD800), *range(0xE000, 0x10100))]
     blank = local_table(spark, zip(symbols), "symbol string").where(text.is_blank(F.col("symbol")))
     assert {row.symbol for row in blank.collect()} == set(filter(str.isspace, symbols))
 
 
 def test_stripping_and_splitting_agree_with_python(spark):
     body = F.col("body")
-    rows = local_table(spark, zip(awkward.TEXTS), "body string").select(body, text.strip(body), text.words(body))
-    for original, stripped, words in rows.collect():
+    rows = local_table(spark, zip(awkward.TEXTS), "body string")
+    for original, stripped, words in rows.select(body, text.strip(body), text.words(body)).collect():
         assert (stripped, words) == (original.strip(), original.split())
 
 

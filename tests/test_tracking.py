@@ -19,8 +19,8 @@ def test_later_registrations_continue_the_numbering_and_old_ones_add_nothing(spa
     registry.register(requests, runs)
     assert_matches_sql(registry.listing(), data_dir, tracking_sql.REGISTER_MODELS)
 
-    references = {"@staging": -3, "@Staging": -2, "/latest": -3, "/2": -1}
-    assert {end: registry.resolve(f"models:/made up{end}").registration_id for end in references} == references
+    for ending, registration_id in {"@staging": -3, "@Staging": -2, "/latest": -3, "/2": -1}.items():
+        assert registry.resolve(f"models:/made up{ending}").registration_id == registration_id
     with pytest.raises(LookupError):
         registry.resolve("models:/only invalid/latest")
     rejected = registry.rejected.read().where("registration_id < 0").select("registration_id", "reason")
@@ -40,7 +40,8 @@ def test_agreement_is_the_same_when_blocks_are_tiled(spark, medium_dir):
 
 def test_a_report_worked_out_by_hand(spark):
     pairs = [(0, 0)] * 3 + [(0, 1), (1, 1), (1, 1), (2, 1), (None, 1)]
-    predictions = local_table(spark, (("r", at, *p) for at, p in enumerate(pairs)), SCHEMAS["holdout_predictions"])
+    records = (("run", example, *pair) for example, pair in enumerate(pairs))
+    predictions = local_table(spark, records, SCHEMAS["holdout_predictions"])
     assert_same_rows(
         metrics.classification_report(metrics.confusion_counts(predictions)).drop("run_id").collect(),
         [
