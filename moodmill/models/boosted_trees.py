@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from moodmill.functions.labels import NUM_CLASSES
 from moodmill.models import fitting
+from moodmill.settings import BoostingSettings
 from moodmill.sources import folders
 
 CLASSES = range(NUM_CLASSES)
@@ -31,7 +32,7 @@ class Step(NamedTuple):
 
     slicer: VectorSlicer
     forest: RandomForestRegressionModel
-    rounds: int
+    rounds: range
 
 
 class BoostedTrees:
@@ -45,13 +46,13 @@ class BoostedTrees:
 
     @classmethod
     def from_steps(
-        cls, spark: SparkSession, steps_by_class: Sequence[Sequence[Step]], learning_rate: float
+        cls, spark: SparkSession, steps_by_class: Sequence[Sequence[Step]], settings: BoostingSettings
     ) -> BoostedTrees:
         """Join each class's steps into one ensemble over the whole feature vector."""
         model = cls(spark, folders.new_folder(spark, cls.kind))
 
         def store(code: int) -> None:
-            _store_ensemble(spark, steps_by_class[code], learning_rate, model._class_folder(code))
+            _store_ensemble(spark, steps_by_class[code], settings, model._class_folder(code))
 
         fitting.concurrently(spark, store, CLASSES, NUM_CLASSES)
         return model
@@ -128,17 +129,20 @@ class BoostedTrees:
         return self._spark.sparkContext.broadcast(tables)
 
 
-def _store_ensemble(spark: SparkSession, steps: Sequence[Step], learning_rate: float, path: str) -> None:
+def _store_ensemble(
+    spark: SparkSession, steps: Sequence[Step], settings: BoostingSettings, path: str
+) -> None:
     """Save the steps' trees as one model, its splits renumbered from shortlists to all features.
 
     A saved Spark ML ensemble is a table of nodes beside two folders of metadata, so renumbering is
     a projection of that table.
     """
     draft = folders.new_folder(spark, "trees")
-    _as_one_model(spark, steps, learning_rate).save(draft)
+    _as_one_model(spark, steps, settings).save(draft)
 
+    step_no = F.size(F.filter(F.lit([step.rounds.stop for step in steps]), lambda n: n <= F.col("treeID")))
     by_step = json.dumps([step.slicer.getIndices() for step in steps])
-    shortlist = F.from_json(F.lit(by_step), "array<array<int>>")[F.expr(f"int(treeID div {steps[0].rounds})")]
+    shortlist = F.from_json(F.lit(by_step), "array<array<int>>")[step_no]
     index = F.col("nodeData.split.featureIndex")
     feature = F.when(index >= 0, shortlist[index]).otherwise(index)
     nodes = spark.read.parquet(folders.join(draft, "data"))
@@ -148,15 +152,18 @@ def _store_ensemble(spark: SparkSession, steps: Sequence[Step], learning_rate: f
         folders.copy_folder(spark, folders.join(draft, name), folders.join(path, name))
 
 
-def _as_one_model(spark: SparkSession, steps: Sequence[Step], learning_rate: float) -> GBTRegressionModel:
-    """All trees, each weighted by the learning rate. PySpark does not wrap this constructor."""
+def _as_one_model(
+    spark: SparkSession, steps: Sequence[Step], settings: BoostingSettings
+) -> GBTRegressionModel:
+    """A tree per round, weighted by the learning rate. PySpark does not wrap this constructor."""
     jvm, new_array = spark._jvm, spark.sparkContext._gateway.new_array
-    regression, num_trees = jvm.org.apache.spark.ml.regression, sum(step.rounds for step in steps)
-    trees = new_array(regression.DecisionTreeRegressionModel, num_trees)
-    for at, step in enumerate(steps):
-        jvm.System.arraycopy(step.forest._java_obj.trees(), 0, trees, at * steps[0].rounds, step.rounds)
-    weights = new_array(jvm.double, num_trees)
-    jvm.java.util.Arrays.fill(weights, float(learning_rate))
+    regression = jvm.org.apache.spark.ml.regression
+    trees = new_array(regression.DecisionTreeRegressionModel, settings.n_estimators)
+    for step in steps:
+        needed = min(step.rounds.stop, settings.n_estimators) - step.rounds.start
+        jvm.System.arraycopy(step.forest._java_obj.trees(), 0, trees, step.rounds.start, needed)
+    weights = new_array(jvm.double, settings.n_estimators)
+    jvm.java.util.Arrays.fill(weights, float(settings.learning_rate))
     return GBTRegressionModel(regression.GBTRegressionModel("boosted", trees, weights))
 
 

@@ -5,9 +5,10 @@ softmax gradients are DataFrame columns, and Spark's regression trees fit each c
 over all rows. Two settings save passes and memory:
 
 ``max_pass_step``
-    Consecutive rounds are grown in one pass, each on its own draw of rows and features, until
-    their learning rates add up to this step; then the gradients are renewed. At 0, every round
-    sees the gradients that the round before left.
+    Consecutive rounds are grown in one pass, each on its own draw of rows and features, and then
+    the gradients are renewed. The learning rates of a pass add up to its step. A step of 1 is a
+    full Newton step; once the fit has settled, every other pass may take this longer one, and the
+    next pass corrects what it overshot. At 0, every round is a pass of its own, as in the textbook.
 ``shortlist_size``
     Spark's trees hold rows densely, so a pass gives them only the features that best separate its
     gradients, found in one sparse aggregation over all features. At the number of features, every
@@ -18,7 +19,9 @@ from __future__ import annotations
 
 import logging
 import zlib
+from collections.abc import Iterator
 from functools import partial
+from itertools import chain, cycle, repeat
 
 import numpy as np
 from pyspark.ml.feature import VectorSlicer
@@ -34,6 +37,9 @@ from moodmill.settings import BoostingSettings
 
 log = logging.getLogger(__name__)
 
+_SETTLING_PASSES = 4
+_MAX_ROUNDS_PER_PASS = 100
+
 # Keeps the Newton step finite where the model is already sure.
 _MIN_CURVATURE = 0.01
 
@@ -45,21 +51,35 @@ _ALL_ROWS = -1
 
 
 def fit_boosted_trees(examples: DataFrame, settings: BoostingSettings) -> BoostedTrees:
-    """Learn ``category`` from ``features``, with each row's ``weight`` if there is one."""
+    """Learn ``category`` from ``features``, with each row's ``weight`` if there is one.
+
+    The last pass is grown whole and then cut, so a model is exactly the start of any longer one.
+    """
     spark = examples.sparkSession
     rows = fitting.training_rows(examples, _ROWS_PER_PARTITION)
     rows = rows.withColumns(dict.fromkeys(MARGINS, F.lit(0.0)))
-    passes: list[list[Step]] = []
+    done: list[list[Step]] = []
     shortlists, lists_are_final = [], False
-    for first_round in range(0, settings.n_estimators, settings.rounds_per_pass):
-        if passes:
-            rows = _advance(rows, passes[-1], settings.learning_rate).checkpoint()
+    for rounds in passes(settings):
+        if done:
+            rows = _advance(rows, done[-1], settings.learning_rate).checkpoint()
         if not lists_are_final:
             shortlists, lists_are_final = _shortlists(rows, settings)
-        fit_class = partial(_fit_step, rows, shortlists, first_round, settings)
-        passes.append(fitting.concurrently(spark, fit_class, CLASSES, NUM_CLASSES))
-        log.debug("boosted %d of %d rounds", first_round + passes[-1][0].rounds, settings.n_estimators)
-    return BoostedTrees.from_steps(spark, list(zip(*passes)), settings.learning_rate)
+        log.info("boosting from round %d of %d", rounds.start + 1, settings.n_estimators)
+        fit_class = partial(_fit_step, rows, shortlists, rounds, settings)
+        done.append(fitting.concurrently(spark, fit_class, CLASSES, NUM_CLASSES))
+    return BoostedTrees.from_steps(spark, list(zip(*done)), settings)
+
+
+def passes(settings: BoostingSettings) -> Iterator[range]:
+    """The rounds that each pass grows, counted from 0."""
+    short, long = min(1.0, settings.max_pass_step), settings.max_pass_step
+    steps = chain(repeat(short, _SETTLING_PASSES), cycle([long, short]))
+    first = 0
+    while first < settings.n_estimators:
+        size = min(max(1, int(next(steps) / settings.learning_rate)), _MAX_ROUNDS_PER_PASS)
+        yield range(first, first + size)
+        first += size
 
 
 def _gradient(code: int) -> tuple[Column, Column]:
@@ -104,10 +124,9 @@ def _shortlists(rows: DataFrame, settings: BoostingSettings) -> tuple[list[list[
 
 
 def _fit_step(
-    rows: DataFrame, shortlists: list[list[int]], first_round: int, settings: BoostingSettings, code: int
+    rows: DataFrame, shortlists: list[list[int]], rounds: range, settings: BoostingSettings, code: int
 ) -> Step:
     """Weighted by the curvature, a leaf's mean of slope over curvature is its Newton step."""
-    rounds = min(settings.rounds_per_pass, settings.n_estimators - first_round)
     slope, curvature = _gradient(code)
     slicer = VectorSlicer(inputCol="features", outputCol=f"shortlist_{code}", indices=shortlists[code])
     targets = rows.select(
@@ -117,14 +136,14 @@ def _fit_step(
         featuresCol=slicer.getOutputCol(),
         predictionCol=f"step_{code}",
         weightCol="weight",
-        numTrees=rounds,
+        numTrees=len(rounds),
         maxDepth=settings.max_depth,
         maxBins=settings.max_bins,
         minInstancesPerNode=settings.min_child_samples,
         bootstrap=False,
         subsamplingRate=settings.subsample,
         featureSubsetStrategy=str(float(settings.colsample_bytree)),
-        seed=zlib.crc32(f"{settings.random_state}:{first_round}:{code}".encode()),
+        seed=zlib.crc32(f"{settings.random_state}:{rounds.start}:{code}".encode()),
     )
     return Step(slicer, learner.fit(slicer.transform(targets)), rounds)
 
@@ -134,5 +153,5 @@ def _advance(rows: DataFrame, steps: list[Step], learning_rate: float) -> DataFr
     for margin, step in zip(MARGINS, steps):
         scored = step.forest.transform(step.slicer.transform(scored))
         mean_of_trees = F.col(step.forest.getPredictionCol())
-        margins[margin] = F.col(margin) + learning_rate * step.rounds * mean_of_trees
+        margins[margin] = F.col(margin) + learning_rate * len(step.rounds) * mean_of_trees
     return scored.withColumns(margins).select(*rows.columns)

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
+import operator
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -45,5 +47,5 @@ def concurrently(
 ) -> list[Result]:
     """Submit the Spark jobs of several fits together, so that one's waits are another's turn."""
     with ThreadPoolExecutor(at_a_time) as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
-        return [future.result() for future in pending]
+        calls = [partial(inheritable_thread_target(spark)(work), item) for item in items]
+        return list(pool.map(operator.call, calls))

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import cached_property, partial, reduce
+import threading
+from collections.abc import Callable, Sequence
+from functools import partial, reduce, wraps
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -50,6 +51,19 @@ def edited_neighbours(
     return nearest.withColumn("kept", agree)
 
 
+def _shared(compute: Callable) -> property:
+    """A property that the first thread to ask computes, while any others wait for it."""
+
+    @wraps(compute)
+    def get(self: Rebalancer):
+        with self._locks.setdefault(compute, threading.Lock()):
+            if compute not in self._results:
+                self._results[compute] = compute(self)
+            return self._results[compute]
+
+    return property(get)
+
+
 class Rebalancer:
     """Rebalances one set of examples. Methods that need the same neighbours share the search.
 
@@ -66,6 +80,7 @@ class Rebalancer:
         self._axes = axes
         self._seed = seed
         self._slack = slack
+        self._locks, self._results = {}, {}
 
     def rebalance(self, method: str) -> DataFrame:
         """The rows to learn from under one of the :data:`METHODS`."""
@@ -93,12 +108,12 @@ class Rebalancer:
             F.count("*").alias("num_rows"), F.sum(F.coalesce("weight", F.lit(1.0))).alias("total_weight")
         )
 
-    @cached_property
+    @_shared
     def class_neighbours(self) -> DataFrame:
         """Each example's five nearest ``neighbours`` of its own class."""
         return layout.materialize(self._neighbours(same_class=True))
 
-    @cached_property
+    @_shared
     def smote(self) -> DataFrame:
         """SMOTE (Chawla et al., 2002): every class is filled up to the largest from random bases."""
         picks = reduce(DataFrame.union, map(self._pick_bases, labels.CATEGORIES.values()))
@@ -106,7 +121,7 @@ class Rebalancer:
         bases = layout.number_rows(self._examples.drop("features"), "category", ["comment_id"], "number")
         return layout.materialize(self._with_synthetic(bases.join(wanted, ["category", "number"])))
 
-    @cached_property
+    @_shared
     def adasyn(self) -> DataFrame:
         """ADASYN (He et al., 2008): bases get copies in proportion to their ``hardness``.
 
@@ -123,16 +138,17 @@ class Rebalancer:
         total = labels.translate(F.col("category"), _class_totals(hardness, F.col("hardness")))
         wanted = F.bround(F.try_divide(shortfall.cast("bigint") * F.col("hardness"), total))
         rows = self._with_synthetic(hardness.withColumn("wanted", wanted.cast("bigint")))
-        return rows.join(hardness.select(F.col("comment_id").alias("base_id"), "hardness"), "base_id")
+        by_base = hardness.select(F.col("comment_id").alias("base_id"), "hardness")
+        return layout.materialize(rows).join(by_base, "base_id")
 
-    @cached_property
+    @_shared
     def smote_enn(self) -> DataFrame:
         """The rows of :attr:`smote`, marked as ``kept`` by :func:`edited_neighbours`."""
         key = ["base_id", "copy_no"]
         marks = layout.materialize(edited_neighbours(self.smote, key, self._axes, self._slack))
         return self.smote.join(marks.drop("category"), key)
 
-    @cached_property
+    @_shared
     def _sizes(self) -> dict[int, int]:
         return _class_totals(self._examples, F.lit(1))
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from moodmill import stages
 from moodmill.functions import labels, text, vectors
+from moodmill.models import fitting
 from moodmill.models.classifier import Classifier, train_boosted_classifier
 from moodmill.models.experiments import assess
 from moodmill.models.scoring import Scorer
@@ -25,7 +26,7 @@ from moodmill.sources import folders
 from moodmill.sources.outputs import OutputTable
 from moodmill.sources.tables import read_table
 from moodmill.tracking.registry import Registry
-from moodmill.tracking.runs import RunStore
+from moodmill.tracking.runs import Run, RunStore
 
 _COMMENT_KEY = ("request_id", "comment_pos")
 
@@ -105,7 +106,7 @@ def score_with_registered_model(
     """Answer the registry endpoints with a registered version, and store the JSON responses.
 
     ``workspace`` is the folder that retraining keeps its runs and registry in. Without one, a new
-    registry is filled with two versions: a one-pass model, and then a longer one to succeed it.
+    registry is filled with two versions: a one-round model, and then a longer one to succeed it.
     """
     cleaner = inputs.cleaner(spark, data_dir)
     folder = workspace or folders.new_folder(spark, "workspace")
@@ -137,10 +138,11 @@ def _store(answered: DataFrame, output_dir: str | None, name: str) -> DataFrame:
 
 
 def _register_small_models(processed: DataFrame, store: RunStore, registry: Registry) -> None:
-    runs = []
-    for rounds in (SMALL_BOOSTER.rounds_per_pass, SMALL_BOOSTER.n_estimators):
+    def train(rounds: int) -> Run:
         classifier = train_boosted_classifier(processed, replace(SMALL_BOOSTER, n_estimators=rounds))
-        runs.append(assess("small models", f"{rounds} rounds", classifier, labelled(processed, "val"), store))
+        return assess("small models", f"{rounds} rounds", classifier, labelled(processed, "val"), store)
+
+    runs = fitting.concurrently(store.spark, train, (1, SMALL_BOOSTER.n_estimators), at_a_time=2)
     store.record(runs)
     for run in runs:
         stages.register(run.run_id, store, registry)

@@ -73,23 +73,21 @@ class BoostingSettings:
     subsample: float = 0.706715
     max_bins: int = 8
     random_state: int = 42
-    max_pass_step: float = 1.0
-    shortlist_size: int = 96
+    max_pass_step: float = 3.0
+    shortlist_size: int = 256
 
     def __post_init__(self):
         for name in ("n_estimators", "max_depth", "min_child_samples", "shortlist_size"):
             _require(getattr(self, name) >= 1, f"{name} must be at least 1")
         for name in ("learning_rate", "colsample_bytree", "subsample"):
             _require(0 < getattr(self, name) <= 1, f"{name} must lie in (0, 1]")
-
-    @property
-    def rounds_per_pass(self) -> int:
-        """How many rounds are grown together: their learning rates add up to the pass's step."""
-        return max(1, int(self.max_pass_step / self.learning_rate))
+        _require(0 <= self.max_pass_step <= 3, "max_pass_step must lie in [0, 3]; longer passes diverge")
 
 
 # A model that trains in three passes, for jobs that need one and were given none.
-SMALL_BOOSTER = BoostingSettings(n_estimators=12, max_depth=10, min_child_samples=10, learning_rate=0.25)
+SMALL_BOOSTER = BoostingSettings(
+    n_estimators=12, max_depth=10, min_child_samples=10, learning_rate=0.25, shortlist_size=96
+)
 
 
 @dataclass(frozen=True)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from moodmill.models.boosted_trees import MARGINS, BoostedTrees
-from moodmill.models.boosting import fit_boosted_trees
+from moodmill.models.boosting import fit_boosted_trees, passes
 from moodmill.models.classifier import Classifier, train_boosted_classifier
 from moodmill.operators.splitting import labelled, split
 from moodmill.plans import inputs, training
@@ -53,6 +53,20 @@ def test_round_by_round_boosting_equals_the_textbook(spark, tmp_path, shortlist_
         assert row.accuracy == pytest.approx((margins.argmax(axis=1) == codes).mean())
 
 
+def test_passes_cover_every_round_once():
+    grown = list(passes(BoostingSettings()))
+    assert [len(rounds) for rounds in grown[:7]] == [14, 14, 14, 14, 44, 14, 44]
+    assert [round_no for rounds in grown for round_no in rounds][:939] == list(range(939))
+    assert grown[-1].start < 939
+
+
+def test_a_shorter_model_is_the_start_of_a_longer_one(spark):
+    points = np.random.default_rng(4).random((200, 5))
+    rows = frame(spark, points, points[:, :3].argmax(axis=1))
+    short, long = (fit_boosted_trees(rows, BoostingSettings(rounds, 2, 5, 0.2)) for rounds in (3, 8))
+    assert sorted(short.by_round(rows).collect()) == sorted(long.by_round(rows).collect())[:4]
+
+
 def test_a_model_depends_on_the_train_rows_alone(spark, processed, model_dir):
     val = labelled(processed, "val")
     saved = Classifier.load(spark, model_dir)
