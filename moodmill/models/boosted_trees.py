@@ -11,12 +11,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodmill.functions.labels import NUM_CLASSES
 from moodmill.models import fitting
+from moodmill.models.spark_trees import TreeMean, TreeSum
 from moodmill.settings import BoostingSettings
 from moodmill.sources import folders
 
@@ -31,7 +31,7 @@ class Step(NamedTuple):
     """The trees of some consecutive rounds for one class, and the features that they saw."""
 
     slicer: VectorSlicer
-    forest: RandomForestRegressionModel
+    forest: TreeMean
     rounds: range
 
 
@@ -105,9 +105,9 @@ class BoostedTrees:
         return folders.join(self._folder, f"class-{code}")
 
     @cached_property
-    def _ensembles(self) -> list[GBTRegressionModel]:
+    def _ensembles(self) -> list[TreeSum]:
         paths = map(self._class_folder, CLASSES)
-        return fitting.concurrently(self._spark, GBTRegressionModel.load, paths, NUM_CLASSES)
+        return fitting.concurrently(self._spark, TreeSum.load, paths, NUM_CLASSES)
 
     @cached_property
     def _leaf_values(self):
@@ -152,9 +152,7 @@ def _store_ensemble(
         folders.copy_folder(spark, folders.join(draft, name), folders.join(path, name))
 
 
-def _as_one_model(
-    spark: SparkSession, steps: Sequence[Step], settings: BoostingSettings
-) -> GBTRegressionModel:
+def _as_one_model(spark: SparkSession, steps: Sequence[Step], settings: BoostingSettings) -> TreeSum:
     """A tree per round, weighted by the learning rate. PySpark does not wrap this constructor."""
     jvm, new_array = spark._jvm, spark.sparkContext._gateway.new_array
     regression = jvm.org.apache.spark.ml.regression
@@ -164,7 +162,7 @@ def _as_one_model(
         jvm.System.arraycopy(step.forest._java_obj.trees(), 0, trees, step.rounds.start, needed)
     weights = new_array(jvm.double, settings.n_estimators)
     jvm.java.util.Arrays.fill(weights, float(settings.learning_rate))
-    return GBTRegressionModel(regression.GBTRegressionModel("boosted", trees, weights))
+    return TreeSum(regression.GBTRegressionModel("boosted", trees, weights))
 
 
 def _sum_by_round(

@@ -25,7 +25,6 @@ from itertools import chain, cycle, repeat
 
 import numpy as np
 from pyspark.ml.feature import VectorSlicer
-from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +32,7 @@ from moodmill.functions import vectors
 from moodmill.functions.labels import NUM_CLASSES
 from moodmill.models import fitting
 from moodmill.models.boosted_trees import CLASSES, MARGINS, BoostedTrees, Step
+from moodmill.models.spark_trees import TreeMeanLearner
 from moodmill.settings import BoostingSettings
 
 log = logging.getLogger(__name__)
@@ -132,7 +132,7 @@ def _fit_step(
     targets = rows.select(
         "features", (slope / curvature).alias("label"), (F.col("weight") * curvature).alias("weight")
     )
-    learner = RandomForestRegressor(
+    learner = TreeMeanLearner(
         featuresCol=slicer.getOutputCol(),
         predictionCol=f"step_{code}",
         weightCol="weight",

@@ -1,13 +1,13 @@
-"""Random forests, as Spark ML grows them."""
+"""Random forests, as Spark ML's ``RandomForestClassifier`` grows them."""
 
 from __future__ import annotations
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodmill.functions.labels import NUM_CLASSES
 from moodmill.models import fitting
+from moodmill.models.spark_trees import TreeVote, TreeVoteLearner
 from moodmill.settings import ForestSettings
 from moodmill.sources import folders
 
@@ -20,17 +20,16 @@ class Forest:
 
     kind = "random_forest"
 
-    def __init__(self, model: RandomForestClassificationModel):
+    def __init__(self, model: TreeVote):
         self._model = model
 
     @classmethod
     def fit(cls, examples: DataFrame, settings: ForestSettings = ForestSettings()) -> Forest:
         """Learn ``category`` from ``features``, with each row's ``weight`` if there is one."""
         classes = {"ml_attr": {"type": "nominal", "num_vals": NUM_CLASSES}}
-        learner = RandomForestClassifier(
+        learner = TreeVoteLearner(
             labelCol="category",
             weightCol="weight",
-            rawPredictionCol="votes",
             numTrees=settings.n_estimators,
             maxDepth=settings.max_depth,
             maxBins=settings.max_bins,
@@ -45,7 +44,7 @@ class Forest:
         """Read what :meth:`save` wrote."""
         if not folders.exists(spark, path):
             raise FileNotFoundError(f"no saved model at {path}")
-        return cls(RandomForestClassificationModel.load(path))
+        return cls(TreeVote.load(path))
 
     def save(self, path: str) -> None:
         """Write the model to an unused path."""
