@@ -42,7 +42,7 @@ def characters_by_stage(comments: DataFrame) -> DataFrame:
 
 def rarest_characters(comments: DataFrame, count: int) -> DataFrame:
     """The rarest characters; among equally rare ones the highest code point ranks first."""
-    order = ("frequency", F.desc("code_point"))
+    order = ("frequency", -F.col("code_point"))
     return layout.top_ranks(character_counts(comments), order, count, "rarity_rank")
 
 
@@ -51,7 +51,7 @@ def top_stop_words(comments: DataFrame, stop_words: DataFrame, count: int) -> Da
     words = comments.select(F.explode(text.words(F.col("comment_text"))).alias("word"))
     listed = words.join(layout.lookup_side(stop_list(stop_words, "cleaning")), "word", "left_semi")
     counts = listed.groupBy("word").agg(F.count("*").alias("occurrences"))
-    return layout.top_ranks(counts, (F.desc("occurrences"), "word"), count, "word_rank")
+    return layout.top_ranks(counts, (-F.col("occurrences"), "word"), count, "word_rank")
 
 
 def top_phrases(comments: DataFrame, stop_words: DataFrame, count: int) -> DataFrame:
@@ -68,7 +68,7 @@ def top_phrases(comments: DataFrame, stop_words: DataFrame, count: int) -> DataF
 def top_words(comments: DataFrame, count: int) -> DataFrame:
     """The most frequent of the comments' ``words``."""
     counts = occurrences(comments, "words", "word")
-    return layout.top_ranks(counts, (F.desc("occurrences"), "word"), count, "word_rank")
+    return layout.top_ranks(counts, (-F.col("occurrences"), "word"), count, "word_rank")
 
 
 def top_words_by_label(comments: DataFrame, count: int, start: int = 0) -> DataFrame:
@@ -83,7 +83,7 @@ def top_words_by_label(comments: DataFrame, count: int, start: int = 0) -> DataF
             F.count("*").alias("total_count"),
         )
     )
-    ranked = layout.top_ranks(counts, (F.desc("total_count"), "word"), start + count, "word_rank")
+    ranked = layout.top_ranks(counts, (-F.col("total_count"), "word"), start + count, "word_rank")
     return ranked.where(F.col("word_rank") > start)
 
 

@@ -105,9 +105,12 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column |
     return rows.groupBy(*key).agg(latest).select(*key, "_latest.*")
 
 
-def top_ranks(rows: DataFrame, order: Sequence[Column | str], count: int, name: str) -> DataFrame:
-    """The first ``count`` rows, numbered from 1. Only those few rows meet in one task."""
-    return rows.orderBy(*order).limit(count).withColumn(name, F.row_number().over(Window.orderBy(*order)))
+def top_ranks(rows: DataFrame, rising: Sequence[Column | str], count: int, name: str) -> DataFrame:
+    """The ``count`` rows with the lowest ``rising`` values, numbered from 1. No more are sorted."""
+    entry = F.struct(F.struct(*rising).alias("order"), F.struct(*rows.columns).alias("row"))
+    top = rows.orderBy(*rising).limit(count).agg(F.sort_array(F.collect_list(entry)).alias("top"))
+    numbered = top.select(F.posexplode("top.row").alias("at", "row"))
+    return numbered.select("row.*", (F.col("at") + 1).alias(name))
 
 
 def top_ranks_per_group(

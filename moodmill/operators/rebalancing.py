@@ -6,7 +6,7 @@ import threading
 from collections.abc import Callable, Sequence
 from functools import partial, reduce, wraps
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodmill.functions import draws, labels, vectors
@@ -24,14 +24,14 @@ _COPIES_PER_CHUNK = 10_000
 
 def class_weights(examples: DataFrame) -> DataFrame:
     """Per class, its rows and the ``weight`` that gives all classes the same total."""
-    classes = Window.partitionBy()
-    weight = F.sum("num_rows").over(classes) / (F.count("*").over(classes) * F.col("num_rows"))
-    return examples.groupBy("category").agg(F.count("*").alias("num_rows")).withColumn("weight", weight)
+    sizes = _class_totals(examples, F.lit(1))
+    records = ((code, size, sum(sizes.values()) / (len(sizes) * size)) for code, size in sizes.items())
+    return layout.local_table(examples.sparkSession, records, "category int, num_rows bigint, weight double")
 
 
 def with_class_weights(examples: DataFrame) -> DataFrame:
-    """Add each example's class ``weight``."""
-    return examples.join(layout.lookup_side(class_weights(examples).drop("num_rows")), "category")
+    """Add each example's class ``weight``, from a table of three rows at most."""
+    return examples.join(F.broadcast(class_weights(examples).drop("num_rows")), "category")
 
 
 def undersample(examples: DataFrame, seed: int = 42) -> DataFrame:

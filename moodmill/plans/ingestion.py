@@ -66,10 +66,18 @@ def stratified_split(spark: SparkSession, data_dir: str, params_file: str | None
 
 
 def random_split(
-    spark: SparkSession, data_dir: str, test_size: float = 0.2, val_size: float = 0.1, seed: int = 42
+    spark: SparkSession,
+    data_dir: str,
+    test_size: float = 0.2,
+    val_size: float = 0.1,
+    seed: int = 42,
+    stratify_column: str | None = None,
 ) -> DataFrame:
-    """Assign every comment to train, val or test by chance alone, whatever its label."""
-    settings = SplitSettings(test_size, val_size, seed, stratify_column=None)
+    """Assign every comment to train, val or test by chance alone, whatever its label.
+
+    A ``stratify_column`` that the corpus lacks gives the same split, with a warning.
+    """
+    settings = SplitSettings(test_size, val_size, seed, stratify_column)
     assigned = splitting.assign_splits(inputs.raw_comments(spark, data_dir), settings)
     return assigned.select("comment_id", "split_name")
 

@@ -82,12 +82,11 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(located)
 
 
-def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names directly inside a folder; none if it does not exist."""
-    system, located = _locate(spark, folder)
-    if not system.exists(located):
-        return []
-    return sorted(status.getPath().getName() for status in system.listStatus(located))
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """The last by name of the paths that match a glob pattern; None if none does."""
+    system, located = _locate(spark, pattern)
+    matches = system.globStatus(located)
+    return matches[-1].getPath().toString() if matches else None
 
 
 def write_json(spark: SparkSession, path: str, record: Any) -> None:

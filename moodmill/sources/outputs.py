@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import uuid
 from collections.abc import Sequence
 from functools import reduce
@@ -97,17 +96,17 @@ class OutputTable:
         return rows.select(*schema.names)
 
     def _current(self) -> dict:
-        names = [n for n in folders.child_names(self.spark, self._records) if n.endswith(".json")]
-        if not names:
+        newest = folders.last_match(self.spark, folders.join(self._records, "*.json"))
+        if newest is None:
             return {"version": 0, "parts": [], "batch_id": None}
-        return folders.read_json(self.spark, folders.join(self._records, names[-1]))
+        return folders.read_json(self.spark, newest)
 
-    def _publish(self, old: dict, parts: list[dict], schema: StructType, batch_id: int | None):
+    def _publish(self, old: dict, parts: list[dict], schema: StructType, batch_id: int | None) -> None:
         version = old["version"] + 1
         record = {
             "version": version,
             "parts": parts,
             "batch_id": batch_id,
-            "schema": json.loads(schema.json()),
+            "schema": schema.jsonValue(),
         }
         folders.write_json(self.spark, folders.join(self._records, f"{version:012d}.json"), record)

@@ -83,7 +83,7 @@ def preprocess(raw: DataFrame, cleaner: Cleaner, folder: str) -> DataFrame:
 
 def build(processed: DataFrame, settings: Settings, model_dir: str) -> None:
     """Stage three: fit the vocabulary and the boosted trees on the train split, and save both."""
-    if folders.child_names(processed.sparkSession, model_dir):
+    if folders.last_match(processed.sparkSession, folders.join(model_dir, "*")):
         raise FileExistsError(f"{model_dir} is in use; a saved classifier is never overwritten")
     classifier = train_boosted_classifier(processed, settings.boosting, settings.vocabulary)
     classifier.save(processed.sparkSession, model_dir)
