@@ -85,8 +85,8 @@ TOP_STOP_WORDS = f"""
 
 TOP_PHRASES = f"""
     WITH tokenised AS (
-        SELECT [part FOR part IN parts IF NOT list_contains(ignored, part)] AS kept
-        FROM (SELECT {sql.unicode_tokens("comment_text")} AS parts,
+        SELECT comment_id, [part FOR part IN parts IF NOT list_contains(ignored, part)] AS kept
+        FROM (SELECT comment_id, {sql.unicode_tokens("comment_text")} AS parts,
                      (SELECT list(word) FROM stop_words WHERE list_name = 'phrases') AS ignored
               FROM {sql.DISTINCT_COMMENTS}))
     SELECT ngram_size, term AS phrase, count(*) AS occurrences,

@@ -7,8 +7,7 @@ def with_vocabulary(longest: int = 3) -> str:
     """A WITH clause of ``processed``, its term occurrences ``found``, ``ranked`` and ``vocabulary``."""
     return f"""
         WITH processed AS MATERIALIZED ({PROCESSED_SPLITS}),
-        found AS MATERIALIZED (
-            SELECT comment_id, split_name, ngram_size, term FROM ({clean_terms("processed", longest)})),
+        found AS MATERIALIZED ({clean_terms("processed", "comment_id, split_name", longest)}),
         ranked AS (
             SELECT term, ngram_size, count(*) AS total_count, count(DISTINCT comment_id) AS doc_count,
                    row_number() OVER (ORDER BY count(*) DESC, term) AS term_rank

@@ -49,18 +49,21 @@ def unicode_tokens(text: str) -> str:
     return rf"regexp_extract_all({lower(text)}, '[\pL\pN_]{{2,}}')"
 
 
-def terms(source: str, tokens: str, longest: int = 3) -> str:
-    """The source's rows once per ``term`` occurrence, with its ``ngram_size``."""
+def terms(source: str, tokens: str, key: str = "comment_id", longest: int = 3) -> str:
+    """The key of the source's rows once per ``term`` occurrence, with its ``ngram_size``."""
     return f"""
-        SELECT * EXCLUDE (tokens, start), array_to_string(tokens[start:start + ngram_size - 1], ' ') AS term
-        FROM (SELECT *, unnest(range(1, len(tokens) - ngram_size + 2)) AS start
-              FROM (SELECT *, {tokens} AS tokens, unnest(range(1, {longest + 1}))::INT AS ngram_size
-                    FROM {source}))"""
+        FROM (SELECT {key}, unnest([1, 2, 3]) AS ngram_size,
+                     unnest([one, one || ' ' || two, one || ' ' || two || ' ' || three]) AS term
+              FROM (SELECT *, lead(one) OVER in_text AS two, lead(one, 2) OVER in_text AS three
+                    FROM (SELECT {key}, unnest({tokens}) AS one, generate_subscripts({tokens}, 1) AS place
+                          FROM {source})
+                    WINDOW in_text AS (PARTITION BY {key} ORDER BY place)))
+        WHERE term IS NOT NULL AND ngram_size <= {longest}"""
 
 
-def clean_terms(source: str, longest: int = 3) -> str:
+def clean_terms(source: str, key: str = "comment_id", longest: int = 3) -> str:
     """The term occurrences of the source's ``clean_comment``."""
-    return terms(source, "regexp_extract_all(clean_comment, '[a-z0-9]{2,}')", longest)
+    return terms(source, "regexp_extract_all(clean_comment, '[a-z0-9]{2,}')", key, longest)
 
 
 def lemmas(source: str) -> str:

@@ -38,5 +38,5 @@ SERVING_FEATURES = f"""
 
 REQUEST_VECTORS = f"""{with_vocabulary()},
     served AS MATERIALIZED (FROM ({SERVING_FEATURES}) WHERE clean_comment <> ''),
-    served_terms AS ({sql.clean_terms("served")})
+    served_terms AS ({sql.clean_terms("served", "request_id, comment_pos")})
     {model_input("served", "served_terms", "request_id, comment_pos")}"""

@@ -96,9 +96,11 @@ def _without_line_ends(lines: DataFrame) -> DataFrame:
         return F.when(is_bare_and_last, F.regexp_replace(name, r"\r\z", "")).otherwise(F.col(name))
 
     three_fields = F.to_csv(F.struct("comment_text", "sentiment", "surplus"), {"escape": '"'})
+    # The parser skips a leading byte order mark, but makes up a NUL field if nothing follows it.
+    made_up = record.eqNullSafe(_BYTE_ORDER_MARK) & F.col("comment_text").eqNullSafe("\0")
     return (
         lines.withColumn("record_text", F.regexp_replace(record, r"\A\n++|\r?\n?\z", ""))
-        .where(~record.eqNullSafe(""))
+        .where(~record.eqNullSafe("") & ~made_up)
         .withColumn("num_fields", num_fields)
         .withColumns({"comment_text": unended("comment_text", 1), "sentiment": unended("sentiment", 2)})
         .withColumn("record_text", F.when(F.col("num_fields") > 2, F.coalesce(record, three_fields)))
@@ -108,10 +110,8 @@ def _without_line_ends(lines: DataFrame) -> DataFrame:
 
 def _headers(numbered: DataFrame) -> DataFrame:
     """Each file's ``header``, its line's id, and whether it ``fits``."""
-    first = F.regexp_replace("comment_text", rf'\A{_BYTE_ORDER_MARK}(?:"(.*)"\z)?', "$1")
-    second, num_fields = F.col("sentiment"), F.col("num_fields")
-    is_only_the_mark = (num_fields == 1) & F.col("comment_text").eqNullSafe(_BYTE_ORDER_MARK)
-    first_lines = numbered.where(~is_only_the_mark).groupBy("location").agg(F.min("line_id").alias("line_id"))
+    first, second, num_fields = F.col("comment_text"), F.col("sentiment"), F.col("num_fields")
+    first_lines = numbered.groupBy("location").agg(F.min("line_id").alias("line_id"))
     return numbered.join(layout.lookup_side(first_lines.select("line_id")), "line_id").select(
         "location",
         downloads.downloaded_path(F.col("location")),

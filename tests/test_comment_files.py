@@ -17,12 +17,15 @@ from moodmill.sources.outputs import OutputTable
 from moodmill.sources.tables import SCHEMAS, read_table
 from tests.compare import assert_same_rows
 
+BYTE_ORDER_MARK = "\ufeff"
+
 
 def parse(files):
     """The good records, the files of the overlong ones, and the files with another header."""
     records, overlong, foreign = [], [], []
+    csv.field_size_limit(2**30)
     for path, _, content in files:
-        lines = csv.reader(io.StringIO(content.removeprefix("\ufeff"), newline=""))
+        lines = csv.reader(io.StringIO(content.removeprefix(BYTE_ORDER_MARK), newline=""))
         rows = [row for row in lines if row] if path.lower().endswith(".csv") else []
         if rows and rows[0] != ["Comment", "Sentiment"]:
             foreign.append((path,))
@@ -35,7 +38,7 @@ def parse(files):
     return records, overlong, foreign
 
 
-def random_files(count):
+def random_files(count, records=60):
     """Well-formed CSV files, made up from the characters that parsers get wrong."""
     chance = random.Random(7)
     pieces = ["b c", "\r\n", *'a \t,"\n\r\\#\x1f\x85\u2028\ufeff😀']
@@ -50,10 +53,11 @@ def random_files(count):
     for number in range(count):
         endings = chance.choice([["\n"], ["\r\n"], ["\n", "\r\n"]])
         lines = [""] * chance.choice([0, 0, 0, 2]) + [chance.choice(headers)]
-        lines += [",".join(field() for _ in range(chance.choice([0, 1, 2, 2, 2, 3, 4]))) for _ in range(60)]
+        sizes = chance.choices([0, 1, 2, 2, 2, 3, 4], k=records)
+        lines += [",".join(field() for _ in range(size)) for size in sizes]
         content = "".join(line + chance.choice(endings) for line in lines)
         content += chance.choice(["", field(), "x,y"])
-        yield f"set/{number}.csv", "set", chance.choice(["", "\ufeff"]) + content
+        yield f"set/{number}.csv", "set", chance.choice(["", BYTE_ORDER_MARK]) + content
 
 
 def test_random_files_are_read_like_python_reads_them(spark, tmp_path):
@@ -66,6 +70,15 @@ def test_random_files_are_read_like_python_reads_them(spark, tmp_path):
         assert_same_rows(OutputTable(spark, tmp_path / name).read().select("file_path").collect(), expected)
 
 
+def test_files_and_records_larger_than_the_parsers_buffer_are_read_whole(spark, tmp_path):
+    [(_, _, many)] = random_files(1, records=300_000)
+    long_record = '"{}",neutral\r\n'.format('a ""long"",\r\n' * 200_000)
+    files = [("a/large.csv", "a", f"Comment,Sentiment\r\n{long_record}{many.removeprefix(BYTE_ORDER_MARK)}")]
+    stages.land(local_table(spark, files, SCHEMAS["dataset_files"]), str(tmp_path))
+    found = stages.read_landed(spark, str(tmp_path)).drop("record_no").collect()
+    assert Counter(map(tuple, found)) == Counter(parse(files)[0])
+
+
 def test_broken_quoting_spares_the_other_files(spark, tmp_path):
     # Both files are made up; the first is corrupted on purpose.
     files = [
