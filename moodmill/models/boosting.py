@@ -18,12 +18,12 @@ over all rows. Two settings save passes and memory:
 from __future__ import annotations
 
 import logging
+import math
 import zlib
 from collections.abc import Iterator
 from functools import partial
 from itertools import chain, cycle, repeat
 
-import numpy as np
 from pyspark.ml.feature import VectorSlicer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,7 +53,8 @@ _ALL_ROWS = -1
 def fit_boosted_trees(examples: DataFrame, settings: BoostingSettings) -> BoostedTrees:
     """Learn ``category`` from ``features``, with each row's ``weight`` if there is one.
 
-    The last pass is grown whole and then cut, so a model is exactly the start of any longer one.
+    The last pass is grown whole and then cut. So with a ``max_pass_step`` of 1 or less, a model is
+    exactly the start of any longer one.
     """
     spark = examples.sparkSession
     rows = fitting.training_rows(examples, _ROWS_PER_PARTITION)
@@ -72,12 +73,15 @@ def fit_boosted_trees(examples: DataFrame, settings: BoostingSettings) -> Booste
 
 
 def passes(settings: BoostingSettings) -> Iterator[range]:
-    """The rounds that each pass grows, counted from 0."""
-    short, long = min(1.0, settings.max_pass_step), settings.max_pass_step
-    steps = chain(repeat(short, _SETTLING_PASSES), cycle([long, short]))
+    """The rounds that each pass grows, counted from 0. A long pass is always followed by a short one."""
+    short, long = (
+        min(max(1, int(step / settings.learning_rate)), _MAX_ROUNDS_PER_PASS)
+        for step in (min(1.0, settings.max_pass_step), settings.max_pass_step)
+    )
+    sizes = chain(repeat(short, _SETTLING_PASSES), cycle([long, short]))
     first = 0
     while first < settings.n_estimators:
-        size = min(max(1, int(next(steps) / settings.learning_rate)), _MAX_ROUNDS_PER_PASS)
+        size = next(sizes) if first + long + short <= settings.n_estimators else short
         yield range(first, first + size)
         first += size
 
@@ -110,17 +114,21 @@ def _shortlists(rows: DataFrame, settings: BoostingSettings) -> tuple[list[list[
         rows.withColumns(sums)
         .withColumn("feature", F.explode(features))
         .groupBy("feature")
-        .agg(F.count("*").alias("rows"), *map(F.sum, sums))
+        .agg(F.count("*").alias("rows"), *(F.sum(name).alias(name) for name in sums))
         .where((F.col("rows") >= settings.min_child_samples) | (F.col("feature") == _ALL_ROWS))
     )
-    table = np.array(sorted(per_feature.collect()))
-    present, absent = table[1:], table[0] - table[1:]
-    gains = sum(side[:, 2::2] ** 2 / np.maximum(side[:, 3::2], 1e-9) for side in (present, absent))
-    gains[present[:, 1] > absent[:, 1]] = np.inf
-    best = np.argsort(-gains.astype(np.float32), axis=0, kind="stable")[: settings.shortlist_size]
-    chosen = np.sort(present[:, 0].astype(int)[best], axis=0).T.tolist()
-    # A tree needs some feature to look at, even if it will stay a single leaf.
-    return [places or [0] for places in chosen], len(present) <= settings.shortlist_size
+    table = per_feature.toArrow().to_pandas().set_index("feature").sort_index()
+    present = table.drop(_ALL_ROWS)
+    absent = table.loc[_ALL_ROWS] - present
+
+    def shortlist(code: int) -> list[int]:
+        gain = sum(side[f"slope_{code}"] ** 2 / side[f"curvature_{code}"] for side in (present, absent))
+        # Single precision keeps the order of the sums from deciding between equal features.
+        gain = gain.mask(present["rows"] > absent["rows"], math.inf).astype("float32")
+        # A tree needs some feature to look at, even if it will stay a single leaf.
+        return sorted(gain.nlargest(settings.shortlist_size).index.tolist()) or [0]
+
+    return [shortlist(code) for code in CLASSES], len(present) <= settings.shortlist_size
 
 
 def _fit_step(

@@ -14,10 +14,10 @@ from moodmill.settings import SINGLE_WORDS, VOCABULARY_SIZES, VocabularySettings
 from moodmill.sources import folders
 
 
-def fit_vocabulary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def fit_vocabulary(spark: SparkSession, data_dir: str, vocabulary_dir: str | None = None) -> DataFrame:
     """Choose the train split's most frequent terms, and save them with their index and idf."""
     vocabulary = Vocabulary.fit(inputs.processed_splits(spark, data_dir, "train"))
-    vocabulary.save(spark, folders.join(inputs.output_folder(spark, output_dir), "vocabulary"))
+    vocabulary.save(spark, vocabulary_dir or folders.new_folder(spark, "vocabulary"))
     return vocabulary.table(spark)
 
 

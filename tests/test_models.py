@@ -58,6 +58,7 @@ def test_passes_cover_every_round_once():
     assert [len(rounds) for rounds in grown[:7]] == [14, 14, 14, 14, 44, 14, 44]
     assert [round_no for rounds in grown for round_no in rounds][:939] == list(range(939))
     assert grown[-1].start < 939
+    assert {len(rounds) for rounds in passes(BoostingSettings(n_estimators=100))} == {14}
 
 
 def test_a_shorter_model_is_the_start_of_a_longer_one(spark):
