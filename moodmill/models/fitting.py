@@ -42,6 +42,12 @@ def training_rows(examples: DataFrame, rows_per_partition: tuple[int, int]) -> D
     return rows.repartition(partitions, "order").sortWithinPartitions("order").drop("order").checkpoint()
 
 
+def executor_memory(spark: SparkSession) -> int:
+    """The bytes that all executors together have for Spark's work."""
+    executors = spark._jsc.sc().statusTracker().getExecutorInfos()
+    return sum(executor.totalOnHeapStorageMemory() for executor in executors)
+
+
 def concurrently(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], at_a_time: int
 ) -> list[Result]:
