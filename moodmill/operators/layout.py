@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -15,19 +18,39 @@ from moodmill.sources import folders
 MAX_BROADCAST_ROWS = 200_000
 MAX_BROADCAST_BYTES = 16 * 2**20
 
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-def materialize(rows: DataFrame) -> DataFrame:
+type Store = Callable[[DataFrame], DataFrame]
+
+
+def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute the rows once, into a table in the shared folder, and read them from there.
 
     The table cuts the lineage and survives lost executors. Unlike a checkpoint it can be read
     column by column, and it tells the planner its true size.
     """
     spark = rows.sparkSession
-    path = folders.new_folder(spark, "rows")
+    path = folders.join(folder or folders.shared_folder(spark), f"rows-{uuid.uuid4().hex}")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def settle(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Materialize the rows, and free the executors' disks of the shuffles that made them.
+
+    Left alone, Spark keeps shuffle files until a garbage collection happens to find them unused.
+    """
+    with folders.setting(rows.sparkSession, _DROP_SHUFFLE_FILES, "true"):
+        return materialize(rows, folder)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """Gives a function like :func:`settle` whose tables are removed when the block ends."""
+    with folders.scratch_folder(spark) as folder:
+        yield partial(settle, folder=folder)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal the rows of a few small files out to all cores. Larger inputs are left as they are."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -7,7 +7,7 @@ import posixpath
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -43,14 +43,32 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 @contextmanager
-def batched_listing(spark: SparkSession) -> Iterator[None]:
-    """While this lasts, Spark lists a tree of folders with a few tasks per core, not one per folder."""
-    before = spark.conf.get(_LISTING_TASKS)
-    spark.conf.set(_LISTING_TASKS, min(int(before), 2 * spark.sparkContext.defaultParallelism))
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder in the shared folder, which is removed with its content when the block ends."""
+    path = new_folder(spark, "scratch")
+    system, located = _locate(spark, path)
+    system.mkdirs(located)
+    try:
+        yield path
+    finally:
+        system.delete(located, True)
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
+    """While this lasts, a setting of the session has another value."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(_LISTING_TASKS, before)
+        spark.conf.set(name, before)
+
+
+def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
+    """While this lasts, Spark lists a tree of folders with a few tasks per core, not one per folder."""
+    tasks = min(int(spark.conf.get(_LISTING_TASKS)), 2 * spark.sparkContext.defaultParallelism)
+    return setting(spark, _LISTING_TASKS, tasks)
 
 
 def _locate(spark: SparkSession, path: str):
