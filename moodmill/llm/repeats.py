@@ -5,7 +5,8 @@ for each piece such that equal windows always meet. This module moves the pieces
 
 1. Only the names of the buckets are shuffled at first. A bucket that one document has to itself
    holds no repeat, so most text never travels.
-2. The other pieces go to their buckets as packed strings, where the scheme sorts their windows.
+2. The other pieces go to their buckets as packed strings, where the scheme sorts their windows. Of
+   equal pieces a task sends only the first document's, as the others are wholly repeated.
 3. A crowded bucket, such as that of a very common passage, is never gathered. Its equal pieces are
    merged by aggregation, and the pieces that remain are split into a bucket per window.
 """
@@ -29,8 +30,12 @@ MAX_BUCKET_PIECES = 1024
 SPAN_LIST = "array<struct<start: long, end: long>>"
 
 _PIECES_PER_SORT = 4096
-_PIECES = "doc_id long, text_hash long, start int, end int, packed binary"
+_PIECES_PER_MERGE = 2**17
+
+_PLACE = ["doc_id", "text_hash", "start", "end"]
 _SPANS = "doc_id long, text_hash long, start int, end int"
+# A piece that is known to be wholly repeated has only its place left.
+_PIECES = f"{_SPANS}, packed binary"
 
 
 class Runs(NamedTuple):
@@ -64,15 +69,14 @@ def with_repeats(docs: DataFrame, scheme: Scheme, name: str, max_bucket_pieces:
     """Add a column with each document's repeated stretches, to be read by :func:`merged_spans`."""
     known = docs.where(F.col("doc_id").isNotNull()).select(batches.document_key().alias("key"), "text")
     with layout.scratch_tables(docs.sparkSession) as store:
-        pieces = store(_shared_pieces(known.select("key.*", "text"), scheme, max_bucket_pieces, store))
-        ordinary = pieces.where(~F.col("crowded")).drop("crowded", "end")
+        pieces = _shared_pieces(known.select("key.*", "text"), scheme, max_bucket_pieces, store)
+        crowded = _split_buckets(pieces.where("crowded").select(*_PLACE, "packed"), scheme, store)
+        ordinary = pieces.where("NOT crowded").drop("crowded", "end")
         in_buckets = partial(_sort_buckets, scheme)
-        spans = batches.map_groups(ordinary, "bucket", in_buckets, _SPANS, _PIECES_PER_SORT)
-        crowded = _split_buckets(pieces.where("crowded").drop("crowded", "bucket"), scheme, store)
+        sorted_out = store(batches.map_groups(ordinary, "bucket", in_buckets, _SPANS, _PIECES_PER_SORT))
+        spans = pieces.where("packed IS NULL").select(*_PLACE).union(sorted_out).union(crowded)
         lists = F.struct(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
-        found = layout.settle(
-            store(spans).unionByName(crowded).groupBy("doc_id", "text_hash").agg(lists.alias(name))
-        )
+        found = layout.settle(spans.groupBy("doc_id", "text_hash").agg(lists.alias(name)))
     key = batches.unused_name(docs, "document")
     found = found.select(F.struct("doc_id", "text_hash").alias(key), name)
     return docs.join(found, batches.document_key() == F.col(key), "left").drop(key)
@@ -113,10 +117,29 @@ def _shared_pieces(docs: DataFrame, scheme: Scheme, crowd: int, store: layout.St
             routing = {"bucket": runs.buckets[sent], "crowded": crowded[sent]}
             yield pa.record_batch({**_spans(batch, units, starts, lengths), "packed": packed, **routing})
 
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    expected = size * scheme.runs_per_byte
-    shared = store(screening.shared_keys(docs.select("doc_id", "text"), buckets_of, expected, crowd))
-    return docs.join(shared, "doc_id").mapInArrow(pack, f"{_PIECES}, bucket long, crowded boolean")
+    def send(stream: Batches) -> Batches:
+        for pieces in batches.gathered(pack(stream), _PIECES_PER_MERGE):
+            yield from _merge_equal(pieces)
+
+    expected = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) * scheme.runs_per_byte
+    with layout.scratch_tables(docs.sparkSession) as briefly:
+        shared = briefly(screening.shared_keys(docs.select("doc_id", "text"), buckets_of, expected, crowd))
+        return store(docs.join(shared, "doc_id").mapInArrow(send, f"{_PIECES}, bucket long, crowded boolean"))
+
+
+def _merge_equal(pieces: pa.RecordBatch) -> Batches:
+    """The pieces that no earlier document among them has, and the places of the others, run together."""
+    doc_ids = pieces["doc_id"].to_numpy()
+    codes, _ = arrays.factorize(pieces["packed"])
+    repeated = _minima(codes, doc_ids)[codes] < doc_ids
+    yield pieces.filter(~repeated)
+
+    places = pieces.select(_PLACE).filter(repeated).sort_by([(name, "ascending") for name in _PLACE])
+    doc_ids, text_hashes, starts, ends = (column.to_numpy() for column in places.columns)
+    edges = arrays.run_offsets(doc_ids, text_hashes, np.cumsum(starts > np.roll(ends, 1)))
+    joined = [*places.take(edges[:-1]).columns[:-1], np.maximum.reduceat(ends, edges[:-1])]
+    absent = [pa.nulls(len(edges) - 1, column.type) for column in pieces.columns[len(_PLACE) :]]
+    yield pa.record_batch([*joined, *absent], names=pieces.column_names)
 
 
 def _spans(batch: pa.RecordBatch, units: Texts | Words, starts: np.ndarray, lengths: np.ndarray) -> dict:
@@ -160,7 +183,7 @@ def _minima(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
 
 
 def _split_buckets(pieces: DataFrame, scheme: Scheme, store: layout.Store) -> DataFrame:
-    """The repeated stretches in crowded buckets. Pieces and windows are compared by their SHA-256."""
+    """The repeated stretches in crowded buckets. Single windows are compared by their SHA-256."""
 
     def single_windows(stream: Batches) -> Batches:
         for batch in batches.portions(stream, "packed", batches.PORTION_SIZE // 8):
@@ -170,13 +193,10 @@ def _split_buckets(pieces: DataFrame, scheme: Scheme, store: layout.Store) -> Da
             packed = units.stretches(starts, lengths).column()
             yield pa.record_batch({**_spans(batch, units, starts, lengths), "packed": packed})
 
-    digest = F.unhex(F.sha2("packed", 256)).alias("digest")
     repeated = F.col("first_holder") < F.col("doc_id")
-    place = ["doc_id", "text_hash", "start", "end"]
-    # Of a piece that an earlier document holds too, only the place is needed from here on.
-    pieces = skew.with_group_minimum(pieces.select("*", digest), "digest", "doc_id", "first_holder")
-    pieces = store(pieces.select(*place, F.when(~repeated, F.col("packed")).alias("packed")))
-    windows = pieces.where(F.col("packed").isNotNull()).mapInArrow(single_windows, _PIECES)
-    windows = skew.with_group_minimum(store(windows.select(*place, digest)), "digest", "doc_id", "first_holder")
-    whole = pieces.where(F.col("packed").isNull())
-    return whole.select(*place).unionByName(windows.where(repeated).select(*place))
+    pieces = skew.with_group_minimum(pieces, "packed", "doc_id", "first_holder")
+    pieces = store(pieces.select(*_PLACE, F.when(~repeated, F.col("packed")).alias("packed")))
+    windows = pieces.where("packed IS NOT NULL").mapInArrow(single_windows, _PIECES)
+    windows = store(windows.select(*_PLACE, F.unhex(F.sha2("packed", 256)).alias("digest")))
+    windows = skew.with_group_minimum(windows, "digest", "doc_id", "first_holder")
+    return store(pieces.where("packed IS NULL").select(*_PLACE).union(windows.where(repeated).select(*_PLACE)))
