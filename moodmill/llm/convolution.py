@@ -136,17 +136,19 @@ class Trainer:
         return known[kept], np.maximum(evidence[kept], 0)
 
     def _initial(self, evidence: np.ndarray, labels: np.ndarray, draws: np.random.Generator) -> Weights:
-        """Small random weights, but each word's evidence lies on an axis that some filters watch.
+        """Small random weights, but each word's evidence lies on an axis that one filter watches.
 
         Max pooling passes a gradient to few words of a text. Without this head start, it would take
-        far more labels to come upon the telling ones.
+        far more labels to come upon the telling ones. The other filters are free to learn phrases.
         """
         widths = np.repeat(self.widths, self.filters_per_width)
         embeddings = draws.normal(0, 0.01, (len(evidence) + 1, self.dimensions)).astype(np.float32)
         embeddings[np.arange(len(evidence)) + 1, draws.integers(self.dimensions, size=len(evidence))] += evidence
         embeddings[0] = 0
         filters = draws.normal(0, 0.05, (len(widths), max(widths) * self.dimensions))
-        filters[np.arange(len(widths)), np.arange(len(widths)) % self.dimensions] += 1
         filters *= np.arange(filters.shape[1]) < widths[:, None] * self.dimensions
-        rest = filters, np.full(len(widths), -1.0), np.full(len(widths), 0.3), np.array([labelled.log_odds(labels)])
+        filter_bias, output = np.zeros(len(widths)), draws.normal(0, 0.05, len(widths))
+        watchers = np.arange(min(self.dimensions, len(widths)))
+        filters[watchers, watchers], filter_bias[watchers], output[watchers] = 1, -1, 1
+        rest = filters, filter_bias, output, np.array([labelled.log_odds(labels)])
         return Weights(embeddings, *(values.astype(np.float32) for values in rest))
