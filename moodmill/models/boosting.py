@@ -1,165 +1,187 @@
-"""Three-class gradient boosting, with Spark ML growing the trees.
-
-Spark's own booster knows only two classes and needs a job for every level of every tree. Here the
-softmax gradients are DataFrame columns, and Spark's regression trees fit each class's Newton step
-over all rows. Two settings save passes and memory:
-
-``max_pass_step``
-    Consecutive rounds are grown in one pass, each on its own draw of rows and features, and then
-    the gradients are renewed. The learning rates of a pass add up to its step. A step of 1 is a
-    full Newton step; once the fit has settled, every other pass may take this longer one, and the
-    next pass corrects what it overshot. At 0, every round is a pass of its own, as in the textbook.
-``shortlist_size``
-    Spark's trees hold rows densely, so a pass gives them only the features that best separate its
-    gradients, found in one sparse aggregation over all features. At the number of features, every
-    tree may use all of them.
-"""
+"""Three-class boosted trees: Spark ML's ``GBTClassifier`` for each class against the rest."""
 
 from __future__ import annotations
 
-import logging
-import math
-import zlib
-from collections.abc import Iterator
-from functools import partial
-from itertools import chain, cycle, repeat
+import re
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import cached_property
 
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.ml.feature import VectorSlicer
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodmill.functions import vectors
 from moodmill.functions.labels import NUM_CLASSES
 from moodmill.models import fitting
-from moodmill.models.boosted_trees import CLASSES, MARGINS, BoostedTrees, Step
-from moodmill.models.spark_trees import TreeMeanLearner
+from moodmill.models.spark_trees import TreeSum, TreeSumLearner
 from moodmill.settings import BoostingSettings
+from moodmill.sources import folders
 
-log = logging.getLogger(__name__)
-
-_SETTLING_PASSES = 4
-_MAX_ROUNDS_PER_PASS = 100
-
-# Keeps the Newton step finite where the model is already sure.
-_MIN_CURVATURE = 0.01
+CLASSES = range(NUM_CLASSES)
+MARGINS = tuple(f"margin_{code}" for code in CLASSES)
 
 # Every partition sends its own histograms for every tree node, so few large ones are best.
-_ROWS_PER_PARTITION = (1_000, 200_000)
-
-# A feature index that every row is counted under, to give the totals.
-_ALL_ROWS = -1
-
-
-def fit_boosted_trees(examples: DataFrame, settings: BoostingSettings) -> BoostedTrees:
-    """Learn ``category`` from ``features``, with each row's ``weight`` if there is one.
-
-    The last pass is grown whole and then cut. So with a ``max_pass_step`` of 1 or less, a model is
-    exactly the start of any longer one.
+_ROWS_PER_PARTITION = (5_000, 20_000)
+
+_ROUND_SUMS = "round_no int, num_rows bigint, num_correct bigint, weight double, loss double"
+_ROWS_AT_A_TIME = 500
+
+
+@dataclass(frozen=True)
+class BoostedTrees:
+    """The features that trees can split on, and an ensemble per class. The highest margin wins."""
+
+    spark: SparkSession
+    slicer: VectorSlicer
+    ensembles: Sequence[TreeSum]
+    fitted_rows: int | None = None
+
+    kind = "boosted_trees"
+
+    @classmethod
+    def fit(cls, examples: DataFrame, settings: BoostingSettings) -> BoostedTrees:
+        """Learn ``category`` from ``features``, with each row's ``weight`` if there is one."""
+        return Booster(examples, settings).fit(settings)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> BoostedTrees:
+        """Read what :meth:`save` wrote."""
+        slicer, *classes = parts = _part_folders(path)
+        if not all(folders.exists(spark, part) for part in parts):
+            raise FileNotFoundError(f"no saved model at {path}")
+        ensembles = fitting.concurrently(spark, TreeSum.load, classes, NUM_CLASSES)
+        return cls(spark, VectorSlicer.load(slicer), ensembles)
+
+    def save(self, path: str) -> None:
+        """Write the model to an unused path."""
+        parts = dict(zip(_part_folders(path), [self.slicer, *self.ensembles]))
+        fitting.concurrently(self.spark, lambda folder: parts[folder].save(folder), parts, len(parts))
+
+    def margins(self, rows: DataFrame) -> DataFrame:
+        """Add each class's margin: its log odds against the rest."""
+        scored = self._transform(rows, "rawPredictionCol", MARGINS)
+        # Spark's raw prediction is half the log odds.
+        return scored.withColumns({name: 2 * vector_to_array(F.col(name))[1] for name in MARGINS})
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add the ``predicted`` class of each row's ``features``."""
+        best = F.array_position(F.array(*MARGINS), F.greatest(*MARGINS)) - 1
+        return self.margins(rows).select(*rows.columns, best.cast("int").alias("predicted"))
+
+    def by_round(self, examples: DataFrame) -> DataFrame:
+        """The examples' ``num_rows``, ``accuracy`` and weighted mean log ``loss`` after each round.
+
+        The classes' probabilities are scaled to sum to 1, and round 0 is the model without trees.
+        Spark finds each row's leaves, and a running sum of their values gives all rounds at once.
+        """
+        rows = examples if "weight" in examples.columns else examples.withColumn("weight", F.lit(1.0))
+        names, leaf_values = [f"leaves_{code}" for code in CLASSES], self._leaf_values
+        leaves = self._transform(rows, "leafCol", names).select(
+            "category", "weight", *(vector_to_array(F.col(name), "float32").alias(name) for name in names)
+        )
+        sums = leaves.mapInArrow(lambda batches: _sum_by_round(batches, leaf_values.value), _ROUND_SUMS)
+        return sums.groupBy("round_no").agg(
+            F.sum("num_rows").alias("num_rows"),
+            (F.sum("num_correct") / F.sum("num_rows")).alias("accuracy"),
+            (F.sum("loss") / F.sum("weight")).alias("loss"),
+        )
+
+    def _transform(self, rows: DataFrame, output: str, names: Sequence[str]) -> DataFrame:
+        """Add one kind of output of each class's ensemble."""
+        rows = self.slicer.transform(rows)
+        for name, ensemble in zip(names, self.ensembles):
+            rows = ensemble.transform(rows, {ensemble.getParam(output): name})
+        return rows.drop(self.slicer.getOutputCol())
+
+    @cached_property
+    def _leaf_values(self) -> Broadcast:
+        """Each class's margin changes by round and leaf.
+
+        A tree has at most ``max_train_rows / min_child_samples`` leaves, which bounds the size.
+        """
+        tables = []
+        for ensemble in self.ensembles:
+            trees = [re.findall(r"Predict: (\S+)", tree) for tree in ensemble.toDebugString.split("  Tree ")[1:]]
+            table = np.zeros((len(trees), max(map(len, trees))))
+            for row, leaves, weight in zip(table, trees, ensemble.treeWeights, strict=True):
+                row[: len(leaves)] = 2 * weight * np.array(leaves, float)
+            tables.append(table)
+        return self.spark.sparkContext.broadcast(tables)
+
+
+class Booster:
+    """Examples that are laid out once for any number of fits.
+
+    Spark holds rows densely, so features are left out that no tree could use: those that fewer
+    rows have than the ``min_child_samples`` of a leaf.
     """
-    spark = examples.sparkSession
-    rows = fitting.training_rows(examples, _ROWS_PER_PARTITION)
-    rows = rows.withColumns(dict.fromkeys(MARGINS, F.lit(0.0)))
-    done: list[list[Step]] = []
-    shortlists, lists_are_final = [], False
-    for rounds in passes(settings):
-        if done:
-            rows = _advance(rows, done[-1], settings.learning_rate).checkpoint()
-        if not lists_are_final:
-            shortlists, lists_are_final = _shortlists(rows, settings)
-        log.info("boosting from round %d of %d", rounds.start + 1, settings.n_estimators)
-        fit_class = partial(_fit_step, rows, shortlists, rounds, settings)
-        done.append(fitting.concurrently(spark, fit_class, CLASSES, NUM_CLASSES))
-    return BoostedTrees.from_steps(spark, list(zip(*done)), settings)
-
-
-def passes(settings: BoostingSettings) -> Iterator[range]:
-    """The rounds that each pass grows, counted from 0. A long pass is always followed by a short one."""
-    short, long = (
-        min(max(1, int(step / settings.learning_rate)), _MAX_ROUNDS_PER_PASS)
-        for step in (min(1.0, settings.max_pass_step), settings.max_pass_step)
-    )
-    sizes = chain(repeat(short, _SETTLING_PASSES), cycle([long, short]))
-    first = 0
-    while first < settings.n_estimators:
-        size = next(sizes) if first + long + short <= settings.n_estimators else short
-        yield range(first, first + size)
-        first += size
-
-
-def _gradient(code: int) -> tuple[Column, Column]:
-    """The slope and the curvature of a row's log likelihood along one class's margin."""
-    top = f"greatest({', '.join(MARGINS)})"
-    odds = [f"exp({margin} - {top})" for margin in MARGINS]
-    chance = F.expr(f"{odds[code]} / ({' + '.join(odds)})")
-    # All classes move at once, which the factor makes up for (Friedman, 2001).
-    curvature = chance * (1 - chance) * (NUM_CLASSES / (NUM_CLASSES - 1))
-    slope = (F.col("category") == code).cast("double") - chance
-    return slope, F.greatest(curvature, F.lit(_MIN_CURVATURE))
-
-
-def _shortlists(rows: DataFrame, settings: BoostingSettings) -> tuple[list[list[int]], bool]:
-    """Each class's features for the next pass, and whether these are all that could ever be used.
-
-    A feature with fewer rows than a leaf needs can never be split on. The others are ranked by
-    the gain of splitting on their presence. Those that most rows have, like the measures, tell
-    more by their value than by their presence, and always come first.
-    """
-    sums = {
-        f"{name}_{code}": F.col("weight") * part
-        for code in CLASSES
-        for name, part in zip(("slope", "curvature"), _gradient(code))
-    }
-    features = F.array_prepend(vectors.indices(F.col("features")), _ALL_ROWS)
-    per_feature = (
-        rows.withColumns(sums)
-        .withColumn("feature", F.explode(features))
-        .groupBy("feature")
-        .agg(F.count("*").alias("rows"), *(F.sum(name).alias(name) for name in sums))
-        .where((F.col("rows") >= settings.min_child_samples) | (F.col("feature") == _ALL_ROWS))
-    )
-    table = per_feature.toArrow().to_pandas().set_index("feature").sort_index()
-    present = table.drop(_ALL_ROWS)
-    absent = table.loc[_ALL_ROWS] - present
-
-    def shortlist(code: int) -> list[int]:
-        gain = sum(side[f"slope_{code}"] ** 2 / side[f"curvature_{code}"] for side in (present, absent))
-        # Single precision keeps the order of the sums from deciding between equal features.
-        gain = gain.mask(present["rows"] > absent["rows"], math.inf).astype("float32")
+
+    def __init__(self, examples: DataFrame, settings: BoostingSettings):
+        self._rows, self._count = fitting.training_rows(examples, settings, _ROWS_PER_PARTITION)
+        cells = self._rows.select(F.explode(vectors.indices(F.col("features"))).alias("place"))
+        common = cells.groupBy("place").count().where(F.col("count") >= settings.min_child_samples)
+        usable = sorted(row.place for row in common.collect())
         # A tree needs some feature to look at, even if it will stay a single leaf.
-        return sorted(gain.nlargest(settings.shortlist_size).index.tolist()) or [0]
-
-    return [shortlist(code) for code in CLASSES], len(present) <= settings.shortlist_size
-
-
-def _fit_step(
-    rows: DataFrame, shortlists: list[list[int]], rounds: range, settings: BoostingSettings, code: int
-) -> Step:
-    """Weighted by the curvature, a leaf's mean of slope over curvature is its Newton step."""
-    slope, curvature = _gradient(code)
-    slicer = VectorSlicer(inputCol="features", outputCol=f"shortlist_{code}", indices=shortlists[code])
-    targets = rows.select(
-        "features", (slope / curvature).alias("label"), (F.col("weight") * curvature).alias("weight")
-    )
-    learner = TreeMeanLearner(
-        featuresCol=slicer.getOutputCol(),
-        predictionCol=f"step_{code}",
-        weightCol="weight",
-        numTrees=len(rounds),
-        maxDepth=settings.max_depth,
-        maxBins=settings.max_bins,
-        minInstancesPerNode=settings.min_child_samples,
-        bootstrap=False,
-        subsamplingRate=settings.subsample,
-        featureSubsetStrategy=str(float(settings.colsample_bytree)),
-        seed=zlib.crc32(f"{settings.random_state}:{rounds.start}:{code}".encode()),
-    )
-    return Step(slicer, learner.fit(slicer.transform(targets)), rounds)
-
-
-def _advance(rows: DataFrame, steps: list[Step], learning_rate: float) -> DataFrame:
-    scored, margins = rows, {}
-    for margin, step in zip(MARGINS, steps):
-        scored = step.forest.transform(step.slicer.transform(scored))
-        mean_of_trees = F.col(step.forest.getPredictionCol())
-        margins[margin] = F.col(margin) + learning_rate * len(step.rounds) * mean_of_trees
-    return scored.withColumns(margins).select(*rows.columns)
+        self._slicer = VectorSlicer(inputCol="features", outputCol="splittable", indices=usable or [0])
+
+    def fit(self, settings: BoostingSettings) -> BoostedTrees:
+        """Boost the three classes side by side. Every round grows one tree on the gradient left by the last."""
+
+        def against_the_rest(code: int) -> TreeSum:
+            learner = TreeSumLearner(
+                featuresCol=self._slicer.getOutputCol(),
+                weightCol="weight",
+                maxIter=settings.n_estimators,
+                maxDepth=settings.max_depth,
+                maxBins=settings.max_bins,
+                minInstancesPerNode=settings.min_child_samples,
+                stepSize=settings.learning_rate,
+                featureSubsetStrategy=str(float(settings.colsample_bytree)),
+                subsamplingRate=settings.subsample if settings.sample_rows else 1.0,
+                seed=settings.random_state,
+            )
+            ensemble = learner.fit(rows.withColumn("label", (F.col("category") == code).cast("double")))
+            return ensemble.setPredictionCol("").setProbabilityCol("").setRawPredictionCol("")
+
+        spark, rows = self._rows.sparkSession, self._slicer.transform(self._rows)
+        ensembles = fitting.concurrently(spark, against_the_rest, CLASSES, NUM_CLASSES)
+        return BoostedTrees(spark, self._slicer, ensembles, self._count)
+
+
+def _part_folders(path: str) -> list[str]:
+    return [folders.join(path, name) for name in ("features", *(f"class-{code}" for code in CLASSES))]
+
+
+def _sum_by_round(
+    batches: Iterator[pa.RecordBatch], leaf_values: list[np.ndarray]
+) -> Iterator[pa.RecordBatch]:
+    rounds = np.arange(len(leaf_values[0]))
+    num_rows, total_weight, correct, loss = 0, 0.0, 0, 0.0
+    for batch in batches:
+        for start in range(0, batch.num_rows, _ROWS_AT_A_TIME):
+            category, weight, *leaves = batch.slice(start, _ROWS_AT_A_TIME).columns
+            category, weight = category.to_numpy(), weight.to_numpy()
+            margins = np.zeros((NUM_CLASSES, len(category), len(rounds) + 1))
+            for code in CLASSES:
+                leaf = leaves[code].flatten().to_numpy().astype(int).reshape(-1, len(rounds))
+                margins[code, :, 1:] = leaf_values[code][rounds, leaf].cumsum(axis=1)
+            log_chances = -np.logaddexp(0, -margins)
+            own = log_chances[category, np.arange(len(category))]
+            loss += weight @ (np.logaddexp.reduce(log_chances, axis=0) - own)
+            correct += (margins.argmax(axis=0) == category[:, None]).sum(axis=0)
+            num_rows, total_weight = num_rows + len(category), total_weight + weight.sum()
+    if num_rows:
+        yield pa.record_batch(
+            {
+                "round_no": np.arange(len(loss), dtype=np.int32),
+                "num_rows": np.full(len(loss), num_rows),
+                "num_correct": correct,
+                "weight": np.full(len(loss), total_weight),
+                "loss": loss,
+            }
+        )

@@ -8,8 +8,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from moodmill.models.boosted_trees import BoostedTrees
-from moodmill.models.boosting import fit_boosted_trees
+from moodmill.models.boosting import BoostedTrees
 from moodmill.models.forest import Forest
 from moodmill.operators import rebalancing
 from moodmill.operators.splitting import labelled, split
@@ -48,6 +47,7 @@ class Classifier:
             "numerical_features": len(vocabulary.measure_places),
             "total_features": vocabulary.num_features,
             "imbalance_method": imbalance_method,
+            "fitted_rows": model.fitted_rows,
             **asdict(settings),
         }
         return cls(vocabulary, weighting, model, params)
@@ -87,5 +87,5 @@ def train_boosted_classifier(
     """Fit a TF-IDF vocabulary and class-weighted boosted trees on the train split alone."""
     vocabulary = Vocabulary.fit(split(processed, "train"), terms)
     examples = vocabulary.assemble(rebalancing.with_class_weights(labelled(processed, "train")), TFIDF)
-    model = fit_boosted_trees(examples, boosting)
+    model = BoostedTrees.fit(examples, boosting)
     return Classifier.of(vocabulary, TFIDF, model, boosting, "class_weights")

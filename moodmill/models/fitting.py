@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 import operator
 from collections.abc import Callable, Iterable
@@ -13,33 +14,49 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodmill.functions import draws
+from moodmill.operators import splitting
+from moodmill.settings import BoostingSettings, ForestSettings
 from moodmill.sources import folders
 
+log = logging.getLogger(__name__)
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _FEW_PARTITIONS = 8
 
 
-def training_rows(examples: DataFrame, rows_per_partition: tuple[int, int]) -> DataFrame:
-    """The ``category``, ``weight`` and ``features`` of the examples, checkpointed in a fixed order.
+def training_rows(
+    examples: DataFrame, settings: BoostingSettings | ForestSettings, rows_per_partition: tuple[int, int]
+) -> tuple[DataFrame, int]:
+    """The ``category``, ``weight`` and ``features`` to fit on, checkpointed, and how many rows that is.
+
+    Beyond ``max_train_rows``, each class is cut in proportion by a seeded draw, but keeps a row.
 
     Spark ML draws a tree's rows by their partition and place. Laying the rows out by their ids
     makes a model independent of the input's files and of the size of the cluster. Partitions
     start at the first of ``rows_per_partition``, and once there are a few, grow to the second.
     """
     folders.shared_folder(examples.sparkSession)
-    weight = F.col("weight") if "weight" in examples.columns else F.lit(1.0)
     ids = [name for name in ("comment_id", "copy_no") if name in examples.columns]
-    rows = examples.select(
-        "category", weight.alias("weight"), "features", F.xxhash64(*ids).alias("order")
-    ).checkpoint()
-    num_rows = rows.count()
-    if num_rows == 0:
+    sizes = [size for _, size in examples.groupBy("category").count().collect()]
+    num_rows = offered = sum(sizes)
+    if offered == 0:
         raise ValueError("there are no labelled rows to learn from")
+    if offered > settings.max_train_rows:
+        share = (settings.max_train_rows - len(sizes)) / offered
+        ticket = draws.ticket(settings.random_state, "training rows", *ids)
+        quota = {"_drawn": lambda size: F.floor(size * share) + 1}
+        examples = splitting.mark_quotas(examples, "category", ticket, quota).where("_drawn")
+        num_rows = sum(math.floor(size * share) + 1 for size in sizes)
+    log.info("fitting on %d of %d rows", num_rows, offered)
+
+    weight = F.col("weight") if "weight" in examples.columns else F.lit(1.0)
+    rows = examples.select("category", weight.alias("weight"), "features", F.xxhash64(*ids).alias("order"))
     most, fewest = (math.ceil(num_rows / size) for size in rows_per_partition)
-    partitions = max(fewest, min(most, _FEW_PARTITIONS))
-    return rows.repartition(partitions, "order").sortWithinPartitions("order").drop("order").checkpoint()
+    laid_out = rows.repartition(max(fewest, min(most, _FEW_PARTITIONS)), "order").sortWithinPartitions("order")
+    return laid_out.drop("order").checkpoint(), num_rows
 
 
 def executor_memory(spark: SparkSession) -> int:

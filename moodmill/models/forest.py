@@ -20,8 +20,9 @@ class Forest:
 
     kind = "random_forest"
 
-    def __init__(self, model: TreeVote):
+    def __init__(self, model: TreeVote, fitted_rows: int | None = None):
         self._model = model
+        self.fitted_rows = fitted_rows
 
     @classmethod
     def fit(cls, examples: DataFrame, settings: ForestSettings = ForestSettings()) -> Forest:
@@ -36,8 +37,8 @@ class Forest:
             featureSubsetStrategy="sqrt",
             seed=settings.random_state,
         )
-        rows = fitting.training_rows(examples, _ROWS_PER_PARTITION)
-        return cls(learner.fit(rows.withMetadata("category", classes)))
+        rows, count = fitting.training_rows(examples, settings, _ROWS_PER_PARTITION)
+        return cls(learner.fit(rows.withMetadata("category", classes)), count)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Forest:

@@ -1,16 +1,19 @@
 """Spark ML's tree ensembles, without a Python object for each tree.
 
-Whenever PySpark wraps an ensemble it also wraps all its trees, at about 10 ms each. For the
-thousands of trees of a booster that takes longer than growing them. The models here are the same
-in the JVM and on disk.
+Whenever PySpark wraps an ensemble it also wraps all its trees, at about 10 ms each, which comes to
+half a minute for loading a booster. The models here are the same in the JVM and on disk.
 """
 
 from __future__ import annotations
 
 from typing import Self
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel, RandomForestRegressor
+from pyspark.ml.classification import (
+    GBTClassificationModel,
+    GBTClassifier,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
 
 
 class _WithoutTreeObjects:
@@ -25,23 +28,19 @@ class _WithoutTreeObjects:
         return model
 
 
-class TreeSum(_WithoutTreeObjects, GBTRegressionModel):
-    """A weighted sum of regression trees."""
-
-
-class TreeMean(_WithoutTreeObjects, RandomForestRegressionModel):
-    """The mean of regression trees."""
+class TreeSum(_WithoutTreeObjects, GBTClassificationModel):
+    """Boosted trees for two classes."""
 
 
 class TreeVote(_WithoutTreeObjects, RandomForestClassificationModel):
     """The vote of classification trees."""
 
 
-class TreeMeanLearner(RandomForestRegressor):
-    """Grows a :class:`TreeMean`."""
+class TreeSumLearner(GBTClassifier):
+    """Grows a :class:`TreeSum`."""
 
-    def _create_model(self, java_model) -> TreeMean:
-        return TreeMean(java_model)
+    def _create_model(self, java_model) -> TreeSum:
+        return TreeSum(java_model)
 
 
 class TreeVoteLearner(RandomForestClassifier):

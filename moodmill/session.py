@@ -14,7 +14,7 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Training checkpoints once per pass; Spark may drop a checkpoint that nothing refers to.
+    # Every fit checkpoints its rows; Spark may drop a checkpoint that nothing refers to.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Noting the Python call site of every expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -18,6 +18,10 @@ UNSUPPORTED_SETTINGS = ("num_leaves", "reg_alpha", "reg_lambda")
 # A vocabulary is part of the model that every task holds, so its size is limited.
 MAX_TERMS = 1_000_000
 
+# Spark's trees hold a row densely, in 40 KB at 10,000 terms. So a model is fitted on a seeded sample
+# of at most this many rows. Vocabularies, class weights, assessments and scores take all rows.
+MAX_TRAIN_ROWS = 300_000
+
 
 def _require(condition: bool, message: str) -> None:
     if not condition:
@@ -63,7 +67,7 @@ VOCABULARY_SIZES = tuple(range(1_000, 10_001, 1_000))
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """Gradient-boosted trees; :mod:`moodmill.models.boosting` explains the last two settings."""
+    """Gradient-boosted trees. A round sees the ``subsample`` of the rows only with ``sample_rows``."""
 
     n_estimators: int = 939
     max_depth: int = 13
@@ -71,23 +75,21 @@ class BoostingSettings:
     learning_rate: float = 0.066816
     colsample_bytree: float = 0.543358
     subsample: float = 0.706715
-    max_bins: int = 8
+    sample_rows: bool = False
+    max_bins: int = 32
     random_state: int = 42
-    max_pass_step: float = 3.0
-    shortlist_size: int = 256
+    max_train_rows: int = MAX_TRAIN_ROWS
 
     def __post_init__(self):
-        for name in ("n_estimators", "max_depth", "min_child_samples", "shortlist_size"):
+        for name in ("n_estimators", "max_depth", "min_child_samples"):
             _require(getattr(self, name) >= 1, f"{name} must be at least 1")
         for name in ("learning_rate", "colsample_bytree", "subsample"):
             _require(0 < getattr(self, name) <= 1, f"{name} must lie in (0, 1]")
-        _require(0 <= self.max_pass_step <= 3, "max_pass_step must lie in [0, 3]; longer passes diverge")
+        _require(self.max_train_rows >= 3, "max_train_rows must allow a row of each class")
 
 
-# A model that trains in three passes, for jobs that need one and were given none.
-SMALL_BOOSTER = BoostingSettings(
-    n_estimators=12, max_depth=10, min_child_samples=10, learning_rate=0.25, shortlist_size=96
-)
+# A model that trains in seconds, for jobs that need one and were given none.
+SMALL_BOOSTER = BoostingSettings(n_estimators=12, max_depth=6, min_child_samples=25, learning_rate=0.4)
 
 
 @dataclass(frozen=True)
@@ -96,8 +98,12 @@ class ForestSettings:
 
     n_estimators: int = 200
     max_depth: int = 15
-    max_bins: int = 16
+    max_bins: int = 32
     random_state: int = 42
+    max_train_rows: int = MAX_TRAIN_ROWS
+
+    def __post_init__(self):
+        _require(self.max_train_rows >= 3, "max_train_rows must allow a row of each class")
 
 
 @dataclass(frozen=True)

@@ -2,69 +2,76 @@
 
 import json
 import math
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from moodmill.models.boosted_trees import MARGINS, BoostedTrees
-from moodmill.models.boosting import fit_boosted_trees, passes
+from moodmill.models import fitting
+from moodmill.models.boosting import MARGINS, BoostedTrees
 from moodmill.models.classifier import Classifier, train_boosted_classifier
 from moodmill.operators.splitting import labelled, split
 from moodmill.plans import inputs, training
-from moodmill.settings import SMALL_BOOSTER, BoostingSettings
+from moodmill.settings import SMALL_BOOSTER, BoostingSettings, ForestSettings
 from tests.compare import mean_recall
 from tests.points import frame
 
 
-def softmax(margins):
-    odds = np.exp(margins)
-    return odds / odds.sum(axis=1, keepdims=True)
-
-
 def boost_stumps(points, codes, rounds, learning_rate):
-    """Textbook Newton boosting with the best stump per class, on features that are 0 or 1."""
-    margins = np.zeros((len(points), 3))
-    for _ in range(rounds):
-        chances = softmax(margins)
-        for code, chance in enumerate(chances.T):
-            slope, curvature = (codes == code) - chance, 1.5 * chance * (1 - chance)
-            sums = [(np.bincount(side, slope), np.bincount(side, curvature), side) for side in points.T]
-            slopes, curvatures, side = max(sums, key=lambda s: (s[0] ** 2 / s[1]).sum())
-            margins[:, code] += learning_rate * (slopes / curvatures)[side]
-        yield margins.copy()
-
-
-@pytest.mark.parametrize("shortlist_size", [2, 100])
-def test_round_by_round_boosting_equals_the_textbook(spark, tmp_path, shortlist_size):
+    """Textbook gradient boosting of each class against the rest, on features that are 0 or 1."""
+    halves = np.zeros((len(points), 3))
+    for round_no in range(rounds):
+        for code in range(3):
+            signs = np.where(codes == code, 1, -1)
+            slope = 4 * signs / (1 + np.exp(2 * signs * halves[:, code])) if round_no else signs
+            sums = [(np.bincount(side, slope), np.bincount(side), side) for side in points.T]
+            slopes, sizes, side = max(sums, key=lambda s: (s[0] ** 2 / s[1]).sum())
+            halves[:, code] += (learning_rate if round_no else 1) * (slopes / sizes)[side]
+        yield 2 * halves
+
+
+def test_every_round_fits_the_gradient_that_the_last_one_left(spark, tmp_path):
     chance = np.random.default_rng(3)
     points = (chance.random((400, 9)) < 0.3).astype(int)
     codes = (points[:, [7, 2, 5]] + points[:, [1, 8, 3]] / 2 + chance.random((400, 3))).argmax(axis=1)
-    settings = BoostingSettings(4, 1, 5, 0.7, 1, 1, max_pass_step=0, shortlist_size=shortlist_size)
     rows = frame(spark, points.astype(float), codes)
-    fit_boosted_trees(rows, settings).save(str(tmp_path / "model"))
+    BoostedTrees.fit(rows, BoostingSettings(4, 1, 5, 0.7, 1)).save(str(tmp_path / "model"))
     model = BoostedTrees.load(spark, str(tmp_path / "model"))
 
     expected = [np.zeros((400, 3)), *boost_stumps(points, codes, 4, 0.7)]
     assert np.allclose(model.margins(rows).orderBy("comment_id").select(*MARGINS).collect(), expected[-1])
     for row, margins in zip(sorted(model.by_round(rows).collect()), expected, strict=True):
-        assert row.loss == pytest.approx(-np.log(softmax(margins)[np.arange(400), codes]).mean())
+        chances = 1 / (1 + np.exp(-margins))
+        assert row.loss == pytest.approx(-np.log(chances[np.arange(400), codes] / chances.sum(axis=1)).mean())
         assert row.accuracy == pytest.approx((margins.argmax(axis=1) == codes).mean())
 
 
-def test_passes_cover_every_round_once():
-    grown = list(passes(BoostingSettings()))
-    assert [len(rounds) for rounds in grown[:7]] == [14, 14, 14, 14, 44, 14, 44]
-    assert [round_no for rounds in grown for round_no in rounds][:939] == list(range(939))
-    assert grown[-1].start < 939
-    assert {len(rounds) for rounds in passes(BoostingSettings(n_estimators=100))} == {14}
+def test_trees_may_use_every_feature_that_fills_a_leaf(spark):
+    chance = np.random.default_rng(5)
+    points, codes = (chance.random((1500, 400)) < 0.4).astype(float), chance.integers(0, 3, 1500)
+    points[1:, 0] = 0
+    rows = frame(spark, points, codes)
+    model = BoostedTrees.fit(rows, BoostingSettings(n_estimators=3, min_child_samples=2))
+    assert model.slicer.getIndices() == list(range(1, 400))
+    assert min(ensemble.featureImportances.numNonzeros() for ensemble in model.ensembles) > 256
+    right = model.predict(rows).where("predicted = category").count()
+    assert max(model.by_round(rows).collect()).accuracy == right / 1500
+
+
+def test_too_many_rows_are_cut_by_class_alike_on_any_layout(spark):
+    rows = frame(spark, np.arange(1001.0)[:, None], [0] * 700 + [1] * 300 + [2])
+    settings = ForestSettings(max_train_rows=103)
+    drawn, count = fitting.training_rows(rows, settings, (10, 100))
+    assert Counter(row.category for row in drawn.collect()) == {0: 70, 1: 30, 2: 1} and count == 101
+    assert fitting.training_rows(rows.repartition(7), settings, (10, 100))[0].collect() == drawn.collect()
 
 
 def test_a_shorter_model_is_the_start_of_a_longer_one(spark):
     points = np.random.default_rng(4).random((200, 5))
     rows = frame(spark, points, points[:, :3].argmax(axis=1))
-    short, long = (fit_boosted_trees(rows, BoostingSettings(rounds, 2, 5, 0.2)) for rounds in (3, 8))
+    short, long = (BoostedTrees.fit(rows, BoostingSettings(rounds, 2, 5, 0.2)) for rounds in (3, 8))
     assert sorted(short.by_round(rows).collect()) == sorted(long.by_round(rows).collect())[:4]
 
 
