@@ -81,12 +81,13 @@ def classification_report(counts: DataFrame) -> DataFrame:
     )
 
 
-def named_metrics(counts: DataFrame, prefix: str = "") -> DataFrame:
+def named_metrics(counts: DataFrame, prefix: str = "", with_support: bool = False) -> DataFrame:
     """Accuracy and the report as ``metric_name`` and ``metric_value``, such as "test_1_recall"."""
+    names = [*SCORE_NAMES.values(), *(["support"] if with_support else [])]
     scores = (
         classification_report(counts)
         .withColumnsRenamed(SCORE_NAMES)
-        .unpivot(["run_id", "class_label"], list(SCORE_NAMES.values()), "score", "metric_value")
+        .unpivot(["run_id", "class_label"], names, "score", "metric_value")
         .withColumn("metric_name", F.concat(F.lit(prefix), "class_label", F.lit("_"), "score"))
         .select("run_id", "metric_name", "metric_value")
     )

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from moodmill import stages
-from moodmill.operators import cleaning, exploration, layout, splitting
+from moodmill.operators import cleaning, exploration, layout, quality, splitting
 from moodmill.plans import inputs
 from moodmill.settings import SplitSettings, load_settings
-from moodmill.sources import downloads, folders
+from moodmill.sources import comment_files, downloads, folders, splits
 from moodmill.sources.tables import read_table
 
 
@@ -23,36 +25,82 @@ def land_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = No
 def read_comment_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land the downloads and read all their comment CSV files, setting bad records aside."""
     folder = inputs.output_folder(spark, output_dir)
-    downloads.land(read_table(spark, data_dir, "dataset_files"), folders.join(folder, "raw"))
-    return stages.read_landed(spark, folder).drop("record_no")
+    landed = downloads.land(read_table(spark, data_dir, "dataset_files"), folders.join(folder, "raw"))
+    return stages.read_landed(landed, folder).records.drop("record_no")
 
 
 def ingest_and_split(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, params_file: str | None = None
 ) -> DataFrame:
     """Stage one: write the downloads' comments as raw splits, and count them by split and label."""
-    settings = load_settings(params_file).split
-    files = read_table(spark, data_dir, "dataset_files")
-    stored = stages.ingest(files, settings, inputs.output_folder(spark, output_dir))
-    return splitting.split_sizes(stored, by=["sentiment"])
+    settings, folder = load_settings(params_file).split, inputs.output_folder(spark, output_dir)
+    stages.ingest(stages.land(read_table(spark, data_dir, "dataset_files"), folder), settings, folder)
+    return splitting.split_sizes(stages.raw_splits(spark, folder).read(), by=["sentiment"])
 
 
-def preprocess_splits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Stage two: de-duplicate, clean and measure each split, and write the processed splits."""
-    raw = read_table(spark, data_dir, "split_comments")
+def ingest_download_folder(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, params_file: str | None = None
+) -> DataFrame:
+    """Stage one from real files: land and split a folder of downloads, and account for each.
+
+    ``data_dir`` holds one subfolder per download. A download is ``loaded``, has ``no_csv``, or its
+    chosen file has a ``bad_header``.
+    """
+    settings, folder = load_settings(params_file).split, inputs.output_folder(spark, output_dir)
+    accounts = stages.ingest(stages.land_folder(spark, data_dir, folder), settings, folder)
+    return accounts.withColumnRenamed("dataset_name", "download")
+
+
+def store_raw_splits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Stage one for a corpus that came already split: store it for the stages, and count its rows."""
+    table = stages.raw_splits(spark, inputs.output_folder(spark, output_dir))
+    return splitting.split_sizes(table.replace(read_table(spark, data_dir, "split_comments")))
+
+
+def preprocess_splits(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, splits_dir: str | None = None
+) -> DataFrame:
+    """Stage two: de-duplicate, clean and measure each split, and write the processed splits.
+
+    It reads the raw splits that stage one stored in ``splits_dir``, or else the table of them.
+    """
+    raw = inputs.raw_splits(spark, data_dir, splits_dir)
     return stages.preprocess(raw, inputs.cleaner(spark, data_dir), inputs.output_folder(spark, output_dir))
 
 
+def export_split_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, splits_dir: str | None = None
+) -> DataFrame:
+    """Write each raw and processed split as CSV files for other tools, and give what they read back.
+
+    The data sets, such as ``train`` and ``train_processed``, are folders below ``<output_dir>/csv``.
+    """
+    folder = folders.join(inputs.output_folder(spark, output_dir), "csv")
+    raw = inputs.raw_splits(spark, data_dir, splits_dir)
+    processed = inputs.processed_splits(spark, data_dir, splits_dir=splits_dir)
+
+    def export(rows: DataFrame, name: str) -> DataFrame:
+        return splits.replace_csv(rows, folders.join(folder, name)).withColumn("data_set", F.lit(name))
+
+    read_back = []
+    for name in ("train", "val", "test"):
+        comments = splitting.split(raw, name).select(*quality.CONTENT).toDF(*comment_files.HEADER)
+        records = splitting.split(processed, name).select(*cleaning.FEATURE_RECORD, "category")
+        read_back.append(export(comments, name).toDF(*quality.CONTENT, "data_set"))
+        read_back.append(export(records, f"{name}_processed").withColumnRenamed("clean_comment", "comment_text"))
+    together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), read_back)
+    return together.select("data_set", *quality.CONTENT, *cleaning.MEASURES, "category")
+
+
 def prepare_then_split(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, params_file: str | None = None
 ) -> DataFrame:
     """Preprocess the corpus first and split it afterwards, so that no copy leaks between splits."""
     settings = replace(load_settings(params_file).split, stratify_column="category")
     processed = cleaning.preprocess(inputs.raw_comments(spark, data_dir), inputs.cleaner(spark, data_dir))
-    assigned = splitting.assign_splits(layout.materialize(processed), settings)
-    stored = stages.processed_splits(spark, inputs.output_folder(spark, output_dir)).replace(
-        assigned.select("comment_id", "split_name", *cleaning.FEATURE_RECORD, "category")
-    )
+    with layout.scratch_tables(spark) as store:
+        assigned = splitting.assign_splits(store(processed), settings)
+        stored = stages.processed_splits(spark, inputs.output_folder(spark, output_dir)).replace(assigned)
     splitting.log_split_sizes(stored)
     return stored
 

@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodmill import stages
 from moodmill.models.classifier import Classifier, train_boosted_classifier
 from moodmill.models.scoring import Scorer
 from moodmill.operators import cleaning, layout, quality
@@ -14,6 +15,7 @@ from moodmill.operators.cleaning import Cleaner
 from moodmill.settings import SMALL_BOOSTER
 from moodmill.sources import folders
 from moodmill.sources.tables import read_table
+from moodmill.tracking.registry import Registry
 from moodmill.tracking.runs import RunStore
 
 log = logging.getLogger(__name__)
@@ -49,14 +51,25 @@ def cased_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaner(spark, data_dir).cased_words(distinct_comments(spark, data_dir))
 
 
+def raw_splits(spark: SparkSession, data_dir: str, splits_dir: str | None = None) -> DataFrame:
+    """The raw splits that were stored in ``splits_dir``, or else the table of them."""
+    if splits_dir:
+        return stages.raw_splits(spark, splits_dir).read()
+    return read_table(spark, data_dir, "split_comments")
+
+
 def processed_splits(
-    spark: SparkSession, data_dir: str, *names: str, text_cleaner: Cleaner | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *names: str,
+    text_cleaner: Cleaner | None = None,
+    splits_dir: str | None = None,
 ) -> DataFrame:
-    """The named splits, or all, preprocessed and stored for a job that reads them repeatedly."""
-    raw = read_table(spark, data_dir, "split_comments")
-    if names:
-        raw = raw.where(F.col("split_name").isin(*names))
-    text_cleaner = text_cleaner or cleaner(spark, data_dir)
+    """The named splits, or all: as stage two stored them in ``splits_dir``, or else preprocessed now."""
+    wanted = F.col("split_name").isin(*names) if names else F.lit(True)
+    if splits_dir:
+        return stages.processed_splits(spark, splits_dir).read().where(wanted)
+    raw, text_cleaner = raw_splits(spark, data_dir).where(wanted), text_cleaner or cleaner(spark, data_dir)
     return layout.materialize(cleaning.preprocess(raw, text_cleaner, ["split_name"]))
 
 
@@ -65,6 +78,11 @@ def run_store(spark: SparkSession, output_dir: str | None) -> RunStore:
     return RunStore(spark, folders.join(output_folder(spark, output_dir), "runs"))
 
 
+def registry(spark: SparkSession, output_dir: str | None) -> Registry:
+    """The registry that a job keeps its model versions in."""
+    return Registry(spark, folders.join(output_folder(spark, output_dir), "registry"))
+
+
 def small_classifier(processed: DataFrame) -> str:
     """Train and save a small boosted classifier for a job that was given none; return its folder."""
     spark = processed.sparkSession

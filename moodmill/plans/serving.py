@@ -110,7 +110,7 @@ def score_with_registered_model(
     """
     cleaner = inputs.cleaner(spark, data_dir)
     folder = workspace or folders.new_folder(spark, "workspace")
-    store, registry = inputs.run_store(spark, folder), Registry(spark, folders.join(folder, "registry"))
+    store, registry = inputs.run_store(spark, folder), inputs.registry(spark, folder)
     if workspace is None:
         processed = inputs.processed_splits(spark, data_dir, "train", "val", text_cleaner=cleaner)
         _register_small_models(processed, store, registry)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from moodmill.functions import labels
 from moodmill.plans import inputs
-from moodmill.sources import comment_files, downloads, folders
+from moodmill.sources import downloads, folders
 from moodmill.sources.tables import read_table, stream_table
 from moodmill.streaming.comments import FileIngestion, Preprocessing
 from moodmill.streaming.requests import DailyCounts, Scoring
@@ -21,9 +21,9 @@ def stream_comment_files(spark: SparkSession, data_dir: str, output_dir: str | N
     """Land the downloads, ingest each new CSV file once, and count every file's records."""
     folder = inputs.output_folder(spark, output_dir)
     raw_folder = folders.join(folder, "raw")
-    downloads.land(read_table(spark, data_dir, "dataset_files"), raw_folder)
+    downloads.land(read_table(spark, data_dir, "dataset_files"), raw_folder, for_stream=True)
     with folders.batched_listing(spark):
-        records = FileIngestion(spark, folder).catch_up(comment_files.scan_stream(spark, raw_folder))
+        records = FileIngestion(spark, folder, raw_folder).catch_up(downloads.arrivals(spark, raw_folder))
     return records.groupBy("file_path").agg(
         F.count("*").alias("num_records"),
         F.count_if(F.col("comment_text").isNull()).alias("num_missing_text"),

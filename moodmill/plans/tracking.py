@@ -12,7 +12,6 @@ from moodmill.sources import folders
 from moodmill.sources.outputs import OutputTable
 from moodmill.sources.tables import read_table
 from moodmill.tracking import logs, registry
-from moodmill.tracking.registry import Registry
 
 
 def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +79,7 @@ def best_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def register_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stage five: number the valid registrations as versions, and move each alias to its newest."""
-    models = Registry(spark, folders.join(inputs.output_folder(spark, output_dir), "registry"))
+    models = inputs.registry(spark, output_dir)
     models.register(read_table(spark, data_dir, "model_registrations"), _runs(spark, data_dir))
     return models.listing()
 

@@ -1,17 +1,29 @@
-"""Reading nested folders of comment CSV files, in batch or as a stream."""
+"""Reading comment CSV files by their paths, one task per file and a bounded batch at a time.
+
+Spark's own CSV source cannot do this job: it skips files with hidden names, and a single record
+with more fields than its fixed limit ends the whole read. Here such a record is set aside.
+"""
 
 from __future__ import annotations
 
-from typing import NamedTuple
+import csv
+import io
+import re
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import partial
+from itertools import batched, chain
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from moodmill.operators import layout
-from moodmill.sources import downloads, folders
+from moodmill.sources.storage import TaskFolder
 
 # The header of a comment file.
-HEADER = ("Comment", "Sentiment")
+HEADER = ["Comment", "Sentiment"]
 
 # The fields that stand for a missing value, whether quoted or not.
 MISSING_MARKS = (
@@ -19,107 +31,94 @@ MISSING_MARKS = (
     "#NA", "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
-# Spark adds the ``record_text`` of each record whose number of fields is not the schema's. With a
-# surplus column it does so for all good records, which tells a quoted CR from a line end.
-SCHEMA = "comment_text string, sentiment string, surplus string, record_text string"
-
-# RFC 4180. Records are cut at LF and lose their CR later: left to detect line ends, the parser
-# would also rewrite those inside quoted texts.
-_OPTIONS = {
-    "recursiveFileLookup": "true",
-    "pathGlobFilter": "*.[cC][sS][vV]",
-    "multiLine": "true",
-    "lineSep": "\n",
-    "escape": '"',
-    "maxColumns": "100000",
-    "columnNameOfCorruptRecord": "record_text",
-}
-
-_BYTE_ORDER_MARK = "\ufeff"
-_FIELD = r'(?>"(?:[^"]++|"")*+"|[^,]*+)'
-
-
-class CommentFiles(NamedTuple):
-    """What a set of CSV files holds. ``record_no`` rises through a file."""
-
-    records: DataFrame
-    """``file_path``, ``record_no``, ``comment_text`` and ``sentiment``."""
-    quarantined: DataFrame
-    """``file_path``, ``record_no`` and the ``record_text`` of records with too many fields."""
-    foreign_files: DataFrame
-    """``file_path`` and ``header`` of files that hold something else."""
-
-
-def scan(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of every CSV file below the folder, as input for :func:`sort_out`."""
-    with folders.batched_listing(spark):
-        return downloads.with_location(spark.read.schema(SCHEMA).options(**_OPTIONS).csv(folder), folder)
-
-
-def scan_stream(spark: SparkSession, folder: str, max_files_per_batch: int = 10_000) -> DataFrame:
-    """The same as a stream; each batch holds whole files."""
-    reader = spark.readStream.schema(SCHEMA).options(**_OPTIONS, maxFilesPerTrigger=max_files_per_batch)
-    # A file that is moved into the folder keeps its date, and must not be skipped as too old.
-    return downloads.with_location(reader.option("maxFileAge", "36500d").csv(folder), folder)
-
-
-def sort_out(lines: DataFrame) -> CommentFiles:
-    """Check each file's header, and part good records from bad. ``lines`` must be as scanned."""
-    # A task reads a file from start to end, so these ids rise through it.
-    lines = lines.withColumn("line_id", F.monotonically_increasing_id())
-    numbered = layout.materialize(_without_line_ends(lines))
-    headers = layout.materialize(_headers(numbered))
-    body = (
-        numbered.join(headers.where("fits").select("location", "file_path", "header_id"), "location")
-        .withColumn("record_no", F.col("line_id") - F.col("header_id"))
-        .where(F.col("record_no") > 0)
-    )
-    fits = F.col("num_fields") <= len(HEADER)
-    return CommentFiles(
-        body.where(fits).select("file_path", "record_no", _field("comment_text"), _field("sentiment")),
-        body.where(~fits).select("file_path", "record_no", "record_text"),
-        headers.where("NOT fits").select("file_path", "header"),
-    )
-
-
-def _without_line_ends(lines: DataFrame) -> DataFrame:
-    """Drop empty lines and the CR of a CRLF, and count the fields, up to three, as ``num_fields``."""
-    record = F.col("record_text")
-    num_fields = (
-        F.when(record.rlike(rf"\A{_FIELD}\z"), 1)
-        .when(record.rlike(rf"\A{_FIELD},{_FIELD}\z"), 2)
-        .otherwise(3)
-    )
-
-    def unended(name: str, place: int) -> Column:
-        is_bare_and_last = (F.col("num_fields") == place) & ~record.endswith('"')
-        return F.when(is_bare_and_last, F.regexp_replace(name, r"\r\z", "")).otherwise(F.col(name))
-
-    three_fields = F.to_csv(F.struct("comment_text", "sentiment", "surplus"), {"escape": '"'})
-    # The parser skips a leading byte order mark, but makes up a NUL field if nothing follows it.
-    made_up = record.eqNullSafe(_BYTE_ORDER_MARK) & F.col("comment_text").eqNullSafe("\0")
-    return (
-        lines.withColumn("record_text", F.regexp_replace(record, r"\A\n++|\r?\n?\z", ""))
-        .where(~record.eqNullSafe("") & ~made_up)
-        .withColumn("num_fields", num_fields)
-        .withColumns({"comment_text": unended("comment_text", 1), "sentiment": unended("sentiment", 2)})
-        .withColumn("record_text", F.when(F.col("num_fields") > 2, F.coalesce(record, three_fields)))
-        .drop("surplus")
-    )
-
-
-def _headers(numbered: DataFrame) -> DataFrame:
-    """Each file's ``header``, its line's id, and whether it ``fits``."""
-    first, second, num_fields = F.col("comment_text"), F.col("sentiment"), F.col("num_fields")
-    first_lines = numbered.groupBy("location").agg(F.min("line_id").alias("line_id"))
-    return numbered.join(layout.lookup_side(first_lines.select("line_id")), "line_id").select(
-        "location",
-        downloads.downloaded_path(F.col("location")),
-        F.col("line_id").alias("header_id"),
-        ((num_fields == 2) & first.eqNullSafe(HEADER[0]) & second.eqNullSafe(HEADER[1])).alias("fits"),
-        F.coalesce("record_text", F.concat_ws(",", first, second)).alias("header"),
-    )
-
-
-def _field(name: str) -> Column:
-    return F.when(~F.col(name).isin(*MISSING_MARKS), F.col(name)).alias(name)
+SCHEMA = pa.schema(
+    {
+        "file_path": pa.string(),
+        "record_no": pa.int64(),
+        "kind": pa.string(),
+        "comment_text": pa.string(),
+        "sentiment": pa.string(),
+        "record_text": pa.string(),
+    }
+)
+
+_RECORDS_PER_BATCH = 5_000
+
+# Only LF and CRLF end a record. The parser sees any other CR as a code point that UTF-8 cannot hold.
+_LONE_CR, _STAND_IN = re.compile(r"\r(?!\n)"), "\ud800"
+
+
+@dataclass(frozen=True)
+class CommentFiles:
+    """What some CSV files hold, as stored rows of ``SCHEMA``. A file's header has ``record_no`` 0."""
+
+    parsed: DataFrame
+
+    @classmethod
+    def read(cls, files: DataFrame, folder: str, store: layout.Store = layout.materialize) -> CommentFiles:
+        """Parse, by RFC 4180, the files at each ``file_path`` below a folder, and no others."""
+        spark = files.sparkSession
+        paths = files.select("file_path").repartition(layout.shuffle_width(spark), "file_path")
+        return cls(store(paths.mapInArrow(partial(_parse, TaskFolder.of(spark, folder)), from_arrow_schema(SCHEMA))))
+
+    @property
+    def records(self) -> DataFrame:
+        """``file_path``, ``record_no``, ``comment_text`` and ``sentiment``."""
+        names = ("comment_text", "sentiment")
+        fields = (F.when(~F.col(name).isin(*MISSING_MARKS), F.col(name)).alias(name) for name in names)
+        return self.parsed.where("kind = 'record'").select("file_path", "record_no", *fields)
+
+    @property
+    def quarantined(self) -> DataFrame:
+        """``file_path``, ``record_no`` and the ``record_text`` of records with too many fields."""
+        return self.parsed.where("kind = 'too_wide'").select("file_path", "record_no", "record_text")
+
+    @property
+    def foreign_files(self) -> DataFrame:
+        """``file_path`` and ``header`` of files that hold something else."""
+        return self.parsed.where("kind = 'other_header'").select("file_path", F.col("record_text").alias("header"))
+
+    @property
+    def totals(self) -> DataFrame:
+        """``file_path``, ``num_records`` and ``num_quarantined`` of each file with the right header."""
+        kind = F.col("kind")
+        return (
+            self.parsed.where(kind != "other_header")
+            .groupBy("file_path")
+            .agg(F.count_if(kind == "record").alias("num_records"), F.count_if(kind == "too_wide").alias("num_quarantined"))
+        )
+
+
+def _parse(folder: TaskFolder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    csv.field_size_limit(2**31 - 1)
+    rows = chain.from_iterable(_rows(folder, path.as_py()) for batch in batches for path in batch["file_path"])
+    for some in batched(rows, _RECORDS_PER_BATCH):
+        yield pa.record_batch(list(zip(*some)), schema=SCHEMA)
+
+
+def _rows(folder: TaskFolder, path: str) -> Iterator[tuple]:
+    for number, (fields, text) in enumerate(_records(folder.read(path))):
+        if number == 0:
+            yield path, number, "header" if fields == HEADER else "other_header", None, None, text
+            if fields != HEADER:
+                return
+        elif len(fields) > len(HEADER):
+            yield path, number, "too_wide", None, None, text
+        else:
+            yield path, number, "record", *[*fields, None][: len(HEADER)], None
+
+
+def _records(content: pa.NativeFile) -> Iterator[tuple[list[str], str]]:
+    """The fields and the text of each record. A byte order mark and empty lines are skipped."""
+    taken = []
+
+    def take(line: str) -> str:
+        taken.append(line)
+        return _LONE_CR.sub(_STAND_IN, line)
+
+    with io.TextIOWrapper(io.BufferedReader(content, 2**20), "utf-8-sig", "replace", newline="\n") as lines:
+        for fields in csv.reader(map(take, lines)):
+            if fields:
+                text = "".join(taken).removesuffix("\n").removesuffix("\r")
+                yield [field.replace(_STAND_IN, "\r") for field in fields], text
+            taken.clear()

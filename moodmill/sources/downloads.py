@@ -2,23 +2,26 @@
 
 from __future__ import annotations
 
-import posixpath
-import uuid
 from collections.abc import Iterator
-from urllib.parse import quote
+from functools import partial, reduce
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodmill.operators import layout
 from moodmill.sources import folders
+from moodmill.sources.storage import TaskFolder
 
-# Spark skips names that start with "_" or ".", and cannot open names with a colon. A CSV file with
-# such a path gets a second copy in this subfolder, under a path with those characters escaped.
-_ESCAPED = "escaped-names/"
-_UNREADABLE = r"(^|/)[_.]|:"
+# A file stream misses names that start with "_" or ".", and trips over colons. It learns of such a
+# CSV file from a notice in this subfolder, under the same path with those characters escaped.
+_NOTICES = "escaped-names/"
+_UNLISTED = r"(^|/)[_.]|:"
+
+_LANDED = "file_path string, dataset_name string, size_bytes bigint"
+_ENTRIES = "file_path string, is_file boolean"
+
+type Batches = Iterator[pa.RecordBatch]
 
 
 def is_csv(path: Column) -> Column:
@@ -26,45 +29,58 @@ def is_csv(path: Column) -> Column:
     return path.rlike(r"(?i)\.csv\z")
 
 
-def read_downloads(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder with one subfolder per download, as rows of the ``dataset_files`` table."""
-    path = downloaded_path(F.col("location"))
-    with folders.batched_listing(spark):
-        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    return with_location(files, folder).select(
-        path,
-        F.substring_index(path, "/", 1).alias("dataset_name"),
-        F.col("content").cast("string").alias("file_text"),
-    )
-
-
-def land(files: DataFrame, raw_folder: str) -> DataFrame:
-    """Write every file to its ``file_path`` below the raw folder, and list what was written.
+def land(files: DataFrame, raw_folder: str, for_stream: bool = False) -> DataFrame:
+    """Write every ``file_text`` to its ``file_path`` below the raw folder, and list what was written.
 
     The executors write the files, each under a hidden name until it is whole. Landing again, or
-    retrying a task, leaves the same files.
+    retrying a task, leaves the same files. ``for_stream`` adds what :func:`arrivals` needs.
     """
-    spark = files.sparkSession
-    folders.make_folder(spark, raw_folder)
-    root = quote(folders.qualified(spark, raw_folder), safe=":/@")
     path = F.col("file_path")
-    copies = files.select(
-        path,
-        "dataset_name",
-        F.col("file_text").cast("binary").alias("content"),
-        F.when(is_csv(path) & path.rlike(_UNREADABLE), _escape(path)).alias("second_path"),
+    notice = F.when(F.lit(for_stream) & is_csv(path) & path.rlike(_UNLISTED), _escape(path))
+    copies = files.select(path, "dataset_name", F.col("file_text").cast("binary"), notice.alias("notice"))
+    write = partial(_write_texts, _raw(files.sparkSession, raw_folder))
+    return layout.materialize(copies.mapInArrow(write, _LANDED)).withColumn("is_csv", is_csv(path))
+
+
+def land_folder(spark: SparkSession, folder: str, raw_folder: str) -> DataFrame:
+    """The same for a folder with one subfolder per download. Files of any kind and size are copied."""
+    source, path = TaskFolder.of(spark, folder), F.col("file_path")
+    if not folders.exists(spark, folder):
+        raise FileNotFoundError(f"no downloads at {folder}")
+    if f"{folders.qualified(spark, raw_folder)}/".startswith(f"{folders.qualified(spark, folder)}/"):
+        raise ValueError("the raw folder must lie outside the folder of downloads")
+    with layout.scratch_tables(spark) as store:
+        files = _list_files(spark, source, store).select(path, F.substring_index(path, "/", 1).alias("dataset_name"))
+        copy = partial(_copy_files, source, _raw(spark, raw_folder))
+        copied = files.repartition(layout.shuffle_width(spark), path).mapInArrow(copy, _LANDED)
+        return layout.materialize(copied).withColumn("is_csv", is_csv(path))
+
+
+def arrivals(spark: SparkSession, raw_folder: str, max_files_per_batch: int = 10_000) -> DataFrame:
+    """A stream of the ``file_path`` of each CSV file that appears below a folder. It opens no file."""
+    listed = (
+        spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length long, content binary")
+        .options(recursiveFileLookup=True, pathGlobFilter="*.[cC][sS][vV]", maxFilesPerTrigger=max_files_per_batch)
+        # A file that is moved into the folder keeps its date, and must not be skipped as too old.
+        .option("maxFileAge", "36500d")
+        .load(raw_folder)
     )
-    written = copies.mapInArrow(
-        lambda batches: _write_files(batches, root),
-        "file_path string, dataset_name string, size_bytes bigint",
-    )
-    return layout.materialize(written).withColumn("is_csv", is_csv(path))
+    depth = sum(1 for name in folders.qualified(spark, raw_folder).split("/") if name)
+    location = F.regexp_replace("_metadata.file_path", f"^([^/]+/+){{{depth}}}", "")
+    stored = _percent_decode(location)
+    announced = _percent_decode(F.substr(stored, F.lit(len(_NOTICES) + 1)))
+    path = F.when(location.startswith(_NOTICES), announced).otherwise(stored)
+    return listed.where(~location.rlike(_UNLISTED)).select(path.alias("file_path"))
 
 
 def chosen_files(landed: DataFrame) -> DataFrame:
-    """Per download, the ``chosen_path`` of its first CSV file by code point order, or null."""
-    first = F.min(F.when(F.col("is_csv"), F.col("file_path")))
-    return landed.groupBy("dataset_name").agg(first.alias("chosen_path"))
+    """Per download its ``num_files``, ``size_bytes`` and ``chosen_path``: its first CSV file, or null."""
+    return landed.groupBy("dataset_name").agg(
+        F.count("*").alias("num_files"),
+        F.sum("size_bytes").alias("size_bytes"),
+        F.min(F.when(F.col("is_csv"), F.col("file_path"))).alias("chosen_path"),
+    )
 
 
 def mark_chosen(landed: DataFrame) -> DataFrame:
@@ -73,49 +89,49 @@ def mark_chosen(landed: DataFrame) -> DataFrame:
     return landed.join(paths, "file_path", "left").fillna({"chosen": False})
 
 
-def with_location(rows: DataFrame, folder: str) -> DataFrame:
-    """Add the ``location`` below ``folder`` of each row's file, and keep one copy of each file."""
-    depth = sum(1 for name in folders.qualified(rows.sparkSession, folder).split("/") if name)
-    location = F.regexp_replace("_metadata.file_path", f"^([^/]+/+){{{depth}}}", "")
-    return rows.withColumn("location", location).where(~F.col("location").rlike(_UNREADABLE))
-
-
-def downloaded_path(location: Column) -> Column:
-    """The ``file_path`` under which the file at a location was downloaded."""
-    stored = _percent_decode(location)
-    unescaped = _percent_decode(F.substr(stored, F.lit(len(_ESCAPED) + 1)))
-    return F.when(location.startswith(_ESCAPED), unescaped).otherwise(stored).alias("file_path")
+def _raw(spark: SparkSession, raw_folder: str) -> TaskFolder:
+    folders.make_folder(spark, raw_folder)
+    return TaskFolder.of(spark, raw_folder)
 
 
 def _escape(path: Column) -> Column:
     for pattern, escape in (("%", "%25"), (":", "%3A"), ("(?<![^/])_", "%5F"), (r"(?<![^/])\.", "%2E")):
         path = F.regexp_replace(path, pattern, escape)
-    return F.concat(F.lit(_ESCAPED), path)
+    return F.concat(F.lit(_NOTICES), path)
 
 
 def _percent_decode(path: Column) -> Column:
     return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
 
 
-def _write_files(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
-    system, folder = fs.FileSystem.from_uri(root)
+def _list_files(spark: SparkSession, folder: TaskFolder, store: layout.Store) -> DataFrame:
+    """Every file below a folder, hidden and empty ones too. Each level of subfolders is one job."""
+
+    def list_folders(batches: Batches) -> Batches:
+        for batch in batches:
+            for entries in filter(None, map(folder.entries, batch["file_path"].to_pylist())):
+                yield pa.record_batch({"file_path": list(entries), "is_file": list(entries.values())})
+
+    levels = [layout.local_table(spark, [("", False)], _ENTRIES)]
+    while not (unopened := levels[-1].where("NOT is_file")).isEmpty():
+        spread = unopened.repartition(layout.shuffle_width(spark), "file_path")
+        levels.append(store(spread.mapInArrow(list_folders, _ENTRIES)))
+    return reduce(DataFrame.union, levels).where("is_file")
+
+
+def _write_texts(raw: TaskFolder, batches: Batches) -> Batches:
+    for batch in batches:
+        texts = zip(batch["file_path"].to_pylist(), batch["file_text"])
+        yield _landed(batch, [raw.write(path, pa.BufferReader(text.as_buffer())) for path, text in texts])
+        for notice in batch["notice"].drop_null().to_pylist():
+            raw.write(notice, pa.BufferReader(b"\n"))
+
+
+def _copy_files(source: TaskFolder, raw: TaskFolder, batches: Batches) -> Batches:
     for batch in batches:
-        sizes = []
-        for path, second_path, content in zip(batch["file_path"], batch["second_path"], batch["content"]):
-            sizes.append(_write_file(system, folder, path.as_py(), content.as_buffer()))
-            if second_path.is_valid:
-                _write_file(system, folder, second_path.as_py(), content.as_buffer())
-        listed = batch.select(["file_path", "dataset_name"])
-        yield listed.append_column("size_bytes", pa.array(sizes, pa.int64()))
-
-
-def _write_file(system: fs.FileSystem, folder: str, path: str, content: pa.Buffer) -> int:
-    if posixpath.isabs(path) or ".." in path.split("/"):
-        raise ValueError(f"{path!r} would land outside the raw folder")
-    target = posixpath.join(folder, path)
-    draft = posixpath.join(posixpath.dirname(target), f".{uuid.uuid4().hex}.tmp")
-    system.create_dir(posixpath.dirname(target))
-    with system.open_output_stream(draft, compression=None) as stream:
-        size = stream.write(content)
-    system.move(draft, target)
-    return size
+        yield _landed(batch, [raw.write(path, source.read(path)) for path in batch["file_path"].to_pylist()])
+
+
+def _landed(files: pa.RecordBatch, sizes: list[int]) -> pa.RecordBatch:
+    named = files.select(["file_path", "dataset_name"])
+    return named.append_column("size_bytes", pa.array(sizes, pa.int64()))

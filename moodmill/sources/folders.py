@@ -54,6 +54,22 @@ def scratch_folder(spark: SparkSession) -> Iterator[str]:
         system.delete(located, True)
 
 
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """An unused path to write to, which takes the place of ``path`` if the block ends well.
+
+    Whatever lay there before is kept, in the folder ``replaced`` beside it.
+    """
+    parent, name = posixpath.split(path)
+    unique = f"{name}-{uuid.uuid4().hex}"
+    draft = join(parent, f"draft-{unique}")
+    yield draft
+    if exists(spark, path):
+        make_folder(spark, join(parent, "replaced"))
+        _rename(spark, path, join(parent, "replaced", unique))
+    _rename(spark, draft, path)
+
+
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
     """While this lasts, a setting of the session has another value."""
@@ -76,6 +92,12 @@ def _locate(spark: SparkSession, path: str):
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
+def _rename(spark: SparkSession, source: str, target: str) -> None:
+    system, located = _locate(spark, source)
+    if not system.rename(located, _locate(spark, target)[1]):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path made absolute, with the scheme of its file system."""
     system, located = _locate(spark, path)

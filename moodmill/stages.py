@@ -19,25 +19,35 @@ from moodmill.models.experiments import assess
 from moodmill.operators import cleaning, splitting
 from moodmill.operators.cleaning import Cleaner
 from moodmill.settings import Settings, SplitSettings
-from moodmill.sources import comment_files, downloads, folders
+from moodmill.sources import downloads, folders
+from moodmill.sources.comment_files import CommentFiles
 from moodmill.sources.outputs import OutputTable
+from moodmill.sources.splits import SplitTable
+from moodmill.sources.tables import SCHEMAS
 from moodmill.tracking.registry import Registry
 from moodmill.tracking.runs import MODEL_PATH, Run, RunStore
 
 log = logging.getLogger(__name__)
 
 MODEL_NAME = "comment_sentiment"
+EVALUATION = "evaluation"
 NUM_EXAMPLE_INPUTS = 5
 
+_RAW_SCHEMA = f"{SCHEMAS['split_comments']}, file_path string, record_no bigint"
+_PROCESSED_SCHEMA = (
+    "comment_id bigint, split_name string, word_count int, num_stop_words int, num_chars int,"
+    " clean_comment string, num_chars_cleaned int, category int"
+)
 
-def raw_splits(spark: SparkSession, folder: str) -> OutputTable:
-    """The table that :func:`ingest` writes. Each split lies in its own folder."""
-    return OutputTable(spark, folders.join(folder, "raw_splits"), partition_by=["split_name"])
 
+def raw_splits(spark: SparkSession, folder: str) -> SplitTable:
+    """The table that :func:`ingest` writes."""
+    return SplitTable(spark, folders.join(folder, "raw_splits"), _RAW_SCHEMA)
 
-def processed_splits(spark: SparkSession, folder: str) -> OutputTable:
-    """The table that :func:`preprocess` writes. Each split lies in its own folder."""
-    return OutputTable(spark, folders.join(folder, "processed_splits"), partition_by=["split_name"])
+
+def processed_splits(spark: SparkSession, folder: str) -> SplitTable:
+    """The table that :func:`preprocess` writes."""
+    return SplitTable(spark, folders.join(folder, "processed_splits"), _PROCESSED_SCHEMA)
 
 
 def report(rows: DataFrame, folder: str, name: str) -> None:
@@ -48,31 +58,36 @@ def report(rows: DataFrame, folder: str, name: str) -> None:
 
 
 def land(files: DataFrame, folder: str) -> DataFrame:
-    """Copy the downloads to ``raw``, mark each one's chosen CSV and report those without any."""
-    landed = downloads.land(files, folders.join(folder, "raw"))
-    without_csv = downloads.chosen_files(landed).where(F.col("chosen_path").isNull())
-    report(without_csv.select("dataset_name"), folder, "downloads_without_csv")
-    return downloads.mark_chosen(landed)
+    """Copy a table of downloaded files to ``raw``, and mark each download's ``chosen`` CSV file."""
+    return _choose(downloads.land(files, folders.join(folder, "raw")), folder)
+
+
+def land_folder(spark: SparkSession, downloads_dir: str, folder: str) -> DataFrame:
+    """The same for a folder of downloads."""
+    return _choose(downloads.land_folder(spark, downloads_dir, folders.join(folder, "raw")), folder)
 
 
-def read_landed(spark: SparkSession, folder: str) -> DataFrame:
-    """The comment records in ``raw``. Bad records and other kinds of CSV file are reported."""
-    files = comment_files.sort_out(comment_files.scan(spark, folders.join(folder, "raw")))
+def read_landed(landed: DataFrame, folder: str) -> CommentFiles:
+    """Read the CSV files among some landed ones. Bad records and other headers are reported."""
+    files = CommentFiles.read(landed.where("is_csv"), folders.join(folder, "raw"))
     report(files.quarantined, folder, "quarantined_records")
     report(files.foreign_files, folder, "files_with_another_header")
-    return files.records
+    return files
 
 
-def ingest(files: DataFrame, settings: SplitSettings, folder: str) -> DataFrame:
-    """Stage one: land the downloads, and split the comments of their chosen files."""
-    spark = files.sparkSession
-    chosen = land(files, folder).where("chosen").select("file_path")
-    records = read_landed(spark, folder).join(chosen, "file_path", "left_semi")
-    place = ("file_path", "record_no")
-    assigned = splitting.assign_splits(records, settings, key=place)
-    stored = raw_splits(spark, folder).replace(assigned.select(F.xxhash64(*place).alias("comment_id"), "*"))
-    splitting.log_split_sizes(stored)
-    return stored
+def ingest(landed: DataFrame, settings: SplitSettings, folder: str) -> DataFrame:
+    """Stage one: write the comments of the chosen files as raw splits, and account for each download."""
+    files, place = read_landed(landed.where("chosen"), folder), ("file_path", "record_no")
+    assigned = splitting.assign_splits(files.records, settings, key=place)
+    table = raw_splits(landed.sparkSession, folder)
+    splitting.log_split_sizes(table.replace(assigned.select(F.xxhash64(*place).alias("comment_id"), "*")))
+
+    counts = ["num_records", "num_quarantined"]
+    totals = files.totals.join(landed, "file_path").select("dataset_name", *counts)
+    status = F.when(F.isnull("chosen_path"), "no_csv").when(F.isnull("num_records"), "bad_header")
+    accounts = downloads.chosen_files(landed)
+    joined = accounts.join(totals, "dataset_name", "left")
+    return joined.select(*accounts.columns, status.otherwise("loaded").alias("status"), *counts).fillna(0, counts)
 
 
 def preprocess(raw: DataFrame, cleaner: Cleaner, folder: str) -> DataFrame:
@@ -101,10 +116,10 @@ def evaluate(
     classifier = Classifier.load(spark, model_dir)
     test = splitting.labelled(processed, "test")
     classifier = replace(classifier, params={**classifier.params, **(params or {})})
-    run = assess("evaluation", "test split", classifier, test, store)
+    run = assess(EVALUATION, "test split", classifier, test, store)
     signature = _signature(classifier, test)
     folders.write_json(spark, store.artifact_path(run.run_id, MODEL_PATH, "signature.json"), signature)
-    store.record([run], metric_prefix="test_")
+    store.record([run], metric_prefix="test_", with_support=False)
     return run
 
 
@@ -113,6 +128,12 @@ def register(run_id: str, store: RunStore, registry: Registry, name: str = MODEL
     return registry.register_run(store, store.model_info(run_id), name)
 
 
+def _choose(landed: DataFrame, folder: str) -> DataFrame:
+    without_csv = downloads.chosen_files(landed).where(F.col("chosen_path").isNull())
+    report(without_csv.select("dataset_name"), folder, "downloads_without_csv")
+    return downloads.mark_chosen(landed)
+
+
 def _signature(classifier: Classifier, test: DataFrame) -> dict[str, Any]:
     first = test.orderBy("comment_id").limit(NUM_EXAMPLE_INPUTS)
     examples = classifier.predict(first).select(*vectors.as_arrays(), "predicted").collect()

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodmill.operators import quality
+from moodmill.operators import layout, quality
 from moodmill.operators.cleaning import Cleaner, preprocess
-from moodmill.sources import comment_files, folders
+from moodmill.sources import folders
+from moodmill.sources.comment_files import CommentFiles
 from moodmill.sources.outputs import OutputTable
 from moodmill.streaming.job import StreamJob
 
@@ -15,19 +16,21 @@ from moodmill.streaming.job import StreamJob
 class FileIngestion(StreamJob):
     """Appends the records of each arriving CSV file once, and sets aside what does not fit.
 
-    Its source is :func:`moodmill.sources.comment_files.scan_stream`.
+    Its source is :func:`moodmill.sources.downloads.arrivals` of the raw folder.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, raw_folder: str):
         super().__init__(OutputTable(spark, folders.join(folder, "records")))
+        self._raw_folder = raw_folder
         self.quarantined = OutputTable(spark, folders.join(folder, "quarantined_records"))
         self.foreign_files = OutputTable(spark, folders.join(folder, "files_with_another_header"))
 
     def store(self, batch: DataFrame, batch_id: int | None) -> None:
-        files = comment_files.sort_out(batch)
-        self.quarantined.add(files.quarantined, batch_id)
-        self.foreign_files.add(files.foreign_files, batch_id)
-        self.table.add(files.records, batch_id)
+        with layout.scratch_tables(batch.sparkSession) as store:
+            files = CommentFiles.read(batch, self._raw_folder, store)
+            self.quarantined.add(files.quarantined, batch_id)
+            self.foreign_files.add(files.foreign_files, batch_id)
+            self.table.add(files.records, batch_id)
 
 
 class Preprocessing(StreamJob):

@@ -11,9 +11,11 @@ from pyspark.errors import PythonException
 from moodmill import stages
 from moodmill.operators.layout import local_table
 from moodmill.plans import ingestion, streams
+from moodmill.settings import SplitSettings
 from moodmill.sources import downloads
 from moodmill.sources.comment_files import MISSING_MARKS
 from moodmill.sources.outputs import OutputTable
+from moodmill.sources.storage import TaskFolder
 from moodmill.sources.tables import SCHEMAS, read_table
 from tests.compare import assert_same_rows
 
@@ -60,12 +62,16 @@ def random_files(count, records=60):
         yield f"set/{number}.csv", "set", chance.choice(["", BYTE_ORDER_MARK]) + content
 
 
+def read(spark, files, folder):
+    landed = stages.land(local_table(spark, files, SCHEMAS["dataset_files"]), str(folder))
+    return stages.read_landed(landed, str(folder)).records
+
+
 def test_random_files_are_read_like_python_reads_them(spark, tmp_path):
     files = [*random_files(80), ("set/empty.csv", "set", ""), ("set/mark.csv", "set", "\ufeff")]
-    stages.land(local_table(spark, files, SCHEMAS["dataset_files"]), str(tmp_path))
     records, overlong, foreign = parse(files)
 
-    assert_same_rows(stages.read_landed(spark, str(tmp_path)).drop("record_no").collect(), records)
+    assert_same_rows(read(spark, files, tmp_path).drop("record_no").collect(), records)
     for name, expected in (("quarantined_records", overlong), ("files_with_another_header", foreign)):
         assert_same_rows(OutputTable(spark, tmp_path / name).read().select("file_path").collect(), expected)
 
@@ -74,8 +80,7 @@ def test_files_and_records_larger_than_the_parsers_buffer_are_read_whole(spark,
     [(_, _, many)] = random_files(1, records=300_000)
     long_record = '"{}",neutral\r\n'.format('a ""long"",\r\n' * 200_000)
     files = [("a/large.csv", "a", f"Comment,Sentiment\r\n{long_record}{many.removeprefix(BYTE_ORDER_MARK)}")]
-    stages.land(local_table(spark, files, SCHEMAS["dataset_files"]), str(tmp_path))
-    found = stages.read_landed(spark, str(tmp_path)).drop("record_no").collect()
+    found = read(spark, files, tmp_path).drop("record_no").collect()
     assert Counter(map(tuple, found)) == Counter(parse(files)[0])
 
 
@@ -85,8 +90,7 @@ def test_broken_quoting_spares_the_other_files(spark, tmp_path):
         ("a/broken.csv", "a", 'Comment,Sentiment\nsay "hi,neutral\n"open" ended,x\n"never closed,positive\n'),
         ("b/whole.csv", "b", "Comment,Sentiment\nfine,positive\nComment,Sentiment\n"),
     ]
-    stages.land(local_table(spark, files, SCHEMAS["dataset_files"]), str(tmp_path))
-    whole = stages.read_landed(spark, str(tmp_path)).where("file_path = 'b/whole.csv'")
+    whole = read(spark, files, tmp_path).where("file_path = 'b/whole.csv'")
     records = [row[1:] for row in sorted(whole.collect())]
     assert records == [(1, "fine", "positive"), (2, "Comment", "Sentiment")]
 
@@ -115,18 +119,71 @@ def test_landing_twice_leaves_the_same_files(spark, data_dir, tmp_path):
 
 def test_a_path_outside_the_raw_folder_is_refused(spark, tmp_path):
     files = local_table(spark, [("a/../../escape.csv", "a", "x")], SCHEMAS["dataset_files"])
-    with pytest.raises(PythonException, match="outside the raw folder"):
+    with pytest.raises(PythonException, match="outside the folder"):
         downloads.land(files, str(tmp_path / "raw"))
     assert not (tmp_path / "escape.csv").exists()
 
 
-def test_a_folder_of_downloads_lands_byte_for_byte(spark, tmp_path):
-    content = bytes(range(256))
-    (tmp_path / "downloads" / "one" / "deep").mkdir(parents=True)
-    (tmp_path / "downloads" / "one" / "deep" / "a b.gz").write_bytes(content)
-    files = downloads.read_downloads(spark, str(tmp_path / "downloads"))
-    assert downloads.land(files, str(tmp_path / "raw")).collect() == [("one/deep/a b.gz", "one", 256, False)]
-    assert (tmp_path / "raw" / "one" / "deep" / "a b.gz").read_bytes() == content
+def test_only_a_line_feed_ends_a_record(spark, tmp_path):
+    files = [("a/a.csv", "a", 'Comment,Sentiment\r\none\rtwo,"x\r\n\n""y"""\r\n\r\n\\,NA\nalone')]
+    expected = [(1, "one\rtwo", 'x\r\n\n"y"'), (2, "\\", None), (3, "alone", None)]
+    assert [row[1:] for row in sorted(read(spark, files, tmp_path).collect())] == expected
+
+
+def test_a_folder_of_downloads_lands_byte_for_byte_and_is_accounted_for(spark, tmp_path):
+    header, wide = b"Comment,Sentiment\n", b"," * 200_000 + b"\n"
+    files = {
+        "one/.hidden.csv": header + b"before,neutral\n" + wide + b"after,positive\n",
+        "one/_unchosen.csv": header + wide + b"never,read\n",
+        "one/deep/er/a b.gz": bytes(range(256)),
+        "_two/a:b.CSV": header,
+        "Set:three/empty.csv": b"",
+        "four/other.csv": b"a,b\n1,2,3\n",
+        "five/notes.txt": b"none",
+    }
+    for path, content in files.items():
+        (tmp_path / "downloads" / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "downloads" / path).write_bytes(content)
+
+    def ingest():
+        return sorted(ingestion.ingest_download_folder(spark, str(tmp_path / "downloads"), str(tmp_path)).collect())
+
+    size_of_one = sum(len(content) for path, content in files.items() if path.startswith("one/"))
+    assert ingest() == ingest() == [
+        ("Set:three", 1, 0, "Set:three/empty.csv", "bad_header", 0, 0),
+        ("_two", 1, len(header), "_two/a:b.CSV", "loaded", 0, 0),
+        ("five", 1, 4, None, "no_csv", 0, 0),
+        ("four", 1, 10, "four/other.csv", "bad_header", 0, 0),
+        ("one", 3, size_of_one, "one/.hidden.csv", "loaded", 2, 1),
+    ]
+    raw = tmp_path / "raw"
+    assert {str(path.relative_to(raw)): path.read_bytes() for path in raw.rglob("*") if path.is_file()} == files
+    assert sorted(row.comment_text for row in spark.read.parquet(str(tmp_path / "raw_splits")).collect()) == ["after", "before"]
+    quarantined = OutputTable(spark, tmp_path / "quarantined_records").read()
+    assert quarantined.collect() == [("one/.hidden.csv", 2, wide.decode().strip())]
+
+
+def test_an_unchosen_file_is_never_opened(spark, tmp_path):
+    files = [("a/1.csv", "a", "Comment,Sentiment\nfine,neutral\n")]
+    landed = stages.land(local_table(spark, files, SCHEMAS["dataset_files"]), str(tmp_path))
+    absent = local_table(spark, [("a/2.csv", "a", 9, True, False)], landed.schema.toDDL())
+    assert stages.ingest(landed.union(absent), SplitSettings(), str(tmp_path)).first().num_records == 1
+
+
+def test_hadoop_schemes_and_keys_are_translated_for_tasks():
+    # The keys are made up.
+    settings = {
+        "fs.s3a.access.key": "general",
+        "fs.s3a.bucket.lake.access.key": "own",
+        "fs.s3a.secret.key": "made-up",
+        "fs.azure.account.key.team.blob.core.windows.net": "made-up",
+    }
+    s3 = TaskFolder.from_uri("s3a://lake/raw files", settings.get)
+    assert s3 == TaskFolder("S3FileSystem", "lake/raw files", {"access_key": "own", "secret_key": "made-up"})
+    assert "made-up" not in repr(s3)
+    azure = TaskFolder.from_uri("wasbs://box@team.blob.core.windows.net/raw", settings.get)
+    assert azure == TaskFolder("AzureFileSystem", "box/raw", {"account_name": "team", "account_key": "made-up"})
+    assert TaskFolder.from_uri("hdfs://name:8020/a b", settings.get) == TaskFolder(None, "hdfs://name:8020/a%20b")
 
 
 def test_ingestion_splits_the_chosen_files_and_a_rerun_replaces_them(spark, data_dir, tmp_path):
@@ -138,7 +195,7 @@ def test_ingestion_splits_the_chosen_files_and_a_rerun_replaces_them(spark, data
     files = sorted(read_table(spark, data_dir, "dataset_files").collect(), reverse=True)
     chosen = {file.dataset_name: file for file in files if file.file_path.lower().endswith(".csv")}
     records = parse(chosen.values())[0]
-    stored = stages.raw_splits(spark, str(tmp_path)).read()
+    stored = spark.read.parquet(str(tmp_path / "raw_splits"))
     assert_same_rows(stored.select("file_path", "comment_text", "sentiment").collect(), records)
     expected = []
     for label, total in Counter(label for *_, label in records).items():

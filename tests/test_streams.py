@@ -1,5 +1,7 @@
 """Streams give the batch result, however their input is ordered, divided and interrupted."""
 
+from pathlib import Path
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -7,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from moodmill.operators import requests
 from moodmill.plans import inputs, streams_sql
-from moodmill.sources import comment_files
+from moodmill.sources import downloads, folders
 from moodmill.sources.tables import read_table, stream_table
 from moodmill.streaming.comments import FileIngestion, Preprocessing
 from moodmill.streaming.requests import DailyCounts, Scoring
@@ -72,19 +74,24 @@ def test_scoring(spark, data_dir, model_dir, deliver, tmp_path):
 
 
 def test_files_are_ingested_once(spark, tmp_path):
-    raw = tmp_path / "raw"
+    raw, wide = tmp_path / "raw", "," * 200_000
     (raw / "deep er").mkdir(parents=True)
 
     def new_start():
-        return FileIngestion(spark, str(tmp_path)), comment_files.scan_stream(spark, str(raw))
+        return FileIngestion(spark, str(tmp_path), str(raw)), downloads.arrivals(spark, str(raw))
 
     assert FileIngestion.catch_up(*new_start()).collect() == []
     (raw / "first.csv").write_text('Comment,Sentiment\n"two\nlines",neutral\ntoo,many,fields\n')
     crash_after_first_batch(*new_start())
-    (raw / "deep er" / "second.CSV").write_text("Comment,Sentiment\nNA,positive\n")
+    (raw / "deep er" / "second.CSV").write_text(f"Comment,Sentiment\nNA,positive\n{wide}\nlast,x")
     job, source = new_start()
+    shared = Path(folders.shared_folder(spark).removeprefix("file:"))
+    before = set(shared.glob("*"))
     assert sorted(job.catch_up(source).collect()) == [
         ("deep er/second.CSV", 1, None, "positive"),
+        ("deep er/second.CSV", 3, "last", "x"),
         ("first.csv", 1, "two\nlines", "neutral"),
     ]
-    assert job.quarantined.read().collect() == [("first.csv", 2, "too,many,fields")]
+    quarantined = [("deep er/second.CSV", 2, wide), ("first.csv", 2, "too,many,fields")]
+    assert sorted(job.quarantined.read().collect()) == quarantined
+    assert set(shared.glob("*")) == before
