@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from moodmill.functions import draws, labels, vectors
 from moodmill.operators import layout, splitting
-from moodmill.operators.neighbours import DEFAULT_SLACK, nearest_neighbours
+from moodmill.operators.neighbours import NeighbourSearch
 
 METHODS = ("class_weights", "oversampling", "adasyn", "undersampling", "smote_enn")
 
@@ -42,11 +42,9 @@ def undersample(examples: DataFrame, seed: int = 42) -> DataFrame:
     return marked.where("_stays").drop("_stays")
 
 
-def edited_neighbours(
-    rows: DataFrame, key: Sequence[str], axes: Sequence[int], slack: float = DEFAULT_SLACK
-) -> DataFrame:
+def edited_neighbours(rows: DataFrame, key: Sequence[str], search: NeighbourSearch) -> DataFrame:
     """Each row's three nearest ``neighbours`` of any class; it is ``kept`` if all share its class."""
-    nearest = nearest_neighbours(rows, key, axes, EDITING_NEIGHBOURS, same_class=False, slack=slack)
+    nearest = search.nearest(rows, key, EDITING_NEIGHBOURS, same_class=False)
     agree = F.forall("neighbours", lambda other: other["category"] == F.col("category"))
     return nearest.withColumn("kept", agree)
 
@@ -73,13 +71,10 @@ class Rebalancer:
     the example ``neighbour_id``.
     """
 
-    def __init__(
-        self, examples: DataFrame, axes: Sequence[int], seed: int = 42, slack: float = DEFAULT_SLACK
-    ):
+    def __init__(self, examples: DataFrame, axes: Sequence[int], seed: int = 42):
         self._examples = layout.materialize(examples.select("comment_id", "category", "features"))
-        self._axes = axes
+        self._search = NeighbourSearch(axes, seed=seed)
         self._seed = seed
-        self._slack = slack
         self._locks, self._results = {}, {}
 
     def rebalance(self, method: str) -> DataFrame:
@@ -110,8 +105,9 @@ class Rebalancer:
 
     @_shared
     def class_neighbours(self) -> DataFrame:
-        """Each example's five nearest ``neighbours`` of its own class."""
-        return layout.materialize(self._neighbours(same_class=True))
+        """The five nearest ``neighbours`` in its class of each example whose class gets copies."""
+        bases = self._examples.where(self._shortfall > 0)
+        return self._search.nearest(bases, ["comment_id"], SYNTHESIS_NEIGHBOURS, same_class=True)
 
     @_shared
     def smote(self) -> DataFrame:
@@ -128,24 +124,23 @@ class Rebalancer:
         Hardness is the number of other classes' rows among a base's five nearest. It is null in
         a largest class, which gets no copies.
         """
-        shortfall = labels.translate(F.col("category"), self._shortfalls)
-        strangers = F.filter("neighbours", lambda other: other["category"] != F.col("category"))
-        hardness = layout.materialize(
-            self._neighbours(same_class=False).select(
-                "comment_id", "category", F.when(shortfall > 0, F.size(strangers)).alias("hardness")
-            )
+        shortfall = self._shortfall
+        nearest = self._search.nearest(
+            self._examples, ["comment_id"], SYNTHESIS_NEIGHBOURS, same_class=False, seekers=shortfall > 0
         )
+        strangers = F.filter("neighbours", lambda other: other["category"] != F.col("category"))
+        hardness = nearest.select("comment_id", "category", F.size(strangers).alias("hardness"))
         total = labels.translate(F.col("category"), _class_totals(hardness, F.col("hardness")))
         wanted = F.bround(F.try_divide(shortfall.cast("bigint") * F.col("hardness"), total))
         rows = self._with_synthetic(hardness.withColumn("wanted", wanted.cast("bigint")))
         by_base = hardness.select(F.col("comment_id").alias("base_id"), "hardness")
-        return layout.materialize(rows).join(by_base, "base_id")
+        return layout.materialize(rows).join(by_base, "base_id", "left")
 
     @_shared
     def smote_enn(self) -> DataFrame:
         """The rows of :attr:`smote`, marked as ``kept`` by :func:`edited_neighbours`."""
         key = ["base_id", "copy_no"]
-        marks = layout.materialize(edited_neighbours(self.smote, key, self._axes, self._slack))
+        marks = edited_neighbours(self.smote, key, self._search)
         return self.smote.join(marks.drop("category"), key)
 
     @_shared
@@ -156,15 +151,9 @@ class Rebalancer:
     def _shortfalls(self) -> dict[int, int]:
         return {code: max(self._sizes.values()) - size for code, size in self._sizes.items()}
 
-    def _neighbours(self, same_class: bool) -> DataFrame:
-        return nearest_neighbours(
-            self._examples,
-            ["comment_id"],
-            self._axes,
-            SYNTHESIS_NEIGHBOURS,
-            same_class=same_class,
-            slack=self._slack,
-        )
+    @property
+    def _shortfall(self) -> Column:
+        return labels.translate(F.col("category"), self._shortfalls)
 
     def _pick_bases(self, code: int) -> DataFrame:
         """One row per row that a class lacks, with the ``number`` of a random row of that class."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from moodmill.functions import vectors
 from moodmill.operators import rebalancing
-from moodmill.operators.neighbours import nearest_neighbours
+from moodmill.operators.neighbours import NeighbourSearch
 from moodmill.operators.rebalancing import SYNTHESIS_NEIGHBOURS, Rebalancer
 from moodmill.operators.splitting import labelled
 from moodmill.operators.vectorizing import COUNTS, Vocabulary
@@ -44,7 +44,7 @@ def random_undersample(spark: SparkSession, data_dir: str, seed: int = 42) -> Da
 def class_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each train comment's five nearest comments of its own class."""
     rows, axes = _count_vectors(spark, data_dir)
-    nearest = nearest_neighbours(rows, ["comment_id"], axes, SYNTHESIS_NEIGHBOURS, same_class=True)
+    nearest = NeighbourSearch(axes).nearest(rows, ["comment_id"], SYNTHESIS_NEIGHBOURS, same_class=True)
     return nearest.select("*", F.posexplode("neighbours").alias("at", "other")).select(
         "comment_id",
         (F.col("at") + 1).alias("neighbour_rank"),
@@ -57,7 +57,7 @@ def class_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def edited_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark the train comments whose three nearest comments all share their class."""
     rows, axes = _count_vectors(spark, data_dir)
-    return rebalancing.edited_neighbours(rows, ["comment_id"], axes).select(
+    return rebalancing.edited_neighbours(rows, ["comment_id"], NeighbourSearch(axes)).select(
         "comment_id", "category", F.col("neighbours.key.comment_id").alias("neighbour_ids"), "kept"
     )
 

@@ -1,13 +1,19 @@
 """Neighbour search and oversampling, against brute force on dense vectors."""
 
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from moodmill.operators import neighbours, rebalancing
+from moodmill.operators import rebalancing
+from moodmill.operators.neighbours import CELL, NeighbourSearch
 from moodmill.operators.rebalancing import Rebalancer
+from moodmill.operators.splitting import labelled
+from moodmill.operators.vectorizing import COUNTS, TFIDF, Vocabulary
 from moodmill.plans import rebalancing as jobs
+from moodmill.settings import SINGLE_WORDS, VocabularySettings
 from moodmill.sources.outputs import OutputTable
 from tests.points import distances, frame
 
@@ -34,12 +40,10 @@ def cloud():
 
 
 @pytest.mark.parametrize("same_class", [True, False])
-def test_without_slack_the_search_is_exact(spark, cloud, same_class, monkeypatch):
+def test_rows_that_fit_one_cell_are_searched_exactly(spark, cloud, same_class):
     points, codes = cloud
-    monkeypatch.setattr(neighbours, "_VISITORS_PER_GROUP", 40)
-    found = neighbours.nearest_neighbours(
-        frame(spark, points, codes), ["comment_id"], AXES, 5, same_class=same_class, slack=1, cell_rows=13
-    ).collect()
+    search = NeighbourSearch(AXES, cell_rows=len(points))
+    found = search.nearest(frame(spark, points, codes), ["comment_id"], 5, same_class=same_class).collect()
     gaps = np.where((codes[:, None] == codes) | (not same_class), distances(points), np.inf)
     assert len(found) == len(points)
     for row in found:
@@ -50,16 +54,43 @@ def test_without_slack_the_search_is_exact(spark, cloud, same_class, monkeypatch
         assert gaps[row.comment_id, listed] == pytest.approx(true)
 
 
-def test_with_slack_every_row_is_within_it_on_any_layout(spark, cloud):
-    def search(rows):
-        found = neighbours.nearest_neighbours(rows, ["comment_id"], AXES, 3, same_class=False, cell_rows=20)
-        return sorted(found.collect())
-
+def test_seekers_get_the_same_lists_on_any_layout(spark, cloud):
+    search = partial(NeighbourSearch(AXES, cell_rows=30).nearest, key=["comment_id"], k=3, same_class=False)
     rows = frame(spark, *cloud)
-    found, true = search(rows), np.sort(distances(cloud[0]))[:, :3]
-    listed = np.array([[other.distance for other in row.neighbours] for row in found])
-    assert (listed <= neighbours.DEFAULT_SLACK * true + 1e-6).all()
-    assert search(rows.repartition(3)) == found
+    found = sorted(search(rows).collect())
+    assert all(row.neighbours[-1].distance == 0 for row in found[::3])
+    some = search(rows.repartition(3), seekers=F.col("category") > 0)
+    assert sorted(some.collect()) == [row for row in found if row.category > 0]
+
+
+@pytest.mark.parametrize(("terms", "weighting"), [(SINGLE_WORDS, COUNTS), (VocabularySettings(), TFIDF)])
+def test_even_small_cells_find_near_comments(processed, terms, weighting):
+    train = labelled(processed, "train")
+    vocabulary = Vocabulary.fit(train, terms)
+    rows = vocabulary.assemble(train, weighting)
+    search = NeighbourSearch(vocabulary.measure_places, cell_rows=36)
+    found = sorted(search.nearest(rows, ["comment_id"], 5, same_class=True).collect())
+    points = np.array([row.features.toArray() for row in rows.orderBy("comment_id").collect()])
+    for code in range(3):
+        own = points[[row.category == code for row in found]]
+        norms = (own**2).sum(axis=1)
+        true = np.sqrt(np.sort(np.maximum(norms[:, None] + norms - 2 * own @ own.T, 0))[:, 5])
+        listed = np.array([row.neighbours[4].distance for row in found if row.category == code])
+        assert (listed >= true - 1e-3).all() and (listed <= 1.25 * true + 1e-3).mean() >= 0.9
+
+
+def test_four_times_the_rows_cost_four_times_the_comparisons(spark):
+    search = NeighbourSearch(AXES, cell_rows=60)
+
+    def comparisons(count):
+        points = np.random.default_rng(count).poisson(0.5, (count, 15)).astype(float)
+        points[::3] = points[0]
+        cells = search.cells(search.points(frame(spark, points, [0] * count), ["comment_id"], same_class=True))
+        sizes = np.array([row["count"] for row in cells.groupBy(*CELL).count().collect()])
+        assert sizes.max() == 60
+        return (sizes**2).sum()
+
+    assert comparisons(4000) <= 4.2 * comparisons(1000)
 
 
 def test_the_only_row_of_a_class_is_its_own_neighbour(spark, monkeypatch):
