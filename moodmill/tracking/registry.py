@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from moodmill.functions import strict_json
-from moodmill.operators import layout
+from moodmill.operators import layout, skew
 from moodmill.sources import folders
 from moodmill.sources.outputs import OutputTable
 from moodmill.sources.tables import SCHEMAS
@@ -37,20 +37,19 @@ def check_registrations(registrations: DataFrame, runs: DataFrame) -> DataFrame:
         .when(F.col("model_path").isNull(), "no_model_path")
         .when(F.col("is_known").isNull(), "unknown_run")
     )
+    parsed = registrations.withColumn("_info", strict_json.members(F.col("model_info"), "run_id", "model_path"))
+    parsed = parsed.select(
+        *registrations.columns,
+        info.isNotNull().alias("is_object"),
+        strict_json.as_string(info["run_id"]).alias("run_id"),
+        strict_json.as_string(info["model_path"]).alias("model_path"),
+    )
+    # Most registrations may name no run at all, or the same one.
+    known = runs.select("run_id", F.lit(True).alias("is_known"))
+    uri = F.concat(F.lit("runs:/"), "run_id", F.lit("/"), "model_path")
     return (
-        registrations.withColumn("_info", strict_json.members(F.col("model_info"), "run_id", "model_path"))
-        .select(
-            *registrations.columns,
-            info.isNotNull().alias("is_object"),
-            strict_json.as_string(info["run_id"]).alias("run_id"),
-            strict_json.as_string(info["model_path"]).alias("model_path"),
-        )
-        .join(runs.select("run_id", F.lit(True).alias("is_known")), "run_id", "left")
-        .select(
-            *registrations.columns,
-            F.concat(F.lit("runs:/"), "run_id", F.lit("/"), "model_path").alias("model_uri"),
-            reason.alias("reason"),
-        )
+        skew.salted_join(parsed, known, "run_id", "registration_id", "left")
+        .select(*registrations.columns, uri.alias("model_uri"), reason.alias("reason"))
         .fillna({"model_alias": DEFAULT_ALIAS})
     )
 
@@ -112,9 +111,16 @@ class Registry:
     def register_run(
         self, store: RunStore, model_info: Mapping[str, str], name: str, alias: str = DEFAULT_ALIAS
     ) -> Row:
-        """Register one run's model and return its version. Asking again gives the same version."""
+        """Point an alias at one run's model, by a new version unless it does already. Returns the version."""
+        try:
+            holder = self.resolve(f"models:/{name}@{alias}")
+        except (FileNotFoundError, LookupError):
+            holder = None
+        if holder and holder.model_uri == f"runs:/{model_info.get('run_id')}/{model_info.get('model_path')}":
+            return holder
+        # The id follows from the request and from what it replaces, so a retry adds no second version.
         info = json.dumps(model_info, sort_keys=True)
-        digest = hashlib.sha256(json.dumps([info, name, alias]).encode()).digest()
+        digest = hashlib.sha256(json.dumps([info, name, alias, holder]).encode()).digest()
         registration_id = int.from_bytes(digest[:8], "big", signed=True)
         request = [(registration_id, now(), name, alias, info)]
         self.register(layout.local_table(store.spark, request, SCHEMAS["model_registrations"]), store.runs())
