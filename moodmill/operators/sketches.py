@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodmill.functions import terms
+from moodmill.functions import draws, terms
 from moodmill.operators import layout
 from moodmill.operators.vectorizing import term_occurrences
 
@@ -14,6 +14,7 @@ from moodmill.operators.vectorizing import term_occurrences
 # below a millionth of all occurrences and lets them be merged in parallel.
 _SKETCHES = 64
 _TERMS_PER_SKETCH = 3 * 2**14
+_SPARE_TERMS = 4
 
 # HyperLogLog with 2^14 registers has a standard error of 0.8%.
 _REGISTER_BITS = 14
@@ -28,7 +29,8 @@ def frequent_terms(
     """About the ``count`` most frequent terms of ``clean_comment``, with an ``estimated_count``.
 
     Tasks shuffle their sketches, not their long tail of rare terms. A sketch reports only terms
-    that stand out from its error; if too few do, the terms are counted exactly instead.
+    that stand out from its error. If too few do, any others are as good within that error, so the
+    places are filled from a hashed share of the terms: about four times ``count``, whatever the corpus.
     """
     found = term_occurrences(comments, ngram_range)
     order = (F.desc("estimated_count"), "term")
@@ -36,14 +38,17 @@ def frequent_terms(
         found.groupBy(F.pmod(F.xxhash64("term"), _SKETCHES).alias("sketch")).agg(
             F.expr(f"approx_top_k(term, {min(count, terms_per_sketch)}, {terms_per_sketch})").alias("top"),
             F.count("*").alias("seen"),
+            F.approx_count_distinct("term").alias("terms"),
         )
     )
     reported = F.aggregate("top.count", F.lit(0).cast("bigint"), lambda a, b: a + b)
     enough = (F.sum(F.size("top")) >= count) | F.bool_and(reported == F.col("seen"))
-    if sketches.select(enough).first()[0]:
-        estimates = sketches.select(F.inline("top")).toDF("term", "estimated_count")
-    else:
-        estimates = found.groupBy("term").agg(F.count("*").alias("estimated_count"))
+    is_enough, num_terms = sketches.select(enough, F.sum("terms")).first()
+    estimates = sketches.select(F.inline("top")).toDF("term", "estimated_count")
+    if num_terms and not is_enough:
+        drawn = draws.random_fraction(0, "spare terms", "term") < _SPARE_TERMS * max(count, 100) / num_terms
+        spare = found.where(drawn).groupBy("term").count()
+        estimates = estimates.union(spare).groupBy("term").agg(F.min("estimated_count").alias("estimated_count"))
     return estimates.orderBy(*order).limit(count)
 
 

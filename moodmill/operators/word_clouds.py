@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodmill.functions import labels, terms
-from moodmill.operators import layout
+from moodmill.operators import layout, skew
 from moodmill.operators.frequencies import occurrences
 from moodmill.operators.word_maps import WordMap
 
@@ -121,16 +121,18 @@ def _merge_spellings(spellings: DataFrame) -> DataFrame:
 
 
 def _collocations(pairs: DataFrame, words: DataFrame) -> DataFrame:
-    """The pairs that pass the threshold, with the entries of their two words."""
+    """The pairs that pass the threshold, with the entries of their two words.
+
+    A common word is part of very many pairs, so the joins are salted by the whole pair.
+    """
     for side, end in (("first", 1), ("second", -1)):
         word = words.select(
-            "scope",
-            "stem",
+            F.struct("scope", "stem").alias("word"),
             F.col("phrase").alias(f"{side}_phrase"),
             F.col("occurrences").alias(f"{side}_count"),
         )
-        stem = _singular(F.lower(F.substring_index("phrase", " ", end)))
-        pairs = pairs.withColumn("stem", stem).join(word, ["scope", "stem"])
+        stem = _singular(F.lower(F.substring_index("phrase", " ", end))).alias("stem")
+        pairs = skew.salted_join(pairs.withColumn("word", F.struct("scope", stem)), word, "word", "phrase")
     # One row per scope, of which there are four.
     totals = F.broadcast(words.groupBy("scope").agg(F.sum("occurrences").alias("total")))
     score = likelihood_ratio(*map(F.col, ("occurrences", "first_count", "second_count", "total")))

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from moodmill.functions import labels, text
 from moodmill.operators import distributions, exploration, frequencies, word_clouds
-from moodmill.operators.word_maps import stop_list
 from moodmill.plans import inputs
 from moodmill.sources import folders
 from moodmill.sources.outputs import OutputTable
+from moodmill.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
@@ -136,5 +136,5 @@ def word_cloud_weights(spark: SparkSession, data_dir: str, max_words: int = 200)
 
 def word_cloud_phrases(spark: SparkSession, data_dir: str, max_words: int = 200) -> DataFrame:
     """Give the word clouds' entries, with fixed word pairs and with spellings merged."""
-    ignored = stop_list(inputs.stop_words(spark, data_dir), "phrases")
+    ignored = read_table(spark, data_dir, "cloud_stop_words")
     return word_clouds.phrase_weights(inputs.cased_words(spark, data_dir), ignored, max_words)

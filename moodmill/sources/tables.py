@@ -27,6 +27,7 @@ SCHEMAS = {
         " model_alias string, model_info string"
     ),
     "stop_words": "word string, list_name string",
+    "cloud_stop_words": "word string",
     "noun_lexicon": "noun string, irregular_form string",
 }
 

@@ -97,6 +97,13 @@ def test_a_word_cloud_joins_fixed_pairs_and_merges_spellings(spark):
     ]
 
 
+def test_a_word_in_every_comment_pairs_only_with_its_fixed_partner(spark):
+    texts = [f"left{at} video right{at}" for at in range(3_000)] + ["music video"] * 300
+    comments = local_table(spark, ((text.split(), None) for text in texts), "words array<string>, sentiment string")
+    cloud = word_clouds.phrase_weights(comments, local_table(spark, [("the",)], "word string"), 2)
+    assert sorted(cloud.collect()) == [("all", "music video", 2, 300, 0.1), ("all", "video", 1, 3_000, 1.0)]
+
+
 def test_every_label_gets_a_word_cloud(spark, data_dir):
     cloud = exploration.word_cloud_phrases(spark, data_dir).collect()
     for scope in ("all", "positive", "neutral", "negative"):

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from moodmill.operators import layout, quality
+from moodmill.operators import layout, quality, skew
 from moodmill.sources import folders, outputs
 from moodmill.sources.outputs import OutputTable
 from moodmill.sources.tables import SCHEMAS
@@ -54,6 +54,27 @@ def test_a_hot_group_is_numbered_across_partitions(spark):
     assert found[found.group == "hot"].task.nunique() > 1
 
 
+def test_a_salted_join_spreads_a_hot_key_and_loses_no_row(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    rows = session.range(3_000).selectExpr("id", "nullif(if(id % 3 > 0, 0, id), 9) AS key")
+    names = session.range(10).selectExpr("id AS key", "-id AS name")
+    joined = skew.salted_join(rows, names, "key", "id", "left")
+    assert set(joined.collect()) == set(rows.join(names, "key", "left").collect()) and joined.count() == 3_000
+    assert len({task for key, task in joined.select("key", F.spark_partition_id()).collect() if key == 0}) > 3
+    lowest = skew.with_group_minimum(rows.dropna(), "key", "id", "lowest").collect()
+    assert len(lowest) == 2_999 and all(row.lowest == row.key for row in lowest)
+
+
+def test_scratch_tables_go_when_their_block_ends(spark):
+    with layout.scratch_tables(spark) as store:
+        brief = store(spark.range(3))
+        lasting = layout.settle(brief)
+    assert not any(folders.exists(spark, path) for path in brief.inputFiles())
+    assert lasting.count() == 3
+
+
 def test_groups_of_copies_beyond_the_broadcast_are_joined(spark, monkeypatch):
     monkeypatch.setattr(quality, "HOT_GROUPS", 1)
     records = [(at, body, "neutral") for at, body in enumerate("aabacbd")]

@@ -7,7 +7,7 @@ from moodmill.operators import agreement, metrics
 from moodmill.operators.layout import local_table
 from moodmill.plans import tracking_sql
 from moodmill.sources.tables import SCHEMAS, read_table
-from moodmill.tracking.registry import Registry
+from moodmill.tracking.registry import Registry, check_registrations
 from tests.compare import assert_matches_sql, assert_same_rows
 
 
@@ -33,6 +33,14 @@ def test_later_registrations_continue_the_numbering_and_old_ones_add_nothing(spa
     }
 
 
+def test_mostly_invalid_registrations_are_all_accounted_for(spark):
+    infos = ['{"run_id": "known", "model_path": "m"}', '{"run_id": "other", "model_path": "m"}', *["{}"] * 8]
+    records = ((number, None, "name", None, infos[number % 10]) for number in range(2_000))
+    requests = local_table(spark, records, SCHEMAS["model_registrations"])
+    checked = check_registrations(requests, local_table(spark, [("known",)], "run_id string"))
+    assert dict(checked.groupBy("reason").count().collect()) == {None: 200, "unknown_run": 200, "no_run_id": 1_600}
+
+
 def test_agreement_is_the_same_when_blocks_are_tiled(spark, medium_dir):
     tiled = agreement.model_agreement(read_table(spark, medium_dir, "holdout_predictions"), runs_per_tile=2)
     assert_matches_sql(tiled, medium_dir, tracking_sql.MODEL_AGREEMENT)
