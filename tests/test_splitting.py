@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from moodmill.operators import layout, rebalancing, splitting
 from moodmill.plans import ingestion, inputs_sql
+from moodmill.plans.rebalancing import random_undersample, rebalanced_class_sizes
 from moodmill.settings import SplitSettings
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, sql_rows
 
 CLASS_SIZES = {"positive": 700, "neutral": 200, "negative": 100, None: 25, "": 3, "mixed": 1}
 
@@ -74,6 +75,31 @@ def test_undersampling_cuts_every_class_to_the_smallest(spark):
     assert set(rebalancing.undersample(examples.repartition(3)).collect()) == kept
 
 
+def test_the_split_jobs_place_every_comment_once(spark, data_dir):
+    labels = dict(sql_rows(data_dir, "SELECT comment_id, sentiment FROM raw_comments")[1])
+    stratified = ingestion.stratified_split(spark, data_dir).collect()
+    assert sorted(row[:2] for row in stratified) == sorted(labels.items())
+    in_test = Counter(row.sentiment for row in stratified if row.split_name == "test")
+    assert all(in_test[label] == (2 * size + 5) // 10 for label, size in Counter(labels.values()).items())
+    by_chance = ingestion.random_split(spark, data_dir).collect()
+    assert sorted(row.comment_id for row in by_chance) == sorted(labels)
+    assert sum(row.split_name == "train" for row in by_chance) / len(labels) == pytest.approx(0.7, abs=0.06)
+
+
+def test_the_rebalancing_jobs_even_out_the_train_classes(spark, data_dir):
+    train = f"FROM ({inputs_sql.PROCESSED_SPLITS}) WHERE split_name = 'train' AND category IS NOT NULL"
+    examples = sql_rows(data_dir, f"SELECT comment_id, category, clean_comment {train}")[1]
+    sizes = Counter(code for _, code, _ in examples)
+    kept = set(random_undersample(spark, data_dir).collect())
+    assert kept <= set(examples)
+    assert Counter(row.category for row in kept) == dict.fromkeys(sizes, min(sizes.values()))
+    preview = {row[:2]: row[2:] for row in rebalanced_class_sizes(spark, data_dir).collect()}
+    for code, size in sizes.items():
+        assert preview["class_weights", code] == pytest.approx((size, sizes.total() / 3))
+        assert preview["oversampling", code][0] == max(sizes.values())
+        assert preview["undersampling", code][0] == min(sizes.values())
+
+
 def test_preparing_before_splitting_keeps_each_comment_once(spark, data_dir):
     prepared = ingestion.prepare_then_split(spark, data_dir)
     as_one_split = "(SELECT *, '' AS split_name FROM raw_comments)"

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from moodmill.operators import requests
-from moodmill.plans import inputs, streams_sql
+from moodmill.plans import inputs, streams, streams_sql
 from moodmill.sources import downloads, folders
 from moodmill.sources.tables import read_table, stream_table
 from moodmill.streaming.comments import FileIngestion, Preprocessing
@@ -68,6 +68,7 @@ def test_scoring(spark, data_dir, model_dir, deliver, tmp_path):
     validated = requests.validate(requests.distinct_requests(read_table(spark, data_dir, "service_requests")))
     in_batch = scorer.score(requests.unpack(validated), "sentiment").select(result.columns)
     assert_same_rows(result.collect(), in_batch.collect())
+    assert_same_rows(streams.stream_scores(spark, data_dir, model_dir).collect(), result.collect())
     quarantined = Scoring(spark, str(tmp_path), scorer).quarantined.read()
     malformed = validated.where("status_code = 422").select(quarantined.columns)
     assert_same_rows(quarantined.collect(), malformed.collect())
