@@ -59,7 +59,7 @@ class RuleEnsemble:
 
 @dataclass(frozen=True)
 class RuleLearner:
-    """How rules are found and weighed. The ``penalty`` doubles until at most ``max_rules`` remain."""
+    """How rules are found and weighed. If the lasso keeps over ``max_rules``, the weakest go too."""
 
     trees: int = 40
     depth: int = 3
@@ -67,7 +67,7 @@ class RuleLearner:
     min_leaf_share: float = 0.002
     penalty: float = 0.001
     max_rules: int = 40
-    steps: int = 500
+    steps: int = 2000
     seed: int = 42
 
     def fit(self, statistics: Mapping[str, np.ndarray], labels: np.ndarray) -> RuleEnsemble:
@@ -75,13 +75,15 @@ class RuleLearner:
         if len(np.unique(labels)) < 2:
             return RuleEnsemble(labelled.log_odds(labels), {})
         rules = self._propose(statistics, labels)
-        columns = [np.ones(len(labels), bool), *(holds(rule, statistics) for rule in rules)]
-        design = np.column_stack(columns).astype(np.float32)
-        penalty = self.penalty
-        while np.count_nonzero((weights := lasso_logistic(design, labels, penalty, self.steps))[1:]) > self.max_rules:
-            penalty *= 2
-        strongest_first = sorted(zip(rules, weights[1:].tolist()), key=lambda pair: -abs(pair[1]))
-        return RuleEnsemble(float(weights[0]), {rule: weight for rule, weight in strongest_first if weight})
+        while True:
+            design = np.column_stack([np.ones(len(labels), bool), *(holds(rule, statistics) for rule in rules)])
+            weights = lasso_logistic(design, labels, self.penalty, self.steps)
+            importance = (np.abs(weights) * design.std(axis=0))[1:]
+            kept = np.argsort(-importance, kind="stable")[: np.count_nonzero(importance)]
+            if len(kept) <= self.max_rules:
+                return RuleEnsemble(float(weights[0]), {rules[at]: float(weights[1 + at]) for at in kept})
+            # Similar rules share their weight, so they go a few at a time and the rest are fitted again.
+            rules = [rules[at] for at in kept[: max(2 * len(kept) // 3, self.max_rules)]]
 
     def _propose(self, statistics: Mapping[str, np.ndarray], labels: np.ndarray) -> list[Rule]:
         """The paths of boosted trees, each grown on half the rows. Of equivalent ones the shortest stays."""
@@ -126,18 +128,21 @@ def _best_cut(values: np.ndarray, targets: np.ndarray, min_leaf: int) -> tuple[f
 def lasso_logistic(design: np.ndarray, labels: np.ndarray, penalty: float, steps: int) -> np.ndarray:
     """Minimise the mean log loss plus an L1 penalty, by accelerated proximal gradient descent.
 
-    The first column of the design is all ones, and its weight goes unpenalised.
+    The design holds flags. Its first column is all ones, and that weight goes unpenalised.
     """
-    means = np.append(np.float32(0), design[:, 1:].mean(axis=0))
-    centred, labels = design - means, labels.astype(np.float32)
+    # Most rows satisfy the same rules as many others, and are merged with them.
+    _, firsts, patterns = np.unique(np.packbits(design > 0, axis=1), axis=0, return_index=True, return_inverse=True)
+    shares, positive = np.bincount(patterns) / len(labels), np.bincount(patterns, labels) / len(labels)
+    means = np.append(0, design[:, 1:].mean(axis=0))
+    centred = design[firsts] - means
     # A step per column, from its variance, lets rare rules converge as fast as common ones.
-    gram = centred.T @ centred / len(labels)
+    gram = centred.T * shares @ centred
     scales = np.sqrt(np.maximum(gram.diagonal(), 1e-6))
-    step = 4 / np.linalg.eigvalsh(gram / np.outer(scales, scales))[-1] / scales**2
+    step = 4 / np.linalg.norm(gram / np.outer(scales, scales)) / scales**2
     shrink = penalty * step * (np.arange(len(step)) > 0)
-    weights = ahead = np.zeros(design.shape[1], np.float32)
+    weights = ahead = np.zeros(design.shape[1])
     for done in range(steps):
-        moved = ahead - step * ((labelled.sigmoid(centred @ ahead) - labels) @ centred) / len(labels)
+        moved = ahead - step * ((shares * labelled.sigmoid(centred @ ahead) - positive) @ centred)
         moved = np.sign(moved) * np.maximum(np.abs(moved) - shrink, 0)
         weights, ahead = moved, moved + done / (done + 3) * (moved - weights)
     weights[0] -= weights @ means
