@@ -47,7 +47,8 @@ class Weights(NamedTuple):
         used, places = np.unique(seen.ravel(), return_inverse=True)
         by_word = (by_response[:, :, None] * self.filters).reshape(seen.size, -1)
         by_embedding = np.column_stack([np.bincount(places, column) for column in by_word.T]) * (used > 0)[:, None]
-        return used, Weights(by_embedding, by_filter, by_response.sum(axis=0), errors @ pooled, errors.sum(keepdims=True))
+        by_output = errors @ pooled, errors.sum(keepdims=True)
+        return used, Weights(by_embedding, by_filter, by_response.sum(axis=0), *by_output)
 
     def _windows(self, words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The words of every window, and its text. Padding gives each text, however short, its own."""
@@ -92,7 +93,7 @@ class Trainer:
     dimensions: int = 16
     max_embeddings: int = 2**18
     epochs: int = 2
-    min_steps: int = 150
+    min_steps: int = 60
     batch_size: int = 32
     learning_rate: float = 0.05
     embedding_rate: float = 0.01
@@ -121,7 +122,9 @@ class Trainer:
                 values -= self.learning_rate * slope / np.sqrt(total)
         return known, weights
 
-    def _word_evidence(self, buckets: np.ndarray, offsets: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _word_evidence(
+        self, buckets: np.ndarray, offsets: np.ndarray, labels: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The buckets that get an embedding, and a cautious estimate of how much each speaks for label 1."""
         marked = [2 * np.unique(words) + int(label) for words, label in zip(np.split(buckets, offsets[1:-1]), labels)]
         cells, counts = np.unique(np.concatenate([buckets[:0], *marked]), return_counts=True)

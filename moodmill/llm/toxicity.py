@@ -88,7 +88,8 @@ def calibrate(margins: DataFrame, labels: DataFrame, cutoff: float = 0.3) -> dic
     from the network's own threshold costs 1, which keeps a language with few labels close to it.
     """
     step = F.floor(F.col("margin") * _STEPS_PER_UNIT) + _STEPS_EACH_WAY
-    binned = margins.select("doc_id", "lang_pred", F.least(F.greatest(step, F.lit(0)), F.lit(2 * _STEPS_EACH_WAY)).alias("step"))
+    step = F.least(F.greatest(step, F.lit(0)), F.lit(2 * _STEPS_EACH_WAY))
+    binned = margins.select("doc_id", "lang_pred", step.alias("step"))
     histograms = labelled.with_label(binned, labels).groupBy("lang_pred", "label", "step").count()
     candidates = np.arange(-_STEPS_EACH_WAY, _STEPS_EACH_WAY + 1) / _STEPS_PER_UNIT
     thresholds = {}
