@@ -28,7 +28,6 @@ from moodmill.llm.texts import BARE_WORDS, Texts
 
 _MATCHES = "array<struct<item_id: long, containment: double>>"
 _MATCHES_IN_ARROW = pa.list_(pa.struct([("item_id", pa.int64()), ("containment", pa.float64())]))
-_MINIMA_AT_ONCE = 2**21
 
 
 class _Partition(NamedTuple):
@@ -60,7 +59,11 @@ class ContainmentSearch:
 
     @property
     def hash_count(self) -> int:
-        """A block has under twice an item's shingles, so they share a minimum a third as often as it is held."""
+        """The hash functions needed for the ``miss_rate``.
+
+        A document that contains an item has its lowest shingle with a chance of ``threshold``. A block
+        has under twice the item's shingles, so at least one time in three that is its lowest too.
+        """
         return math.ceil(math.log(self.miss_rate) / math.log(1 - self.threshold / 3))
 
     def find(self, docs: DataFrame, items: DataFrame, name: str = "matches") -> DataFrame:
@@ -112,27 +115,27 @@ class ContainmentSearch:
         for partition in partitions:
             for row, item in self._candidates(_Partition(*partition), shingles, offsets):
                 candidates[row].add(item)
-        matches = [self._verify(texts[row], items.take(sorted(own))) if own else [] for row, own in enumerate(candidates)]
-        return [pa.array(matches, _MATCHES_IN_ARROW)]
-
-    def _candidates(self, partition: _Partition, shingles: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int]]:
-        """Each text and item that share the minimum of some hash function over some block of the text."""
-        # Blocks run on from one text into the next. A minimum belongs to the text that its shingle is in.
-        blocks = np.resize(shingles, (-(-len(shingles) // partition.block), partition.block))
-        by_place, mask = np.ascontiguousarray(blocks.T), len(partition.may_hold) - 1
-        factors = self._factors()
-        for some in np.array_split(factors, min(len(factors) * len(blocks) // _MINIMA_AT_ONCE + 1, len(factors))):
-            minima = np.concatenate([(by_place * factor).min(axis=0) for factor in some])
-            likely = np.flatnonzero(partition.may_hold.take(minima & mask))
-            first = np.searchsorted(partition.minima, minima[likely])
-            counts = np.searchsorted(partition.minima, minima[likely], "right") - first
-            function, block = np.divmod(likely[counts > 0], max(len(blocks), 1))
-            hits, places = np.nonzero(blocks[block] * some[function, None] == minima[likely[counts > 0], None])
-            places += block[hits] * partition.block
-            hits, places = hits[places < len(shingles)], places[places < len(shingles)]
-            first, counts = first[counts > 0][hits], counts[counts > 0][hits]
-            rows = np.repeat(arrays.owners_at(offsets, places), counts)
-            yield from zip(rows.tolist(), partition.items[arrays.ranges(first, counts)].tolist())
+        verified = (self._verify(text, items.take(sorted(own))) if own else [] for text, own in zip(texts, candidates))
+        return [pa.array(verified, _MATCHES_IN_ARROW)]
+
+    def _candidates(
+        self, partition: _Partition, shingles: np.ndarray, offsets: np.ndarray
+    ) -> Iterator[tuple[int, int]]:
+        """Each text and item that share the minimum of some hash function over some block of the text.
+
+        Blocks run on from one text into the next. A minimum counts for every text that has its shingle.
+        """
+        # One block per column, so that all minima are taken at once. The last block wraps around.
+        blocks = np.resize(shingles, (math.ceil(len(shingles) / partition.block), partition.block)).T.copy()
+        for factor in self._factors():
+            hashed = blocks * factor
+            minima = hashed.min(axis=0)
+            likely = np.flatnonzero(partition.may_hold.take(minima & (len(partition.may_hold) - 1)))
+            depths, hits = np.nonzero(hashed[:, likely] == minima[likely])
+            rows = arrays.owners_at(offsets, (likely[hits] * partition.block + depths) % len(shingles))
+            first, last = (np.searchsorted(partition.minima, minima[likely[hits]], side) for side in ("left", "right"))
+            items = partition.items[arrays.ranges(first, last - first)]
+            yield from zip(rows.repeat(last - first).tolist(), items.tolist())
 
     def _verify(self, text: pa.Scalar, items: pa.Table) -> list[tuple[int, float]]:
         held = self._shingles(text)

@@ -13,24 +13,18 @@ from moodmill.llm.byte_pairs import BytePairCodec
 from moodmill.llm.compression import CompressionRules
 from moodmill.llm.decontamination import ContainmentSearch
 from moodmill.llm.simhash import SimHash
+from moodmill.llm.tables import read_benchmark, read_documents, read_labels
 from moodmill.llm.texts import WHITE_SPACE
 from moodmill.operators import layout
 from moodmill.sources import folders, tables
 
-
-def read_documents(spark: SparkSession, data_dir: str, *more_columns: str) -> DataFrame:
-    """The ids and texts of the corpus, spread over all cores."""
-    documents = spark.read.parquet(tables.table_path(data_dir, "documents"))
-    return layout.spread(documents.select("doc_id", "text", *more_columns))
-
-
-def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The test items that must stay out of the corpus."""
-    return spark.read.parquet(tables.table_path(data_dir, "benchmark"))
+# The number of folds, and the one that is never learned from.
+_LANGUAGE_HOLDOUT = (3, 1)
+_LABEL_HOLDOUT = (4, 2)
 
 
 def find_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents that contain a benchmark item, with the items and the highest containment."""
+    """Whether each document contains benchmark items, which ones, and the highest containment."""
     found = ContainmentSearch().find(read_documents(spark, data_dir), read_benchmark(spark, data_dir))
     return found.select(
         "doc_id",
@@ -54,7 +48,7 @@ def remove_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of each text, learned from two thirds of the documents."""
-    held_out = labelled.in_fold(3, 1)
+    held_out = labelled.in_fold(*_LANGUAGE_HOLDOUT)
     model = language.fit_language_model(read_documents(spark, data_dir, "lang").where(~held_out))
     identified = model.identify(read_documents(spark, data_dir))
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
@@ -77,7 +71,7 @@ def balance_shards(spark: SparkSession, data_dir: str, count: int = 16, output_d
 
 def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each text without the 50-word passages that an earlier document has."""
-    single_spaced = F.trim(F.regexp_replace("kept_text", WHITE_SPACE, " "))
+    single_spaced = F.trim(F.regexp_replace(F.coalesce("kept_text", F.lit("")), WHITE_SPACE, " "))
     return super_kmers.remove_repeated_passages(read_documents(spark, data_dir)).select(
         "doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256")
     )
@@ -116,9 +110,8 @@ def judge_compression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _training_labels(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    labels = spark.read.parquet(tables.table_path(data_dir, "labels"))
-    return labels.where(~labelled.in_fold(4, 2)).select("doc_id", F.col(kind).alias("label"))
+    return read_labels(spark, data_dir, kind).where(~labelled.in_fold(*_LABEL_HOLDOUT))
 
 
 def _score_report(scored: DataFrame) -> DataFrame:
-    return scored.select("doc_id", labelled.in_fold(4, 2).alias("held_out"), "score", "predicted")
+    return scored.select("doc_id", labelled.in_fold(*_LABEL_HOLDOUT).alias("held_out"), "score", "predicted")

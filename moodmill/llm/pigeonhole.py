@@ -152,10 +152,11 @@ def _share_within(bits: np.ndarray, part: Part, tables: Iterator[np.ndarray]) ->
 def _visit_cells(parts: Sequence[Part], shares: Broadcast, count: int, distance: int, stream: Batches) -> Batches:
     """A row for each cell in which a fingerprint is filed, and for each that it probes."""
     tables = [_shares_by_distance(group, distance) for group in shares.value]
-    for batch in batches.gathered(stream, 1):
+    probes = np.array([_ball_sizes(len(part), distance) for part in parts])
+    for batch in filter(len, stream):
         values, bits, in_turn = batch["bits"].to_numpy(), _unpack(batch), iter(tables)
-        costs = [count * _share_within(bits, part, in_turn) + _PROBE_COST * _ball_sizes(len(part), distance) for part in parts]
-        thresholds = allocate(np.stack(costs, axis=1))
+        candidates = count * np.stack([_share_within(bits, part, in_turn) for part in parts], axis=1)
+        thresholds = allocate(candidates + _PROBE_COST * probes)
         for number, part in enumerate(parts):
             cells = _project(bits, part) | (number << BITS // 2)
             yield _visits(cells, values, is_probe=False)

@@ -120,7 +120,8 @@ class Shards:
         files = [file for file in self.files if file.uri not in affected]
         if affected:
             files += self._rewrite([block for block in blocks if block.uri in affected], folders.join(folder, "files"))
-        manifest = {"schema": self.schema.jsonValue(), "count": len(capacities), "files": [file._asdict() for file in files]}
+        listed = [file._asdict() for file in files]
+        manifest = {"schema": self.schema.jsonValue(), "count": len(capacities), "files": listed}
         folders.write_json(self.spark, folders.join(folder, MANIFEST), manifest)
         return replace(self, count=len(capacities), files=files)
 

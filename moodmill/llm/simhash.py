@@ -32,8 +32,8 @@ class SimHash:
     max_tile_side: int = pigeonhole.MAX_TILE_SIDE
 
     def __post_init__(self) -> None:
-        if self.width < 1 or not 0 <= self.distance < pigeonhole.BITS:
-            raise ValueError("width must be positive, and distance between 0 and 63")
+        if self.width < 1 or not 0 <= self.distance <= 15:
+            raise ValueError("width must be positive, and distance between 0 and 15")
 
     def with_fingerprints(self, docs: DataFrame) -> DataFrame:
         """Add ``bits``, the fingerprint as a signed 64-bit number."""

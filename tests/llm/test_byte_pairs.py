@@ -16,7 +16,8 @@ from moodmill.operators.layout import local_table
 from tests.llm import corpus
 from tests.llm.corpus import documents
 
-PIECES = [*" \t\n\r\x0b\x1c\x85\xa0   　'.,!1é漢😀\0", "  ", "'s", "'ll", "re", "The", "42", "<|endoftext|>"]
+SPACES = " \t\n\r\x0b\x1c\x85\xa0   　"
+PIECES = [*SPACES, *"'.,!1é漢😀\0", "  ", "'s", "'ll", "re", "The", "42", "<|endoftext|>"]
 
 
 def ranks_path(name=byte_pairs.RANKS_FILE):

@@ -17,8 +17,15 @@ from tests.llm.corpus import prose
 
 
 @pytest.fixture(scope="module")
-def small_dir(tables_root):
-    return str(tables_root / "sf0.001")
+def small_dir(tables_root, tmp_path_factory):
+    """The smallest tables, with a null, an empty and a blank text added."""
+    folder = tmp_path_factory.mktemp("corpus")
+    added = [{"doc_id": doc_id, "text": text} for doc_id, text in enumerate([None, "", " \n"], -3)]
+    for name in ("documents", "labels", "benchmark"):
+        table = pq.read_table(tables_root / "sf0.001" / f"{name}.parquet")
+        odd = pa.Table.from_pylist(added if name == "documents" else [], table.schema)
+        pq.write_table(pa.concat_tables([table, odd]), folder / f"{name}.parquet")
+    return str(folder)
 
 
 def column(folder, table, name):
@@ -47,11 +54,12 @@ def test_job_matches_its_sql(spark, small_dir, job):
 def test_held_out_recall(spark, medium_dir, job, table, label, answer, least):
     truth, found = column(medium_dir, table, label), job(spark, medium_dir).collect()
     assert sorted(row.doc_id for row in found) == sorted(column(medium_dir, "documents", "text"))
-    assert mean_recall((truth[row.doc_id], row[answer]) for row in found if row.held_out and row.doc_id in truth) >= least
+    judged = [row for row in found if row.held_out and row.doc_id in truth]
+    assert mean_recall((truth[row.doc_id], row[answer]) for row in judged) >= least
 
 
 def test_the_other_jobs_account_for_every_text(spark, small_dir):
-    texts = column(small_dir, "documents", "text")
+    texts = {doc_id: text or "" for doc_id, text in column(small_dir, "documents", "text").items()}
     digests = dict(jobs.tokenize(spark, small_dir).select("doc_id", "decoded_sha256").collect())
     assert digests == {doc_id: hashlib.sha256(text.encode()).hexdigest() for doc_id, text in texts.items()}
 

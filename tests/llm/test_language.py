@@ -52,8 +52,10 @@ def test_only_texts_without_a_letter_are_undetermined(spark, model):
     found = model.identify(corpus.with_clashing_columns(documents(spark, corpus.odd_rows()))).collect()
     assert len(found) == len(corpus.odd_rows())
     for row in found:
-        lettered = any(map(str.isalpha, row.text or ""))
-        assert (row.lang_pred in LETTERS and 0 < row.score <= 1) if lettered else (row.lang_pred, row.score) == ("und", 0)
+        if any(map(str.isalpha, row.text or "")):
+            assert row.lang_pred in LETTERS and 0 < row.score <= 1
+        else:
+            assert (row.lang_pred, row.score) == ("und", 0)
     corpus.assert_clashing_columns_survive(found)
 
 

@@ -33,6 +33,7 @@ def counts(text):
     own, lines = words(text), [line for line in (text or "").split("\n") if words(line)]
     windows = list(zip(own, own[1:], own[2:]))
     seen = Counter(windows)
+    repeated = [at for at, window in enumerate(windows) if seen[window] > 1]
     return {
         "n_words": len(own),
         "word_chars": sum(map(len, own)),
@@ -40,13 +41,13 @@ def counts(text):
         "n_lines": len(lines),
         "n_dup_lines": len(lines) - len(set(lines)),
         "n_distinct_words": len(set(own)),
-        "n_repeat_words": len({at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(3)}),
+        "n_repeat_words": len({at + step for at in repeated for step in range(3)}),
     }
 
 
 def test_counts_and_ratios_are_exact(spark):
-    chance = random.Random(6)
-    texts = ["".join(chance.choices(["a ", "b ", "é#", "\n", "\r\n", " ", "\xa0", "<"], k=size)) for size in range(300)]
+    chance, pieces = random.Random(6), ["a ", "b ", "é#", "\n", "\r\n", " ", "\xa0", "<"]
+    texts = ["".join(chance.choices(pieces, k=size)) for size in range(300)]
     rows = [*enumerate(texts), *corpus.odd_rows()]
     found = CompressionRules().judge(corpus.with_clashing_columns(documents(spark, rows))).collect()
     assert len(found) == len(rows)
@@ -77,7 +78,8 @@ def test_limits_go_by_length_and_include_their_ends(spark):
     short, long = plain(1, 60), plain(1, 120)
     ratio = len(zstandard.compress(short.encode(), 3)) / len(short)
     rules = CompressionRules(bands=(Band(0, ratio, ratio), Band(len(long), 0.99, 1.0)))
-    assert [row.reason for row in sorted(rules.judge(documents(spark, enumerate([short, long]))).collect())] == [None, "repetitive"]
+    judged = rules.judge(documents(spark, enumerate([short, long])))
+    assert [row.reason for row in sorted(judged.collect())] == [None, "repetitive"]
     assert rules.judge(documents(spark, [])).collect() == []
 
 
@@ -94,8 +96,9 @@ def test_the_lasso_meets_its_optimality_conditions():
 def test_a_conjunction_is_learned_and_compiled_unchanged(spark):
     points = np.random.default_rng(8).random((3000, 3))
     statistics, labels = dict(zip("xyz", points.T)), (points[:, 0] > 0.6) & (points[:, 1] <= 0.5)
-    model = RuleLearner(max_rules=5).fit({name: own[:2000] for name, own in statistics.items()}, labels[:2000].astype(int))
-    margins = model.intercept + sum(weight * rule_ensemble.holds(rule, statistics) for rule, weight in model.weights.items())
+    model = RuleLearner(max_rules=5).fit(dict(zip("xyz", points[:2000].T)), labels[:2000].astype(int))
+    terms = (weight * rule_ensemble.holds(rule, statistics) for rule, weight in model.weights.items())
+    margins = model.intercept + sum(terms)
     assert ((margins > 0) == labels)[2000:].mean() > 0.99
     assert len(model.weights) <= 5 and "x > 0." in str(model)
     table = local_table(spark, points.tolist(), "x double, y double, z double")
@@ -106,7 +109,8 @@ def test_a_conjunction_is_learned_and_compiled_unchanged(spark):
 def test_held_out_and_odd_texts_are_scored_by_their_text_alone(spark):
     rows = [(at, plain(at, 60 + at).replace(" ", " " if at % 3 else " ### ")) for at in range(150)]
     known = [(at, int(at % 3 > 0)) for at in range(100)]
-    labels = local_table(spark, [*known, known[5], (None, 1), (101, None), (102, 0), (102, 1), (-1, 0)], "doc_id long, label int")
+    known += [known[5], (None, 1), (101, None), (102, 0), (102, 1), (-1, 0)]
+    labels = local_table(spark, known, "doc_id long, label int")
     counted = measures.with_counts(corpus.with_clashing_columns(documents(spark, rows + corpus.odd_rows())))
     rules = quality.fit_quality_rules(counted, labels, max_train_rows=80)
     assert quality.fit_quality_rules(counted.where("doc_id < 100").repartition(5), labels, max_train_rows=80) == rules

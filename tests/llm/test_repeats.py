@@ -72,7 +72,8 @@ def test_repeated_bytes_go_exactly(spark, scheme, max_pieces):
         (row.doc_id, row.text, row.n_bytes, row.n_removed, *map(tuple, row.removed_spans), bytes(row.kept_bytes))
         for row in found
     ) == Counter(
-        (*row, len(units), len(units) - len(kept), *spans, bytes(kept)) for row, (units, spans, kept) in zip(rows, expected)
+        (*row, len(units), len(units) - len(kept), *spans, bytes(kept))
+        for row, (units, spans, kept) in zip(rows, expected)
     )
     corpus.assert_clashing_columns_survive(found)
 
@@ -101,7 +102,9 @@ def test_dictionary_and_parse_give_the_suffix_array(seed):
     assert [suffixes[at] for at in order] == sorted(suffixes)
 
 
-@pytest.mark.parametrize("scheme", [SuperKmers(6, 2), SuperKmers(4, 4), PrefixFreeParsing(12, 3, 5), PrefixFreeParsing(4, 4, 2)])
+@pytest.mark.parametrize(
+    "scheme", [SuperKmers(6, 2), SuperKmers(4, 4), PrefixFreeParsing(12, 3, 5), PrefixFreeParsing(4, 4, 2)]
+)
 def test_every_window_has_one_bucket_that_its_content_decides(scheme):
     chance = random.Random(2)
     texts = [" ".join(chance.choices("ab", k=chance.randrange(60))) for _ in range(200)]
@@ -122,7 +125,8 @@ def test_a_portion_without_a_window_has_no_runs(scheme, texts):
 def test_a_key_is_crowded_in_all_its_documents_or_in_none(spark):
     def keys_of(batch):
         texts = Texts.of(batch["text"])
-        return pa.record_batch({"key": texts.data.astype(np.int64), "doc_id": batch["doc_id"].take(arrays.owners(texts.offsets))})
+        doc_ids = batch["doc_id"].take(arrays.owners(texts.offsets))
+        return pa.record_batch({"key": texts.data.astype(np.int64), "doc_id": doc_ids})
 
     rows = [(1, "a" * 40 + "z" * 40 + "bq"), (2, "ab"), *((doc_id, "c") for doc_id in range(3, 60)), (60, "rr")]
     found = screening.shared_keys(documents(spark, rows), keys_of, 100, crowd=50).collect()

@@ -20,8 +20,8 @@ SCHEMA = pa.schema([("doc_id", pa.int64()), *((name, pa.string()) for name in ("
 def stored(spark, folder, files, count):
     folder.mkdir()
     for number, rows in enumerate(files):
-        records = [dict(zip(SCHEMA.names, (*row, *EXTRA))) for row in rows]
-        pq.write_table(pa.Table.from_pylist(records, SCHEMA), folder / f"part [{number}] 5%.parquet", row_group_size=100)
+        table = pa.Table.from_pylist([dict(zip(SCHEMA.names, (*row, *EXTRA))) for row in rows], SCHEMA)
+        pq.write_table(table, folder / f"part [{number}] 5%.parquet", row_group_size=100)
     return Shards.adopt(spark, str(folder), count)
 
 
@@ -41,7 +41,8 @@ def test_no_assignment_is_cheaper_than_the_flow(seed):
     chance = np.random.default_rng(seed)
     supplies, capacities, costs = chance.integers(0, 3, 3), chance.integers(2, 4, 3), chance.integers(0, 9, (3, 3))
     units = np.repeat(range(3), supplies)
-    fitting = (list(sinks) for sinks in product(range(3), repeat=len(units)) if all(sinks.count(at) <= capacities[at] for at in range(3)))
+    assignments = map(list, product(range(3), repeat=len(units)))
+    fitting = (sinks for sinks in assignments if all(sinks.count(at) <= capacities[at] for at in range(3)))
     flow = cheapest_flow(supplies, capacities, costs)
     assert (flow >= 0).all() and (flow.sum(axis=1) == supplies).all() and (flow.sum(axis=0) <= capacities).all()
     assert (flow * costs).sum() == min(costs[units, sinks].sum() for sinks in fitting)

@@ -47,7 +47,10 @@ def test_groups_are_those_of_all_pairs(spark, rows):
     prints = [fingerprint(text) for _, text in rows]
     groups = groups_of(prints, 4)
     ids = [(doc_id, value) for (doc_id, _), value in zip(rows, prints)]
-    first = {value: min((i for i, other in ids if other in groups[value] and i is not None), default=None) for value in groups}
+    first = {
+        value: min((i for i, other in ids if other in group and i is not None), default=None)
+        for value, group in groups.items()
+    }
     docs = corpus.with_clashing_columns(documents(spark, rows))
     assert max(map(len, groups.values())) > 10
     assert Counter(SimHash().groups(docs).collect()) == Counter((i, f"{value:016x}", first[value]) for i, value in ids)
@@ -106,6 +109,7 @@ def test_a_long_chain_and_a_hub_are_resolved_across_tasks(spark):
     uncoalesced = spark.newSession()
     uncoalesced.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     uncoalesced.conf.set("spark.sql.shuffle.partitions", 3)
+    links = layout.local_table(uncoalesced, pairs, components.LINKS)
     with layout.scratch_tables(uncoalesced) as store:
-        found = components.connected_components(layout.local_table(uncoalesced, pairs, components.LINKS), store).collect()
+        found = components.connected_components(links, store).collect()
     assert Counter(parent for _, parent in found) == {min(chain): 299, 2000: 300}

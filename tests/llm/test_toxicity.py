@@ -32,7 +32,8 @@ def test_margins_are_those_of_plain_loops_however_the_work_is_cut(weights, monke
     for text in TEXTS:
         padded = [0, 0, *text, 0]
         responses = [weights.filters @ weights.embeddings[list(pair)].ravel() for pair in zip(padded, padded[1:])]
-        expected.append(np.maximum(np.max(responses, axis=0) + weights.filter_bias, 0) @ weights.output + weights.output_bias[0])
+        pooled = np.maximum(np.max(responses, axis=0) + weights.filter_bias, 0)
+        expected.append(pooled @ weights.output + weights.output_bias[0])
     assert weights.margins(WORDS, OFFSETS) == pytest.approx(expected)
     monkeypatch.setattr(convolution, "_POSITIONS_AT_ONCE", 3)
     assert weights.margins(WORDS, OFFSETS) == pytest.approx(expected)
@@ -89,13 +90,16 @@ def test_held_out_insults_are_caught_anywhere_in_a_text(spark):
 
 def test_each_language_gets_the_threshold_that_parts_its_labels(spark):
     cases = [("sure", 2.0, 0), ("sure", 4.0, 1), ("shy", -6.0, 0), ("shy", -3.0, 1)] * 20 + [("rare", 3.0, 0)]
-    rows = local_table(spark, ((at, *case) for at, case in enumerate(cases)), "doc_id long, lang_pred string, margin double, label int")
+    records = ((doc_id, *case) for doc_id, case in enumerate(cases))
+    rows = local_table(spark, records, "doc_id long, lang_pred string, margin double, label int")
     scored = toxicity.score_toxicity(rows, toxicity.calibrate(rows, rows)).collect()
     assert [row.lang_pred for row in scored if row.predicted != row.label] == ["rare"]
 
 
 @pytest.mark.parametrize(("rows", "scores"), [([], []), ([(1, "a b"), (2, None)], [0.5, 0.5])])
 def test_without_labels_nothing_is_known(spark, rows, scores):
-    docs, labels = documents(spark, rows).withColumn("lang", F.lit("xx")), local_table(spark, [], "doc_id long, label int")
+    docs = documents(spark, rows).withColumn("lang", F.lit("xx"))
+    labels = local_table(spark, [], "doc_id long, label int")
     margins = toxicity.fit_toxicity_model(docs, labels).with_margins(docs)
-    assert [row.score for row in toxicity.score_toxicity(margins, toxicity.calibrate(margins, labels)).collect()] == scores
+    scored = toxicity.score_toxicity(margins, toxicity.calibrate(margins, labels))
+    assert [row.score for row in scored.collect()] == scores
