@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodmill.llm import jobs, language, super_kmers
+from moodmill.llm import language, super_kmers
 from moodmill.llm.byte_pairs import BytePairCodec
 from moodmill.llm.decontamination import ContainmentSearch
 from moodmill.llm.simhash import SimHash
+from moodmill.llm.tables import read_benchmark
 from moodmill.operators import layout
 from moodmill.sources import tables
 
@@ -42,7 +43,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that contain an item of the ``benchmark`` table. Null and empty texts stay."""
-    return ContainmentSearch().drop_contaminated(layout.spread(docs), jobs.read_benchmark(spark, sf_dir))
+    return ContainmentSearch().drop_contaminated(layout.spread(docs), read_benchmark(spark, sf_dir))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
