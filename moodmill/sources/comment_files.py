@@ -82,10 +82,10 @@ class CommentFiles:
     def totals(self) -> DataFrame:
         """``file_path``, ``num_records`` and ``num_quarantined`` of each file with the right header."""
         kind = F.col("kind")
-        return (
-            self.parsed.where(kind != "other_header")
-            .groupBy("file_path")
-            .agg(F.count_if(kind == "record").alias("num_records"), F.count_if(kind == "too_wide").alias("num_quarantined"))
+        by_file = self.parsed.where(kind != "other_header").groupBy("file_path")
+        return by_file.agg(
+            F.count_if(kind == "record").alias("num_records"),
+            F.count_if(kind == "too_wide").alias("num_quarantined"),
         )
 
 

@@ -158,7 +158,8 @@ def test_a_folder_of_downloads_lands_byte_for_byte_and_is_accounted_for(spark, t
     ]
     raw = tmp_path / "raw"
     assert {str(path.relative_to(raw)): path.read_bytes() for path in raw.rglob("*") if path.is_file()} == files
-    assert sorted(row.comment_text for row in spark.read.parquet(str(tmp_path / "raw_splits")).collect()) == ["after", "before"]
+    stored = spark.read.parquet(str(tmp_path / "raw_splits"))
+    assert sorted(row.comment_text for row in stored.collect()) == ["after", "before"]
     quarantined = OutputTable(spark, tmp_path / "quarantined_records").read()
     assert quarantined.collect() == [("one/.hidden.csv", 2, wide.decode().strip())]
 

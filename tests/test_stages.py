@@ -59,10 +59,11 @@ def test_exported_files_hold_every_record_once_and_unchanged(spark, data_dir, tm
     ingestion.export_split_files(spark, data_dir, str(tmp_path))
     read_back = ingestion.export_split_files(spark, data_dir, str(tmp_path)).collect()
 
-    raw = read_table(spark, data_dir, "split_comments").where("split_name IN ('train', 'val', 'test')").collect()
+    exported = "split_name IN ('train', 'val', 'test')"
+    raw = read_table(spark, data_dir, "split_comments").where(exported).collect()
     numbers = ("word_count", "num_stop_words", "num_chars", "num_chars_cleaned", "category")
     expected = [(row.split_name, row.comment_text or None, row.sentiment or None, *[None] * 5) for row in raw]
-    for row in sql_records(data_dir, f"FROM ({inputs_sql.PROCESSED_SPLITS}) WHERE split_name IN ('train', 'val', 'test')"):
+    for row in sql_records(data_dir, f"FROM ({inputs_sql.PROCESSED_SPLITS}) WHERE {exported}"):
         expected.append((f"{row['split_name']}_processed", row["clean_comment"], None, *map(row.get, numbers)))
     assert_same_rows(read_back, expected)
     train = Counter((row.comment_text or "", row.sentiment or "") for row in raw if row.split_name == "train")
@@ -70,7 +71,8 @@ def test_exported_files_hold_every_record_once_and_unchanged(spark, data_dir, tm
 
 
 def test_awkward_texts_survive_csv(spark, tmp_path):
-    texts = [None, "null", "NA", " a ", "\r", "a\rb", "a\r", "\r\n", "\n\n", '"', '\\"', "a\\", ",", "#x", "\0", "\ufeff", "\t"]
+    texts = [None, "null", "NA", " a ", "\r", "a\rb", "a\r", "\r\n", "\n\n"]
+    texts += ['"', '\\"', "a\\", ",", "#x", "\0", "\ufeff", "\t"]
     pairs = [(first, second) for first in texts for second in texts]
     read_back = splits.replace_csv(local_table(spark, pairs, "a string, b string"), str(tmp_path / "set"))
     assert_same_rows(read_back.collect(), pairs)
