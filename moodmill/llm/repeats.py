@@ -13,7 +13,8 @@ for each piece such that equal windows always meet. This module moves the pieces
 
 from __future__ import annotations
 
-from functools import partial
+import math
+from functools import partial, reduce
 from typing import NamedTuple, Protocol
 
 import numpy as np
@@ -25,12 +26,15 @@ from moodmill.llm import arrays, batches, screening
 from moodmill.llm.batches import Batches
 from moodmill.llm.texts import Texts, Words
 from moodmill.operators import layout, skew
+from moodmill.sources import folders
 
 MAX_BUCKET_PIECES = 1024
 SPAN_LIST = "array<struct<start: long, end: long>>"
 
 _PIECES_PER_SORT = 4096
 _PIECES_PER_MERGE = 2**17
+_MIN_WAVE_BYTES = 2**26
+_PARQUET_CODEC = "spark.sql.parquet.compression.codec"
 
 _PLACE = ["doc_id", "text_hash", "start", "end"]
 _SPANS = "doc_id long, text_hash long, start int, end int"
@@ -67,16 +71,20 @@ class Scheme(Protocol):
 
 def with_repeats(docs: DataFrame, scheme: Scheme, name: str, max_bucket_pieces: int) -> DataFrame:
     """Add a column with each document's repeated stretches, to be read by :func:`merged_spans`."""
+    spark = docs.sparkSession
     known = docs.where(F.col("doc_id").isNotNull()).select(batches.document_key().alias("key"), "text")
-    with layout.scratch_tables(docs.sparkSession) as store:
-        pieces = _shared_pieces(known.select("key.*", "text"), scheme, max_bucket_pieces, store)
-        crowded = _split_buckets(pieces.where("crowded").select(*_PLACE, "packed"), scheme, store)
-        ordinary = pieces.where("NOT crowded").drop("crowded", "end")
-        in_buckets = partial(_sort_buckets, scheme)
-        sorted_out = store(batches.map_groups(ordinary, "bucket", in_buckets, _SPANS, _PIECES_PER_SORT))
-        spans = pieces.where("packed IS NULL").select(*_PLACE).union(sorted_out).union(crowded)
+    size = _total_bytes(known, "text")
+    with layout.scratch_tables(spark) as store, folders.setting(spark, _PARQUET_CODEC, "zstd"):
+        pieces = _shared_pieces(known.select("key.*", "text"), size, scheme, max_bucket_pieces, store)
+        spans = [
+            pieces.where("packed IS NULL").select(*_PLACE),
+            _split_buckets(pieces.where("crowded").select(*_PLACE, "packed"), scheme, store),
+        ]
+        for wave in _waves(pieces.where("NOT crowded").drop("crowded", "end"), max(size, _MIN_WAVE_BYTES)):
+            in_buckets = batches.map_groups(wave, "bucket", partial(_sort_buckets, scheme), _SPANS, _PIECES_PER_SORT)
+            spans.append(store(in_buckets))
         lists = F.struct(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
-        found = layout.settle(spans.groupBy("doc_id", "text_hash").agg(lists.alias(name)))
+        found = layout.settle(reduce(DataFrame.union, spans).groupBy("doc_id", "text_hash").agg(lists.alias(name)))
     key = batches.unused_name(docs, "document")
     found = found.select(F.struct("doc_id", "text_hash").alias(key), name)
     return docs.join(found, batches.document_key() == F.col(key), "left").drop(key)
@@ -97,7 +105,17 @@ def span_columns(starts: np.ndarray, ends: np.ndarray, offsets: np.ndarray) -> l
     return [np.diff(offsets), arrays.sums(ends - starts, lists), arrays.as_lists(spans, lists)]
 
 
-def _shared_pieces(docs: DataFrame, scheme: Scheme, crowd: int, store: layout.Store) -> DataFrame:
+def _total_bytes(rows: DataFrame, column: str) -> int:
+    return rows.agg(F.sum(F.octet_length(column))).first()[0] or 0
+
+
+def _waves(pieces: DataFrame, max_bytes: int) -> list[DataFrame]:
+    """Shares of the buckets to shuffle one after the other. Pieces overlap, so they can outweigh the corpus."""
+    count = math.ceil(_total_bytes(pieces, "packed") / max_bytes)
+    return [pieces.where(F.pmod("bucket", F.lit(count)) == wave) for wave in range(count)]
+
+
+def _shared_pieces(docs: DataFrame, size: int, scheme: Scheme, crowd: int, store: layout.Store) -> DataFrame:
     """The pieces whose bucket gets pieces of more than one document."""
 
     def buckets_of(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -114,17 +132,18 @@ def _shared_pieces(docs: DataFrame, scheme: Scheme, crowd: int, store: layout.St
             sent = crowded | arrays.is_in(runs.buckets, batch["ordinary"].flatten())
             starts, lengths = runs.starts[sent], runs.windows[sent] + scheme.window - 1
             packed = units.stretches(starts, lengths).column()
-            routing = {"bucket": runs.buckets[sent], "crowded": crowded[sent]}
+            # Buckets that share a shortened name are merely sorted together.
+            routing = {"bucket": runs.buckets[sent].astype(np.int32), "crowded": crowded[sent]}
             yield pa.record_batch({**_spans(batch, units, starts, lengths), "packed": packed, **routing})
 
     def send(stream: Batches) -> Batches:
         for pieces in batches.gathered(pack(stream), _PIECES_PER_MERGE):
             yield from _merge_equal(pieces)
 
-    expected = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) * scheme.runs_per_byte
+    expected = size * scheme.runs_per_byte
     with layout.scratch_tables(docs.sparkSession) as briefly:
         shared = briefly(screening.shared_keys(docs.select("doc_id", "text"), buckets_of, expected, crowd))
-        return store(docs.join(shared, "doc_id").mapInArrow(send, f"{_PIECES}, bucket long, crowded boolean"))
+        return store(docs.join(shared, "doc_id").mapInArrow(send, f"{_PIECES}, bucket int, crowded boolean"))
 
 
 def _merge_equal(pieces: pa.RecordBatch) -> Batches:

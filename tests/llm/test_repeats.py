@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from moodmill.llm import arrays, prefix_free, screening, super_kmers
+from moodmill.llm import arrays, prefix_free, repeats, screening, super_kmers
 from moodmill.llm.prefix_free import PrefixFreeParsing
 from moodmill.llm.super_kmers import SuperKmers
 from moodmill.llm.texts import Texts
@@ -78,6 +78,13 @@ def test_repeated_bytes_go_exactly(spark, scheme, max_pieces):
     corpus.assert_clashing_columns_survive(found)
 
 
+def test_pieces_that_outweigh_the_corpus_are_all_sorted_in_waves(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "_MIN_WAVE_BYTES", 1)
+    rows = [(doc_id, f"{doc_id} {prose(doc_id // 2, 40)}") for doc_id in range(40)]
+    found = sorted(prefix_free.remove_repeated_bytes(documents(spark, rows)).collect())
+    assert [bytes(row.kept_bytes) for row in found] == [bytes(kept) for *_, kept in removal(rows, str.encode, 50)]
+
+
 @pytest.mark.parametrize("remove", [super_kmers.remove_repeated_passages, prefix_free.remove_repeated_bytes])
 def test_an_empty_table_stays_empty(spark, remove):
     assert remove(documents(spark, [])).select("n_removed").collect() == []
