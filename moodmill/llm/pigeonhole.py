@@ -32,6 +32,7 @@ _PROBE_COST = 100
 _MAX_HISTOGRAM_BITS = 13
 _PAIRS_AT_ONCE = 2**19
 _PROBES_AT_ONCE = 2**18
+_VISITS_AT_ONCE = 2**16
 
 type Part = Sequence[int]
 
@@ -51,7 +52,8 @@ def near_links(prints: DataFrame, distance: int, store: layout.Store, max_tile_s
     visit = partial(_visit_cells, parts, shares, count, distance)
     visits = store(prints.mapInArrow(visit, "cell long, bits long, is_probe boolean"))
     verify = partial(_verify, distance)
-    return batches.map_groups(_tiled(visits, max_tile_side), "tile", verify, components.LINKS, 2**16)
+    # A task that is run again may choose other links. Stored, those of two attempts cannot mix.
+    return store(batches.map_groups(_tiled(visits, max_tile_side), "tile", verify, components.LINKS, _VISITS_AT_ONCE))
 
 
 def part_count(fingerprints: int, distance: int) -> int:

@@ -47,8 +47,10 @@ def shared_keys(
     def listed(wanted):
         return F.flatten(F.collect_list(F.when(wanted, F.col("keys"))))
 
+    # Where a key goes depends on its chunk, so a task that is run again must form the same chunks.
     return (
-        docs.mapInArrow(send, _BLOCKS)
+        docs.sortWithinPartitions("doc_id", "text")
+        .mapInArrow(send, _BLOCKS)
         .groupBy("share")
         .applyInArrow(answer, _ANSWERS)
         .groupBy("doc_id")
