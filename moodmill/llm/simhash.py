@@ -51,9 +51,10 @@ class SimHash:
         """Exactly one row of each group, unchanged: one with the smallest id, and a null id last."""
         key, copy = batches.unused_name(docs, "document"), batches.unused_name(docs, "copy")
         first = F.min(F.struct(F.col("doc_id").isNull(), F.struct("doc_id", "text_hash").alias(key)))
-        kept = self._members(docs).groupBy("root").agg(first[key].alias(key)).select(key)
-        # Repeated rows are dropped before they are shuffled, and the join then reuses that shuffle.
-        numbered = docs.withColumn(key, batches.document_key())
+        kept = self._members(docs).groupBy("root").agg(first[key].cast("string").alias(key)).select(key)
+        # Repeated rows are dropped before they are shuffled. The join reuses that shuffle only if its
+        # keys have the very same type, which strings do and structs read from a table do not.
+        numbered = docs.withColumn(key, batches.document_key().cast("string"))
         numbered = numbered.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key)))
         return numbered.where(F.col(copy) == 1).join(kept, key, "left_semi").drop(key, copy)
 
