@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructField, StructType
@@ -17,9 +17,17 @@ from moodmill.llm import arrays
 # Bytes or list items per portion: few enough for arrays of eight bytes each to stay in the CPU's cache.
 PORTION_SIZE = 2**19
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 type Batches = Iterable[pa.RecordBatch]
 
 
+def send_small_batches(spark: SparkSession) -> None:
+    """Limit the session's Arrow batches, unless its user has. Worked in portions, large ones only cost memory."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 8 * PORTION_SIZE)
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """A name like ``name`` that no column of the rows has."""
     taken = {column.lower() for column in rows.columns}
@@ -56,17 +64,14 @@ def gathered(batches: Batches, rows: int) -> Iterator[pa.RecordBatch]:
 
 
 def annotate(
-    rows: DataFrame,
-    inputs: Sequence[str],
-    schema: str,
-    compute: Callable[..., Sequence[np.ndarray | pa.Array]],
-    portion_size: int = PORTION_SIZE,
+    rows: DataFrame, inputs: Sequence[str], schema: str, compute: Callable[..., Sequence[np.ndarray | pa.Array]]
 ) -> DataFrame:
     """Add the columns of ``schema``, which replace any of the same name. Nothing is shuffled.
 
     ``compute`` turns Arrow arrays of the ``inputs`` into an array for each new column. It is
     called on portions, which are measured by the first input.
     """
+    send_small_batches(rows.sparkSession)
     added = StructType.fromDDL(schema)
     types = [to_arrow_type(field.dataType) for field in added]
     names = [name.lower() for name in rows.columns]
@@ -77,7 +82,9 @@ def annotate(
     numbered = StructType([StructField(f"_{place}", field.dataType) for place, field in enumerate(fields)])
 
     def run(batches: Batches) -> Batches:
-        for batch in portions(batches, read[0], portion_size):
+        # Workers are reused, and Arrow would otherwise hold on to what earlier tasks needed.
+        pa.default_memory_pool().release_unused()
+        for batch in portions(batches, read[0]):
             computed = compute(*(batch[place] for place in read))
             new = [pa.array(values).cast(kind) for values, kind in zip(computed, types, strict=True)]
             yield pa.record_batch([*(batch[place] for place in kept), *new], names=numbered.names)

@@ -96,7 +96,7 @@ class BytePairCodec:
             return columns
 
         schema = ", ".join([_ENCODED, *[_OFFSETS] * offsets, *[_DECODED] * decode])
-        encoded = batches.annotate(docs, ["text"], schema, compute, 4 * batches.PORTION_SIZE)
+        encoded = batches.annotate(docs, ["text"], schema, compute)
         return _with_decoded_text(encoded) if decode else encoded
 
     def decode(self, rows: DataFrame) -> DataFrame:

@@ -118,6 +118,7 @@ def fit_language_model(
         yield from _drain(totals)
 
     spark, width = docs.sparkSession, 2**grams.bits
+    batches.send_small_batches(spark)
     labelled = docs.select("text", "lang").where(F.col("lang").isNotNull() & (F.col("text") != ""))
     partial_counts = labelled.mapInArrow(count, "lang string, feature long, n long")
     with layout.scratch_tables(spark) as store:

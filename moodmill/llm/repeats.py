@@ -72,6 +72,7 @@ class Scheme(Protocol):
 def with_repeats(docs: DataFrame, scheme: Scheme, name: str, max_bucket_pieces: int) -> DataFrame:
     """Add a column with each document's repeated stretches, to be read by :func:`merged_spans`."""
     spark = docs.sparkSession
+    batches.send_small_batches(spark)
     known = docs.where(F.col("doc_id").isNotNull()).select(batches.document_key().alias("key"), "text")
     size = _total_bytes(known, "text")
     with layout.scratch_tables(spark) as store, folders.setting(spark, _PARQUET_CODEC, "zstd"):
