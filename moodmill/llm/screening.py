@@ -23,7 +23,7 @@ _KEYS_PER_SHARE = 2**20
 _MAX_COPIES_PER_CHUNK = 32
 
 _BLOCKS = "share long, crowded boolean, keys array<long>, doc_ids array<long>"
-_ANSWERS = "doc_id long, crowded boolean, keys array<long>"
+_ANSWERS = "doc_id long, key long, crowded boolean"
 
 
 def shared_keys(
@@ -45,7 +45,7 @@ def shared_keys(
         return _shared(blocks, crowd)
 
     def listed(wanted):
-        return F.flatten(F.collect_list(F.when(wanted, F.col("keys"))))
+        return F.collect_list(F.when(wanted, F.col("key")))
 
     # Where a key goes depends on its chunk, so a task that is run again must form the same chunks.
     return (
@@ -107,6 +107,5 @@ def _shared(blocks: pa.Table, crowd: int) -> pa.Table:
     crowded = np.unique(np.concatenate([keys[marked], later[later == keys[: len(later)]]]))
     shared = arrays.is_in(keys, in_two)
     keys, doc_ids = keys[shared], doc_ids[shared]
-    answers = pa.table({"doc_id": doc_ids, "crowded": arrays.is_in(keys, crowded), "key": keys})
-    grouped = answers.group_by(["doc_id", "crowded"], use_threads=False).aggregate([("key", "distinct")])
-    return grouped.rename_columns({"key_distinct": "keys"})
+    answers = pa.table({"doc_id": doc_ids, "key": keys, "crowded": arrays.is_in(keys, crowded)})
+    return answers.group_by(answers.column_names, use_threads=False).aggregate([])
