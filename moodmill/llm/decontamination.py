@@ -14,7 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from moodmill.llm import arrays, batches
 from moodmill.llm.texts import BARE_WORDS, Texts
+from moodmill.operators import layout
 
 _MATCHES = "array<struct<item_id: long, containment: double>>"
 _MATCHES_IN_ARROW = pa.list_(pa.struct([("item_id", pa.int64()), ("containment", pa.float64())]))
@@ -44,8 +45,9 @@ class ContainmentSearch:
     """A document contains an item if it has ``threshold`` of its distinct shingles of ``width`` words.
 
     ASCII case and punctuation are ignored. A contained item is missed with a probability of at most
-    ``miss_rate``. Items are broadcast in slices of about ``max_index_bytes``, and every slice is
-    searched for in all documents as they are read, so no text is shuffled.
+    ``miss_rate``. An index of up to ``max_index_bytes`` is broadcast and searched as the documents are
+    read, without a shuffle. A larger one is cut into slices of about that size, which take a pass
+    over the documents each, so that no process ever holds more than one.
     """
 
     width: int = 5
@@ -69,30 +71,49 @@ class ContainmentSearch:
     def find(self, docs: DataFrame, items: DataFrame, name: str = "matches") -> DataFrame:
         """Add a list of the ``item_id`` and exact ``containment`` of each contained item, by id.
 
-        ``items`` has ``item_id`` and ``text``; repeated rows count once. A document or an item that
-        is null or shorter than a shingle matches nothing. A containment on the threshold matches.
+        ``items`` has ``item_id`` and ``text``; equal entries are listed once. A document or an item
+        that is null or shorter than a shingle matches nothing. A containment on the threshold matches.
         """
-        part = batches.unused_name(docs, f"{name}_in_slice")
-        found = docs.withColumn(name, F.array().cast(_MATCHES))
-        for index in self._indexes(items):
-            searched = batches.annotate(found, ["text"], f"{part} {_MATCHES}", partial(self._search, index))
-            found = searched.withColumn(name, F.sort_array(F.concat(name, part))).drop(part)
-        return found
+        slices = self._slices(items)
+        if len(slices) > 1:
+            return self._find_in_passes(docs, slices, name)
+        return self._with_matches(docs, self._index(slices[0]), name)
 
     def drop_contaminated(self, docs: DataFrame, items: DataFrame) -> DataFrame:
         """The documents, unchanged, that contain no item."""
         matches = batches.unused_name(docs, "matches")
         return self.find(docs, items, matches).where(F.size(matches) == 0).drop(matches)
 
-    def _indexes(self, items: DataFrame) -> Iterator[Broadcast]:
+    def _find_in_passes(self, docs: DataFrame, slices: list[DataFrame], name: str) -> DataFrame:
+        """Each pass stores only its matches and then gives up its index. One join brings them back."""
+        key, found = batches.unused_name(docs, "document"), batches.unused_name(docs, "found")
+        keyed, passes = docs.select(batches.document_key().alias(key), "text"), []
+        with layout.scratch_tables(docs.sparkSession) as store:
+            for items in slices:
+                index = self._index(items)
+                passes.append(store(self._with_matches(keyed, index, found).select(key, F.explode(found).alias(found))))
+                index.destroy()
+            # A repeated row brings the same matches again.
+            by_document = reduce(DataFrame.union, passes).distinct().groupBy(key)
+            lists = layout.settle(by_document.agg(F.sort_array(F.collect_list(found)).alias(found)))
+        joined = docs.join(lists, batches.document_key() == F.col(key), "left")
+        return joined.withColumn(name, F.coalesce(found, F.array().cast(_MATCHES))).drop(*({key, found} - {name}))
+
+    def _with_matches(self, docs: DataFrame, index: Broadcast, name: str) -> DataFrame:
+        searched = batches.annotate(docs, ["text"], f"{name} {_MATCHES}", partial(self._search, index))
+        return searched.withColumn(name, F.sort_array(F.array_distinct(name)))
+
+    def _slices(self, items: DataFrame) -> list[DataFrame]:
         items = items.select(F.col("item_id").cast("long"), "text").where(F.col("text").isNotNull()).distinct()
         # Each minimum takes 4 bytes, its item 4 more, and its share of the filter up to 32.
-        size = items.agg(F.sum(F.octet_length("text") + 40 * self.hash_count)).first()[0] or 0
-        slices = math.ceil(size / self.max_index_bytes)
-        for number in range(slices):
-            chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(slices)) == number).toArrow()
-            partitions = [tuple(partition) for partition in self._partitions(chosen["text"].combine_chunks())]
-            yield items.sparkSession.sparkContext.broadcast((chosen, partitions))
+        size = items.agg(F.sum(F.octet_length("text") + 40 * self.hash_count)).first()[0] or 1
+        count = math.ceil(size / self.max_index_bytes)
+        return [items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == number) for number in range(count)]
+
+    def _index(self, items: DataFrame) -> Broadcast:
+        held = items.toArrow()
+        partitions = [tuple(partition) for partition in self._partitions(held["text"].combine_chunks())]
+        return items.sparkSession.sparkContext.broadcast((held, partitions))
 
     def _partitions(self, texts: pa.Array) -> Iterator[_Partition]:
         shingles, offsets = self._shingle_hashes(texts)

@@ -53,6 +53,14 @@ def test_every_contained_item_is_found_and_no_other(spark, rows, items, max_inde
     corpus.assert_clashing_columns_survive(found)
 
 
+def test_a_large_benchmark_leaves_no_index_in_the_plan(spark, rows, items):
+    docs = documents(spark, rows).selectExpr("*", "7 AS found")
+    kept = ContainmentSearch(max_index_bytes=15_000).drop_contaminated(docs, items)
+    assert "MapInArrow" not in kept._jdf.queryExecution().optimizedPlan().toString()
+    assert Counter(kept.collect()) == Counter((*row, 7) for row in rows if not matches(row[1]))
+    assert ContainmentSearch(max_index_bytes=15_000).find(documents(spark, []), items).collect() == []
+
+
 def test_only_clean_documents_stay(spark, rows, items):
     docs = documents(spark, rows).selectExpr("*", "7 AS matches")
     kept = ContainmentSearch().drop_contaminated(docs, items).collect()
