@@ -2,12 +2,13 @@
 
 There can be a key for every few bytes of text, too many to give each a row. So keys travel in
 blocks, one per chunk of input and share of the key space, and every share is sorted in one go.
+Only a share that a widespread key has swollen is worked off in steps.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ from moodmill.operators import layout
 _KEYS_PER_CHUNK = 2**20
 _KEYS_PER_SHARE = 2**20
 _MAX_COPIES_PER_CHUNK = 32
+_KEYS_PER_STEP = 2 * _KEYS_PER_SHARE
 
 _BLOCKS = "share long, crowded boolean, keys array<long>, doc_ids array<long>"
 _ANSWERS = "doc_id long, key long, crowded boolean"
@@ -33,7 +35,7 @@ def shared_keys(
 
     ``keys_of`` turns a portion of the documents into rows of ``key`` and ``doc_id``. A key is
     ordinary in all documents or crowded in all, and an ordinary one occurs at most ``crowd``
-    times. A document that shares no key has no row.
+    times. A crowded one may be listed repeatedly. A document that shares no key has no row.
     """
     shares = max(math.ceil(expected_keys / _KEYS_PER_SHARE), layout.shuffle_width(docs.sparkSession))
 
@@ -41,8 +43,8 @@ def shared_keys(
         for chunk in batches.gathered(map(keys_of, batches.portions(stream, "text")), _KEYS_PER_CHUNK):
             yield from _deal(chunk, shares)
 
-    def answer(blocks):
-        return _shared(blocks, crowd)
+    def answer(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from answer_share(map(_entries, blocks), crowd)
 
     def listed(wanted):
         return F.collect_list(F.when(wanted, F.col("key")))
@@ -58,6 +60,26 @@ def shared_keys(
     )
 
 
+def answer_share(entries: Batches, crowd: int, step: int = _KEYS_PER_STEP) -> Batches:
+    """Of one share's rows of ``doc_id``, ``key`` and ``crowded``, those whose key is shared.
+
+    A key can be rare in every chunk and still have any number of rows in all. Once it has proved
+    both shared and crowded, nothing can change that. So between steps its rows are passed on, and
+    only two stay behind: no shared key keeps more than ``crowd`` rows in memory beyond a step.
+    """
+    held, shared = None, None
+    for arrived in batches.gathered(entries, step):
+        if held is not None:
+            settled = shared & held["crowded"].to_numpy(zero_copy_only=False)
+            yield from _distinct(held.filter(settled))
+            keys, doc_ids = _witnesses(held.filter(settled))
+            witnesses = pa.record_batch([doc_ids, keys, np.ones(len(keys), bool)], schema=held.schema)
+            arrived = pa.concat_batches([held.filter(~settled), witnesses, arrived])
+        held, shared = _judge(arrived, crowd)
+    if held is not None:
+        yield from _distinct(held.filter(shared))
+
+
 def _deal(chunk: pa.RecordBatch, shares: int) -> Batches:
     """The blocks of one chunk.
 
@@ -73,13 +95,17 @@ def _deal(chunk: pa.RecordBatch, shares: int) -> Batches:
     if frequent.any():
         own_share = -1 - int(arrays.mix(doc_ids).sum() >> 1)
         yield _blocks(np.full(frequent.sum(), own_share), keys[frequent], doc_ids[frequent], crowded=True)
-        holders = pa.table(chunk.filter(frequent)).group_by("key", use_threads=False)
-        ends = holders.aggregate([("doc_id", "min"), ("doc_id", "max")])
-        twice = np.tile(ends["key"].to_numpy(), 2)
-        both = np.concatenate([ends["doc_id_min"].to_numpy(), ends["doc_id_max"].to_numpy()])
+        twice, both = _witnesses(chunk.filter(frequent))
         yield _blocks(twice % shares, twice, both, crowded=True)
 
 
+def _witnesses(entries: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Each key twice, with its first and its last document. They tell as well as all whether it is shared."""
+    ends = pa.table(entries).group_by("key", use_threads=False).aggregate([("doc_id", "min"), ("doc_id", "max")])
+    doc_ids = np.concatenate([ends["doc_id_min"].to_numpy(), ends["doc_id_max"].to_numpy()])
+    return np.tile(ends["key"].to_numpy(), 2), doc_ids
+
+
 def _blocks(shares: np.ndarray, keys: np.ndarray, doc_ids: np.ndarray, crowded: bool) -> pa.RecordBatch:
     codes, distinct = arrays.factorize(shares)
     # A stable sort keeps each document's entries together, so that their ids compress away.
@@ -95,17 +121,24 @@ def _blocks(shares: np.ndarray, keys: np.ndarray, doc_ids: np.ndarray, crowded:
     )
 
 
-def _shared(blocks: pa.Table, crowd: int) -> pa.Table:
-    keys, offsets = arrays.from_lists(blocks["keys"].combine_chunks())
-    doc_ids, _ = arrays.from_lists(blocks["doc_ids"].combine_chunks())
-    marked = np.repeat(blocks["crowded"].to_numpy(), np.diff(offsets))
+def _entries(blocks: pa.RecordBatch) -> pa.RecordBatch:
+    keys, offsets = arrays.from_lists(blocks["keys"])
+    crowded = np.repeat(blocks["crowded"].to_numpy(zero_copy_only=False), np.diff(offsets))
+    return pa.record_batch({"doc_id": blocks["doc_ids"].flatten(), "key": keys, "crowded": crowded})
+
+
+def _judge(entries: pa.RecordBatch, crowd: int) -> tuple[pa.RecordBatch, np.ndarray]:
+    """The entries with ``crowded`` set alike for all of a key, and whether each one's key is shared."""
+    doc_ids, keys, marked = (column.to_numpy(zero_copy_only=False) for column in entries.columns)
     order = np.argsort(keys)
     keys, doc_ids, marked = keys[order], doc_ids[order], marked[order]
 
     in_two = keys[1:][(keys[1:] == keys[:-1]) & (doc_ids[1:] != doc_ids[:-1])]
     later = keys[crowd:]
     crowded = np.unique(np.concatenate([keys[marked], later[later == keys[: len(later)]]]))
-    shared = arrays.is_in(keys, in_two)
-    keys, doc_ids = keys[shared], doc_ids[shared]
-    answers = pa.table({"doc_id": doc_ids, "key": keys, "crowded": arrays.is_in(keys, crowded)})
-    return answers.group_by(answers.column_names, use_threads=False).aggregate([])
+    judged = pa.record_batch({"doc_id": doc_ids, "key": keys, "crowded": arrays.is_in(keys, crowded)})
+    return judged, arrays.is_in(keys, in_two)
+
+
+def _distinct(entries: pa.RecordBatch) -> Batches:
+    return pa.table(entries).group_by(entries.column_names, use_threads=False).aggregate([]).to_batches()
