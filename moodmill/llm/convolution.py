@@ -1,8 +1,8 @@
 """A convolutional network over the words of a text, and its training, in numpy.
 
-Words are hashed to embeddings, filters of several widths slide over them, and each filter's
-largest response in the text feeds a logistic output. See Kim, "Convolutional neural networks for
-sentence classification" (2014).
+A word is the sum of the embeddings of its hash buckets. Filters of several widths slide over the
+words, and each filter's largest response in the text feeds a logistic output. See Kim,
+"Convolutional neural networks for sentence classification" (2014).
 """
 
 from __future__ import annotations
@@ -13,7 +13,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-from moodmill.llm import arrays, labelled
+from moodmill.llm import arrays, labelled, stems
+from moodmill.llm.stems import NO_BUCKET, HashedWords
 
 _POSITIONS_AT_ONCE = 2**14
 
@@ -31,6 +32,13 @@ class Weights(NamedTuple):
     output: np.ndarray
     output_bias: np.ndarray
 
+    def for_words(self, numbers: np.ndarray) -> Weights:
+        """The network whose embedding ``i + 1`` is the sum of those that row ``i`` numbers."""
+        summed = np.zeros((len(numbers) + 1, self.embeddings.shape[1]), self.embeddings.dtype)
+        for column in numbers.T:
+            summed[1:] += self.embeddings.take(column, axis=0)
+        return self._replace(embeddings=summed)
+
     def margins(self, words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The log odds of label 1 for each text, given the embedding numbers of its words."""
         pooled, _ = self._pool(*self._windows(words, offsets), locate=False)
@@ -44,12 +52,20 @@ class Weights(NamedTuple):
         by_response = errors[:, None] * self.output * (pooled > 0)
         seen = windows[winners]
         by_filter = np.einsum("tf,tfc->fc", by_response, self.embeddings[seen].reshape(*winners.shape, -1))
-        used, places = np.unique(seen.ravel(), return_inverse=True)
         by_word = (by_response[:, :, None] * self.filters).reshape(seen.size, -1)
-        by_embedding = np.column_stack([np.bincount(places, column) for column in by_word.T]) * (used > 0)[:, None]
+        used, by_embedding = _sum_by_embedding(seen.ravel(), by_word)
         by_output = errors @ pooled, errors.sum(keepdims=True)
         return used, Weights(by_embedding, by_filter, by_response.sum(axis=0), *by_output)
 
+    def gradient_of_parts(
+        self, numbers: np.ndarray, words: np.ndarray, offsets: np.ndarray, labels: np.ndarray
+    ) -> tuple[np.ndarray, Weights]:
+        """The :meth:`gradient` of :meth:`for_words`, passed on from each word to the embeddings that it sums."""
+        seen, gradient = self.for_words(numbers).gradient(words, offsets, labels)
+        parts = np.pad(numbers, ((1, 0), (0, 0)))[seen]
+        used, slopes = _sum_by_embedding(parts.ravel(), gradient.embeddings.repeat(parts.shape[1], axis=0))
+        return used, gradient._replace(embeddings=slopes)
+
     def _windows(self, words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The words of every window, and its text. Padding gives each text, however short, its own."""
         width = self.filters.shape[1] // self.embeddings.shape[1]
@@ -73,12 +89,27 @@ class Weights(NamedTuple):
         return np.maximum(peaks + self.filter_bias, 0), winners
 
 
+def margins(texts: HashedWords, known: np.ndarray, weights: Weights) -> np.ndarray:
+    """The log odds of label 1 for each text, by the known buckets and the network of a fit."""
+    return weights.for_words(embedding_numbers(texts.buckets, known)).margins(texts.words + 1, texts.offsets)
+
+
 def embedding_numbers(buckets: np.ndarray, known: np.ndarray) -> np.ndarray:
     """Each hash bucket's place in the sorted ``known`` ones, from 1. The others get 0."""
-    codes, distinct = arrays.factorize(buckets)
-    distinct = distinct.to_numpy()
-    places = np.searchsorted(known, distinct)
-    return np.where(np.append(known, -1)[places] == distinct, places + 1, 0).astype(np.int32)[codes]
+    distinct, codes = _factorize(buckets)
+    before, through = (np.searchsorted(known, distinct, side) for side in ("left", "right"))
+    return np.where(through > before, through, 0).astype(np.int32)[codes]
+
+
+def _factorize(buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    codes, distinct = arrays.factorize(buckets.ravel())
+    return distinct.to_numpy(), codes.reshape(buckets.shape)
+
+
+def _sum_by_embedding(numbers: np.ndarray, slopes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct embedding numbers and the sum of each one's slopes. Embedding 0 never moves."""
+    used, places = np.unique(numbers, return_inverse=True)
+    return used, np.column_stack([np.bincount(places, column) for column in slopes.T]) * (used > 0)[:, None]
 
 
 @dataclass(frozen=True)
@@ -86,6 +117,7 @@ class Trainer:
     """The shape of the network and its training, which uses AdaGrad on small batches.
 
     Only the ``max_embeddings`` hash buckets that most texts use, and at least two, get an embedding.
+    A stem gets none unless the texts go on from it in different ways.
     """
 
     widths: tuple[int, ...] = (1, 2, 3)
@@ -99,21 +131,23 @@ class Trainer:
     embedding_rate: float = 0.01
     seed: int = 42
 
-    def fit(self, buckets: np.ndarray, offsets: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, Weights]:
-        """The known buckets and the network, from the hash buckets of some texts' words."""
+    def fit(self, texts: HashedWords, labels: np.ndarray) -> tuple[np.ndarray, Weights]:
+        """The known buckets and the network, from some texts and their labels."""
         draws = np.random.default_rng(self.seed)
-        known, evidence = self._word_evidence(buckets, offsets, labels)
+        known, evidence = self._known_buckets(texts, labels)
         weights = self._initial(evidence, labels, draws)
         if len(np.unique(labels)) < 2:
             return known, weights._replace(output=np.zeros_like(weights.output))
 
         squares = Weights(*(np.full_like(values, 1e-6) for values in weights))
-        reach, lengths = weights.filters != 0, np.diff(offsets)
+        numbers = embedding_numbers(texts.buckets, known)
+        reach, lengths = weights.filters != 0, np.diff(texts.offsets)
         epochs = max(self.epochs, math.ceil(self.min_steps * self.batch_size / len(labels)))
         order = np.concatenate([draws.permutation(len(labels)) for _ in range(epochs)])
         for rows in np.array_split(order, math.ceil(len(order) / self.batch_size)):
-            words = embedding_numbers(buckets[arrays.ranges(offsets[rows], lengths[rows])], known)
-            used, gradient = weights.gradient(words, arrays.offsets_of(lengths[rows]), labels[rows])
+            words, distinct = arrays.factorize(texts.words[arrays.ranges(texts.offsets[rows], lengths[rows])])
+            offsets = arrays.offsets_of(lengths[rows])
+            used, gradient = weights.gradient_of_parts(numbers[distinct.to_numpy()], words + 1, offsets, labels[rows])
             gradient.filters[~reach] = 0
             squares.embeddings[used] += gradient.embeddings**2
             weights.embeddings[used] -= self.embedding_rate * gradient.embeddings / np.sqrt(squares.embeddings[used])
@@ -122,21 +156,23 @@ class Trainer:
                 values -= self.learning_rate * slope / np.sqrt(total)
         return known, weights
 
-    def _word_evidence(
-        self, buckets: np.ndarray, offsets: np.ndarray, labels: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
+    def _known_buckets(self, texts: HashedWords, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The buckets that get an embedding, and a cautious estimate of how much each speaks for label 1."""
-        marked = [2 * np.unique(words) + int(label) for words, label in zip(np.split(buckets, offsets[1:-1]), labels)]
-        cells, counts = np.unique(np.concatenate([buckets[:0], *marked]), return_counts=True)
-        known, places = np.unique(cells // 2, return_inverse=True)
-        texts, positive = np.bincount(places, counts), np.bincount(places, counts * (cells % 2))
+        buckets, codes = _factorize(texts.buckets)
+        counts = np.zeros((2, len(buckets)), np.int32)
+        for words, label in zip(np.split(texts.words, texts.offsets[1:-1]), labels):
+            # A count that is indexed many times rises only once.
+            counts[label][codes[words]] += 1
+        holders = counts.sum(axis=0) * (buckets != NO_BUCKET)
+        holders[stems.redundant(codes, holders)] = 0
+        most_used = np.lexsort((buckets, -holders))[: self.max_embeddings]
+        kept = most_used[holders[most_used] >= 2]
+        kept = kept[np.argsort(buckets[kept])]
         usual = labelled.sigmoid(labelled.log_odds(labels))
         # The log odds ratio less two standard errors, with four texts at the usual rate as a prior.
-        yes, no = positive + 4 * usual, texts - positive + 4 * (1 - usual)
+        no, yes = counts[0, kept] + 4 * (1 - usual), counts[1, kept] + 4 * usual
         evidence = np.log(yes / no) - labelled.log_odds(labels) - 2 * np.sqrt(1 / yes + 1 / no)
-        most_used = np.argsort(-texts, kind="stable")[: self.max_embeddings]
-        kept = np.sort(most_used[texts[most_used] >= 2])
-        return known[kept], np.maximum(evidence[kept], 0)
+        return buckets[kept], np.maximum(evidence, 0)
 
     def _initial(self, evidence: np.ndarray, labels: np.ndarray, draws: np.random.Generator) -> Weights:
         """Small random weights, but each word's evidence lies on an axis that one filter watches.

@@ -16,12 +16,10 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodmill.llm import arrays, batches, convolution, labelled, language
-from moodmill.llm.texts import BARE_WORDS, Texts
+from moodmill.llm import batches, convolution, labelled, language
+from moodmill.llm.stems import HashedWords
 from moodmill.operators import layout
 
-HASH_BITS = 26
-
 # Thresholds are sought among log odds from -8 to 8.
 _STEPS_PER_UNIT = 10
 _STEPS_EACH_WAY = 80
@@ -43,8 +41,7 @@ class ToxicityModel:
 
     def _predict(self, column: pa.Array) -> list:
         known, *weights = self.network.value
-        buckets, offsets = _word_buckets(column)
-        margins = convolution.Weights(*weights).margins(convolution.embedding_numbers(buckets, known), offsets)
+        margins = convolution.margins(HashedWords.of(column), known, convolution.Weights(*weights))
         return [self.languages.predict(column)[0], margins]
 
 
@@ -67,17 +64,12 @@ def fit_toxicity_model(
     drawn = labelled.sample(eligible, max_train_rows, trainer.seed).toArrow()
     drawn = drawn.filter(np.cumsum(drawn["size"].to_numpy()) <= max_train_bytes)
     chosen = spark.createDataFrame(drawn, eligible.schema).select(F.struct("doc_id", "text_hash").alias("key"), "label")
-
-    def hash_words(column: pa.Array) -> list:
-        return [arrays.as_lists(*_word_buckets(column))]
-
     with layout.scratch_tables(spark) as store:
         sample = store(keyed.join(F.broadcast(chosen), "key").dropDuplicates(["key"]))
         languages = language.fit_language_model(sample)
-        hashed = batches.annotate(sample, ["text"], "buckets array<int>", hash_words)
-        rows = hashed.select("key.*", "label", "buckets").toArrow()
+        rows = sample.select("key.*", "label", "text").toArrow()
     rows = rows.sort_by([("doc_id", "ascending"), ("text_hash", "ascending")])
-    known, weights = trainer.fit(*arrays.from_lists(rows["buckets"].combine_chunks()), rows["label"].to_numpy())
+    known, weights = trainer.fit(HashedWords.of_many(rows["text"]), rows["label"].to_numpy())
     return ToxicityModel(languages, spark.sparkContext.broadcast((known, *weights)))
 
 
@@ -114,10 +106,5 @@ def score_toxicity(margins: DataFrame, thresholds: Mapping[str, float], cutoff:
     return scored.withColumn("predicted", (F.col("score") >= cutoff).cast("int"))
 
 
-def _word_buckets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    words = Texts.of(column).translated(BARE_WORDS).words()
-    return (words.hashes() >> (64 - HASH_BITS)).astype(np.int32), words.offsets
-
-
 def _logit(probability: float) -> float:
     return math.log(probability / (1 - probability))

@@ -3,11 +3,13 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from moodmill.llm import arrays, convolution, toxicity
 from moodmill.llm.convolution import Trainer, Weights
+from moodmill.llm.stems import NO_BUCKET, STEM_LENGTHS, HashedWords
 from moodmill.operators.layout import local_table
 from tests.llm import corpus
 from tests.llm.corpus import documents, prose, words
@@ -62,11 +64,50 @@ def test_wider_filters_learn_the_order_of_words():
     texts = chance.integers(2, 40, (1200, 12))
     texts[:, 5], texts[:, 6] = labels, 1 - labels
     trainer = Trainer(epochs=12, embedding_rate=0.2)
-    known, network = trainer.fit(texts[:1000].ravel(), np.arange(1001) * 12, labels[:1000])
-    margins = network.margins(convolution.embedding_numbers(texts[1000:].ravel(), known), np.arange(201) * 12)
+    buckets = np.arange(40)[:, None]
+    fit = trainer.fit(HashedWords(texts[:1000].ravel(), np.arange(1001) * 12, buckets), labels[:1000])
+    margins = convolution.margins(HashedWords(texts[1000:].ravel(), np.arange(201) * 12, buckets), *fit)
     assert ((margins > 0) == labels[1000:]).mean() > 0.95
 
 
+def test_a_word_passes_its_gradient_to_each_of_its_parts(weights):
+    numbers, labels = np.array([[1, 2], [2, 0], [3, 3], [0, 0], [4, 5]]), np.array([1, 0, 0, 1])
+
+    def loss():
+        return np.logaddexp(0, weights.for_words(numbers).margins(WORDS, OFFSETS) * (1 - 2 * labels)).mean()
+
+    used, gradient = weights.gradient_of_parts(numbers, WORDS, OFFSETS, labels)
+    slopes = np.zeros_like(weights.embeddings)
+    slopes[used] = gradient.embeddings
+    assert not slopes[0].any()
+    for place in np.ndindex(slopes[1:].shape):
+        before = loss()
+        weights.embeddings[1:][place] += 1e-7
+        assert (loss() - before) / 1e-7 == pytest.approx(slopes[1:][place], abs=1e-4)
+
+
+def test_words_share_a_bucket_exactly_where_they_share_a_stem():
+    texts = ["ab ba abc abcd", None, "", "дом дома домами éèêë éèêï 😀😀😀 😀😀😀😀", "overlong overlonger", prose(3, 300, "abé")]
+    every_word = [word for text in texts for word in words(text)]
+    for hashed in HashedWords.of(pa.array(texts)), HashedWords.of_many(pa.chunked_array([texts[:2], texts[2:]])):
+        assert np.diff(hashed.offsets).tolist() == [len(words(text)) for text in texts]
+        pairs = set()
+        for word, buckets in zip(every_word, hashed.buckets[hashed.words].tolist(), strict=True):
+            stems = [f"{word[:length]}-" if len(word) >= length else None for length in STEM_LENGTHS]
+            pairs.update(zip([word, *stems], buckets, strict=True))
+        assert (None, NO_BUCKET) in pairs
+        assert len(pairs) == len(dict(pairs)) == len({bucket for _, bucket in pairs})
+
+
+def test_forms_of_an_insult_that_were_never_labelled_are_caught():
+    chance, vocabulary = random.Random(12), words(prose("polite", 400))
+    labels = (np.arange(500) % 5 == 0).astype(int)
+    # A made-up insult with another ending in every text.
+    texts = [" ".join(chance.choices(vocabulary, k=40)) + f" блорг{row}" * label for row, label in enumerate(labels)]
+    fit = Trainer().fit(HashedWords.of(pa.array(texts[:400])), labels[:400])
+    assert np.array_equal(convolution.margins(HashedWords.of(pa.array(texts[400:])), *fit) > 0, labels[400:])
+
+
 def test_held_out_insults_are_caught_anywhere_in_a_text(spark):
     chance, vocabulary = random.Random(11), words(prose("polite", 400))
 
