@@ -39,8 +39,8 @@ def polarity(label: Column) -> Column:
 
 def polarity_of_category(code: Column) -> Column:
     """The signed score of a class code. A null or unknown code is taken as neutral."""
-    scores = {CATEGORIES[label]: POLARITIES[label] for label in LABELS}
-    return F.coalesce(translate(code, scores), F.lit(POLARITIES["neutral"]))
+    scores = F.create_map(*(F.lit(table[label]) for label in LABELS for table in (CATEGORIES, POLARITIES)))
+    return F.coalesce(F.try_element_at(scores, code), F.lit(POLARITIES["neutral"]))
 
 
 def label_of_polarity(score: Column) -> Column:

@@ -69,9 +69,10 @@ class BoostedTrees:
         return scored.withColumns({name: 2 * vector_to_array(F.col(name))[1] for name in MARGINS})
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add the ``predicted`` class of each row's ``features``."""
-        best = F.array_position(F.array(*MARGINS), F.greatest(*MARGINS)) - 1
-        return self.margins(rows).select(*rows.columns, best.cast("int").alias("predicted"))
+        """Add the ``predicted`` class of each row's ``features``. Of tied classes the lowest wins."""
+        # Each margin is named once, so Spark can move the trees into a branch that only some rows take.
+        ranked = (F.struct(F.col(name).alias("margin"), F.lit(-code).alias("code")) for code, name in enumerate(MARGINS))
+        return self.margins(rows).select(*rows.columns, (-F.greatest(*ranked).code).alias("predicted"))
 
     def by_round(self, examples: DataFrame) -> DataFrame:
         """The examples' ``num_rows``, ``accuracy`` and weighted mean log ``loss`` after each round.

@@ -23,8 +23,8 @@ class Scorer:
     def score(self, comments: DataFrame, name: str = "score") -> DataFrame:
         """Add ``error``, ``used_model`` and, as ``name``, the score of each ``comment_text``.
 
-        A null or blank text gets only its error. One that cleaning empties is neutral, whatever
-        the model says.
+        A null or blank text gets only its error. One that cleaning empties is neutral. The trees
+        are walked for neither.
         """
         body = F.col("comment_text")
         checked = comments.withColumns(

@@ -3,8 +3,11 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from moodmill.functions.labels import POLARITIES
+from moodmill.models.boosting import MARGINS, BoostedTrees
+from moodmill.operators.cleaning import has_words
 from moodmill.operators.layout import local_table
 from moodmill.plans import inputs, serving, serving_sql
 from moodmill.sources.outputs import OutputTable
@@ -44,6 +47,18 @@ def test_a_corpus_is_scored_whole(spark, data_dir, model_dir):
     assert mean_recall((row.sentiment, row.score_name) for row in assessed) >= 0.6
 
 
+def test_no_margin_is_computed_for_a_text_without_words(spark, data_dir, model_dir, monkeypatch):
+    margins = BoostedTrees.margins
+
+    def failing_without_words(model, rows):
+        guarded = {name: F.when(has_words(), F.col(name)).otherwise(F.raise_error("no words")) for name in MARGINS}
+        return margins(model, rows).withColumns(guarded)
+
+    monkeypatch.setattr(BoostedTrees, "margins", failing_without_words)
+    scored = inputs.scorer(spark, data_dir, model_dir).score(inputs.raw_comments(spark, data_dir))
+    assert {row.used_model for row in scored.collect()} == {True, False, None}
+
+
 def test_single_requests_are_answered(spark, data_dir, model_dir, requests, scores, tmp_path):
     expected, answers = [], {}
     for request in (r for r in requests if r["endpoint"] == "/predict"):
