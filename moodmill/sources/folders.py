@@ -73,12 +73,15 @@ def replacing(spark: SparkSession, path: str) -> Iterator[str]:
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
     """While this lasts, a setting of the session has another value."""
-    before = spark.conf.get(name)
+    before = spark.conf.get(name, None)
     spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
 
 
 def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:

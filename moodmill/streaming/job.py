@@ -3,17 +3,22 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from moodmill.sources import folders
 from moodmill.sources.outputs import OutputTable
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 class StreamJob:
     """A stream whose checkpoint lies inside its table, so that the two cannot part.
 
     Each start goes on after the last finished batch and repeats one that was cut short. Tables
     know the last batch that they took, so a repeat neither loses nor doubles rows.
+
+    State can outgrow a heap, so it is kept in RocksDB unless the session names another store.
     """
 
     def __init__(self, table: OutputTable):
@@ -21,11 +26,11 @@ class StreamJob:
 
     def start(self, source: DataFrame, every: str = "1 minute") -> StreamingQuery:
         """Follow the source until the query is stopped."""
-        return self._writer(source).trigger(processingTime=every).start()
+        return self._start(source, processingTime=every)
 
     def catch_up(self, source: DataFrame) -> DataFrame:
         """Work off what has arrived, and return the table."""
-        self._writer(source).trigger(availableNow=True).start().awaitTermination()
+        self._start(source, availableNow=True).awaitTermination()
         if not self.table.exists():
             self.store(source.sparkSession.createDataFrame([], self.prepare(source).schema), None)
         return self.table.read()
@@ -38,10 +43,13 @@ class StreamJob:
         """Bring one batch of the prepared stream into the table."""
         self.table.add(batch, batch_id)
 
-    def _writer(self, source: DataFrame) -> DataStreamWriter:
-        return (
+    def _start(self, source: DataFrame, **trigger: str | bool) -> StreamingQuery:
+        writer = (
             self.prepare(source)
             .writeStream.outputMode("update")
             .foreachBatch(self.store)
             .option("checkpointLocation", folders.join(self.table.path, "checkpoint"))
         )
+        spark = source.sparkSession
+        with folders.setting(spark, _STATE_STORE, spark.conf.get(_STATE_STORE, _ROCKS_DB)):
+            return writer.trigger(**trigger).start()

@@ -1,8 +1,7 @@
 """Streams over the request log: scores and daily counts.
 
 A redelivered request must count once however late it comes, so these streams set no watermark and
-remember every request id. The state is a few bytes per request, partitioned by id; keep it in
-RocksDB, as :func:`moodmill.session.start_session` does.
+remember every request id. The state is a few bytes per request, partitioned by id and kept on disk.
 """
 
 from __future__ import annotations

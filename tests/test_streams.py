@@ -96,3 +96,9 @@ def test_files_are_ingested_once(spark, tmp_path):
     quarantined = [("deep er/second.CSV", 2, wide), ("first.csv", 2, "too,many,fields")]
     assert sorted(job.quarantined.read().collect()) == quarantined
     assert set(shared.glob("*")) == before
+
+
+def test_state_is_kept_on_disk_without_changing_the_session(spark, data_dir, tmp_path):
+    DailyCounts(spark, str(tmp_path)).catch_up(stream_table(spark, data_dir, "service_requests"))
+    assert "RocksDBStateStoreProvider" in (tmp_path / "daily_requests/checkpoint/offsets/0").read_text()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
