@@ -87,7 +87,8 @@ def test_a_word_passes_its_gradient_to_each_of_its_parts(weights):
 
 
 def test_words_share_a_bucket_exactly_where_they_share_a_stem():
-    texts = ["ab ba abc abcd", None, "", "дом дома домами éèêë éèêï 😀😀😀 😀😀😀😀", "overlong overlonger", prose(3, 300, "abé")]
+    texts = ["ab ba abc abcd", None, "", "дом дома домами éèêë éèêï 😀😀😀 😀😀😀😀"]
+    texts += ["overlong overlonger", prose(3, 300, "abé")]
     every_word = [word for text in texts for word in words(text)]
     for hashed in HashedWords.of(pa.array(texts)), HashedWords.of_many(pa.chunked_array([texts[:2], texts[2:]])):
         assert np.diff(hashed.offsets).tolist() == [len(words(text)) for text in texts]
@@ -103,7 +104,8 @@ def test_forms_of_an_insult_that_were_never_labelled_are_caught():
     chance, vocabulary = random.Random(12), words(prose("polite", 400))
     labels = (np.arange(500) % 5 == 0).astype(int)
     # A made-up insult with another ending in every text.
-    texts = [" ".join(chance.choices(vocabulary, k=40)) + f" блорг{row}" * label for row, label in enumerate(labels)]
+    endings = [f" блорг{row}" * label for row, label in enumerate(labels)]
+    texts = [" ".join(chance.choices(vocabulary, k=40)) + ending for ending in endings]
     fit = Trainer().fit(HashedWords.of(pa.array(texts[:400])), labels[:400])
     assert np.array_equal(convolution.margins(HashedWords.of(pa.array(texts[400:])), *fit) > 0, labels[400:])
 
