@@ -71,7 +71,7 @@ class BoostedTrees:
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the ``predicted`` class of each row's ``features``. Of tied classes the lowest wins."""
         # Each margin is named once, so Spark can move the trees into a branch that only some rows take.
-        ranked = (F.struct(F.col(name).alias("margin"), F.lit(-code).alias("code")) for code, name in enumerate(MARGINS))
+        ranked = (F.struct(F.col(MARGINS[code]).alias("margin"), F.lit(-code).alias("code")) for code in CLASSES)
         return self.margins(rows).select(*rows.columns, (-F.greatest(*ranked).code).alias("predicted"))
 
     def by_round(self, examples: DataFrame) -> DataFrame:
