@@ -16,17 +16,30 @@ def measure_comments(comments: DataFrame, stop_words: DataFrame | None = None) -
 
     Given ``stop_words``, they also get ``num_stop_words``, for which negations count as well.
     """
+    return _with_measures(quality.distinct_comments(comments), stop_words).drop("comment_text")
+
+
+def distinct_measures(comments: DataFrame, stop_words: DataFrame | None = None) -> DataFrame:
+    """Only the ``sentiment`` and the measures of :func:`measure_comments`.
+
+    Texts are measured where they are read, and a digest stands for them when copies are merged.
+    """
+    measured = _with_measures(comments.where(quality.is_complete()).select(*quality.CONTENT), stop_words)
+    measures = [name for name in measured.columns if name not in (*quality.CONTENT, "tidy_text")]
+    copies = measured.groupBy(quality.content_key().alias("key"), "sentiment")
+    return copies.agg(*(F.min(name).alias(name) for name in measures)).drop("key")
+
+
+def _with_measures(comments: DataFrame, stop_words: DataFrame | None) -> DataFrame:
     tidy = F.col("tidy_text")
-    rows = quality.distinct_comments(comments).withColumn("tidy_text", text.tidy(F.col("comment_text")))
+    rows = comments.withColumn("tidy_text", text.tidy(F.col("comment_text")))
     # Tidying changes no word, so a plan that only counts words never has to do it.
     if stop_words is None:
         rows = rows.withColumn("word_count", F.array_size(text.words(F.col("comment_text"))))
     else:
         listed = WordMap.dropping(stop_list(stop_words, "cleaning"))
         rows = count_words(rows, F.col("comment_text"), listed)
-    return rows.withColumns(
-        {"num_chars": F.length(tidy), "num_punctuation_chars": text.count_punctuation(tidy)}
-    ).drop("comment_text")
+    return rows.withColumns({"num_chars": F.length(tidy), "num_punctuation_chars": text.count_punctuation(tidy)})
 
 
 def label_distribution(comments: DataFrame) -> DataFrame:

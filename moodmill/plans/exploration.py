@@ -22,7 +22,7 @@ ALL_MEASURES = (*WORD_MEASURES, "num_chars", "num_punctuation_chars")
 
 def _measured(spark: SparkSession, data_dir: str) -> DataFrame:
     comments = inputs.raw_comments(spark, data_dir)
-    return exploration.measure_comments(comments, inputs.stop_words(spark, data_dir))
+    return exploration.distinct_measures(comments, inputs.stop_words(spark, data_dir))
 
 
 def _measured_with_known_label(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +32,8 @@ def _measured_with_known_label(spark: SparkSession, data_dir: str) -> DataFrame:
 def explore_comments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Tidy and measure the distinct comments, store them, and report what was dropped."""
     path = folders.join(inputs.output_folder(spark, output_dir), "explored_comments")
-    stored = OutputTable(spark, path).replace(_measured(spark, data_dir))
+    measured = exploration.measure_comments(inputs.raw_comments(spark, data_dir), inputs.stop_words(spark, data_dir))
+    stored = OutputTable(spark, path).replace(measured)
     tidy = F.col("tidy_text")
     kept, complete, untidy = stored.agg(
         F.count("*"),
@@ -48,7 +49,7 @@ def explore_comments(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def describe_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise length and punctuation: count, mean, spread, extremes and exact quartiles."""
-    rows = exploration.measure_comments(inputs.raw_comments(spark, data_dir))
+    rows = exploration.distinct_measures(inputs.raw_comments(spark, data_dir))
     return distributions.describe(rows, ("word_count", "num_chars", "num_punctuation_chars"))
 
 
@@ -75,7 +76,7 @@ def median_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def boxplot_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the box plot of words per comment, for the whole corpus and for each label."""
-    rows = exploration.measure_comments(inputs.raw_comments(spark, data_dir))
+    rows = exploration.distinct_measures(inputs.raw_comments(spark, data_dir))
     scopes = F.array(F.lit("all"), F.concat(F.lit("label:"), "sentiment"))
     return distributions.boxplots(rows.withColumn("scope", F.explode(scopes)), "word_count", "scope")
 
