@@ -96,14 +96,13 @@ def margins(texts: HashedWords, known: np.ndarray, weights: Weights) -> np.ndarr
 
 def embedding_numbers(buckets: np.ndarray, known: np.ndarray) -> np.ndarray:
     """Each hash bucket's place in the sorted ``known`` ones, from 1. The others get 0."""
-    distinct, codes = _factorize(buckets)
-    before, through = (np.searchsorted(known, distinct, side) for side in ("left", "right"))
-    return np.where(through > before, through, 0).astype(np.int32)[codes]
-
-
-def _factorize(buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    codes, distinct = arrays.factorize(buckets.ravel())
-    return distinct.to_numpy(), codes.reshape(buckets.shape)
+    numbers = np.empty(buckets.shape, np.int32)
+    # A column at a time, as sorting takes several times the memory of what is sorted.
+    for column, found in zip(buckets.T, numbers.T):
+        distinct, codes = np.unique(column, return_inverse=True)
+        before, through = (np.searchsorted(known, distinct, side) for side in ("left", "right"))
+        found[:] = np.where(through > before, through, 0)[codes]
+    return numbers
 
 
 def _sum_by_embedding(numbers: np.ndarray, slopes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -158,21 +157,22 @@ class Trainer:
 
     def _known_buckets(self, texts: HashedWords, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The buckets that get an embedding, and a cautious estimate of how much each speaks for label 1."""
-        buckets, codes = _factorize(texts.buckets)
-        counts = np.zeros((2, len(buckets)), np.int32)
+        buckets = np.sort(texts.buckets, axis=None)
+        buckets = buckets[buckets != np.insert(buckets, 0, NO_BUCKET)[:-1]]
+        codes = embedding_numbers(texts.buckets, buckets)
+        counts = np.zeros((2, len(buckets) + 1), np.int32)
         for words, label in zip(np.split(texts.words, texts.offsets[1:-1]), labels):
             # A count that is indexed many times rises only once.
             counts[label][codes[words]] += 1
-        holders = counts.sum(axis=0) * (buckets != NO_BUCKET)
-        holders[stems.redundant(codes, holders)] = 0
-        most_used = np.lexsort((buckets, -holders))[: self.max_embeddings]
-        kept = most_used[holders[most_used] >= 2]
-        kept = kept[np.argsort(buckets[kept])]
+        counts[:, 0] = 0
+        holders = counts[0] + counts[1]
+        useful = np.flatnonzero((holders >= 2) & ~stems.redundant(codes, holders))
+        kept = np.sort(useful[np.argsort(-holders[useful], kind="stable")[: self.max_embeddings]])
         usual = labelled.sigmoid(labelled.log_odds(labels))
         # The log odds ratio less two standard errors, with four texts at the usual rate as a prior.
         no, yes = counts[0, kept] + 4 * (1 - usual), counts[1, kept] + 4 * usual
         evidence = np.log(yes / no) - labelled.log_odds(labels) - 2 * np.sqrt(1 / yes + 1 / no)
-        return buckets[kept], np.maximum(evidence, 0)
+        return buckets[kept - 1], np.maximum(evidence, 0)
 
     def _initial(self, evidence: np.ndarray, labels: np.ndarray, draws: np.random.Generator) -> Weights:
         """Small random weights, but each word's evidence lies on an axis that one filter watches.

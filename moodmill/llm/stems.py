@@ -42,13 +42,19 @@ class HashedWords(NamedTuple):
     @classmethod
     def of_many(cls, column: pa.ChunkedArray) -> HashedWords:
         """Any number of portions, hashed one at a time and given one list of distinct words."""
-        portions = batches.portions(pa.table({"text": column}).to_batches(), "text")
-        parts = [cls.of(pa.array([], pa.string())), *(cls.of(portion["text"]) for portion in portions)]
-        buckets = np.concatenate([part.buckets for part in parts])
-        wholes, firsts = np.unique(buckets[:, 0], return_index=True)
-        words = [np.searchsorted(wholes, part.buckets[:, 0]).astype(np.int32)[part.words] for part in parts]
-        offsets = arrays.offsets_of(np.concatenate([np.diff(part.offsets) for part in parts]))
-        return cls(np.concatenate(words), offsets, buckets[firsts])
+        wholes, lengths = np.zeros(0, np.int32), np.zeros(0, np.int64)
+        new_words, parts = [np.zeros((0, len(STEM_LENGTHS) + 1), np.int32)], []
+        for portion in batches.portions(pa.table({"text": column}).to_batches(), "text"):
+            words, offsets, buckets = cls.of(portion["text"])
+            own, firsts, codes = np.unique(buckets[:, 0], return_index=True, return_inverse=True)
+            places = np.searchsorted(wholes, own)
+            new = places == np.searchsorted(wholes, own, "right")
+            wholes, lengths = np.insert(wholes, places[new], own[new]), np.append(lengths, np.diff(offsets))
+            new_words.append(buckets[firsts[new]])
+            parts.append((own, codes.astype(np.min_scalar_type(len(own)))[words]))
+        buckets = np.concatenate(new_words)
+        words = (np.searchsorted(wholes, own).astype(np.int32)[codes] for own, codes in parts)
+        return cls(np.concatenate([wholes[:0], *words]), arrays.offsets_of(lengths), buckets[buckets[:, 0].argsort()])
 
 
 def redundant(codes: np.ndarray, holders: np.ndarray) -> np.ndarray:

@@ -67,9 +67,8 @@ def fit_toxicity_model(
     with layout.scratch_tables(spark) as store:
         sample = store(keyed.join(F.broadcast(chosen), "key").dropDuplicates(["key"]))
         languages = language.fit_language_model(sample)
-        rows = sample.select("key.*", "label", "text").toArrow()
-    rows = rows.sort_by([("doc_id", "ascending"), ("text_hash", "ascending")])
-    known, weights = trainer.fit(HashedWords.of_many(rows["text"]), rows["label"].to_numpy())
+        examples = _hashed_examples(sample)
+    known, weights = trainer.fit(*examples)
     return ToxicityModel(languages, spark.sparkContext.broadcast((known, *weights)))
 
 
@@ -106,5 +105,11 @@ def score_toxicity(margins: DataFrame, thresholds: Mapping[str, float], cutoff:
     return scored.withColumn("predicted", (F.col("score") >= cutoff).cast("int"))
 
 
+def _hashed_examples(sample: DataFrame) -> tuple[HashedWords, np.ndarray]:
+    """The sample's words and labels in a fixed order. Its texts are let go before training begins."""
+    rows = sample.orderBy("key.doc_id", "key.text_hash").select("label", "text").toArrow()
+    return HashedWords.of_many(rows["text"]), rows["label"].to_numpy().copy()
+
+
 def _logit(probability: float) -> float:
     return math.log(probability / (1 - probability))
