@@ -6,7 +6,9 @@ size, and for each partition a document is sketched in blocks of about that size
 below the chance that a block and a contained item share a minimum, wherever in the document the
 item's shingles lie. See Zhu et al., "LSH Ensemble: internet-scale domain search" (2016).
 
-A shared minimum only makes a candidate. The words themselves decide.
+A shared minimum only makes a candidate. The words themselves decide. A stock phrase, such as an
+instruction that opens many items, would make all of them candidates of every document that has it.
+So an item's sketch leaves such shingles out, and more hash functions make up for them.
 """
 
 from __future__ import annotations
@@ -30,15 +32,39 @@ from moodmill.operators import layout
 _MATCHES = "array<struct<item_id: long, containment: double>>"
 _MATCHES_IN_ARROW = pa.list_(pa.struct([("item_id", pa.int64()), ("containment", pa.float64())]))
 
+# A shingle that more items have is part of a stock phrase.
+_MAX_ITEMS_PER_SHINGLE = 8
+# Rounding a filter up to a power of two can double this.
+_FILTER_BYTES_PER_ITEM = 768
+
 
 class _Partition(NamedTuple):
-    """The items of up to ``block`` shingles: their minima in order, the item of each, and a filter."""
+    """The items sketched by up to ``block`` shingles: their minima in order, the item of each, and a filter.
+
+    Minima are chosen and filtered by 32 bits, which is fast, but held in 64, so that none agree by chance.
+    """
 
     block: int
+    hash_count: int
     minima: np.ndarray
     items: np.ndarray
     may_hold: np.ndarray
 
+    @classmethod
+    def of(cls, block: int, hash_count: int, shingles: np.ndarray, owners: np.ndarray) -> _Partition:
+        """Sketch some items, given their shingles end to end and the item of each."""
+        short, offsets = _shortened(shingles), arrays.run_offsets(owners)
+        may_hold = np.zeros(2 ** max((_FILTER_BYTES_PER_ITEM * (len(offsets) - 1)).bit_length(), 18), bool)
+        sketches = []
+        for factor in _factors(hash_count):
+            hashed = short * factor
+            lowest = hashed == np.minimum.reduceat(hashed, offsets[:-1]).repeat(np.diff(offsets))
+            may_hold[hashed[lowest] % len(may_hold)] = True
+            sketches.append((shingles[lowest] * factor, owners[lowest]))
+        minima, items = map(np.concatenate, zip(*sketches))
+        order = np.argsort(minima)
+        return cls(block, hash_count, minima[order], items[order], may_hold)
+
 
 @dataclass(frozen=True)
 class ContainmentSearch:
@@ -59,15 +85,6 @@ class ContainmentSearch:
         if not (self.width >= 1 and 0 < self.threshold <= 1 and 0 < self.miss_rate < 1):
             raise ValueError("width must be positive, and threshold and miss_rate between 0 and 1")
 
-    @property
-    def hash_count(self) -> int:
-        """The hash functions needed for the ``miss_rate``.
-
-        A document that contains an item has its lowest shingle with a chance of ``threshold``. A block
-        has under twice the item's shingles, so at least one time in three that is its lowest too.
-        """
-        return math.ceil(math.log(self.miss_rate) / math.log(1 - self.threshold / 3))
-
     def find(self, docs: DataFrame, items: DataFrame, name: str = "matches") -> DataFrame:
         """Add a list of the ``item_id`` and exact ``containment`` of each contained item, by id.
 
@@ -105,8 +122,9 @@ class ContainmentSearch:
 
     def _slices(self, items: DataFrame) -> list[DataFrame]:
         items = items.select(F.col("item_id").cast("long"), "text").where(F.col("text").isNotNull()).distinct()
-        # Each minimum takes 4 bytes, its item 4 more, and its share of the filter up to 32.
-        size = items.agg(F.sum(F.octet_length("text") + 40 * self.hash_count)).first()[0] or 1
+        # Each minimum takes 8 bytes, and its item 4 more.
+        sketch_bytes = 12 * self._hash_count(self.threshold / 2) + 2 * _FILTER_BYTES_PER_ITEM
+        size = items.agg(F.sum(F.octet_length("text") + sketch_bytes)).first()[0] or 1
         count = math.ceil(size / self.max_index_bytes)
         return [items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == number) for number in range(count)]
 
@@ -116,18 +134,39 @@ class ContainmentSearch:
         return items.sparkSession.sparkContext.broadcast((held, partitions))
 
     def _partitions(self, texts: pa.Array) -> Iterator[_Partition]:
-        shingles, offsets = self._shingle_hashes(texts)
-        sizes = np.array([len(self._shingles(text)) for text in texts], np.int64)
+        shingles, offsets, shares = self._sketched_shingles(texts)
+        sizes = np.diff(offsets)
         blocks = np.where(sizes > 0, 2 ** np.ceil(np.log2(np.maximum(sizes, 1))), 0).astype(np.int64)
         for block in np.unique(blocks[sizes > 0]).tolist():
             members = np.flatnonzero(blocks == block).astype(np.int32)
-            lengths = np.diff(offsets)[members]
-            own, starts = shingles[arrays.ranges(offsets[members], lengths)], arrays.offsets_of(lengths)[:-1]
-            minima = np.concatenate([np.minimum.reduceat(own * factor, starts) for factor in self._factors()])
-            may_hold = np.zeros(2 ** max((16 * len(minima)).bit_length(), 18), bool)
-            may_hold[minima % len(may_hold)] = True
-            order = np.argsort(minima)
-            yield _Partition(block, minima[order], np.tile(members, self.hash_count)[order], may_hold)
+            own = shingles[arrays.ranges(offsets[members], sizes[members])]
+            yield _Partition.of(block, self._hash_count(shares[members].min()), own, members.repeat(sizes[members]))
+
+    def _sketched_shingles(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The shingles that stand for each item, their offsets, and the least share of them in a match.
+
+        Stock shingles go, the commonest first, as long as that share stays at half the threshold.
+        """
+        shingles, offsets = self._shingle_hashes(texts)
+        codes, distinct = arrays.factorize(shingles)
+        items, codes = np.divmod(np.unique(arrays.owners(offsets) * len(distinct) + codes), len(distinct))
+        holders = np.bincount(codes)[codes]
+
+        sizes = np.bincount(items, minlength=len(texts))
+        rare = np.bincount(items[holders <= _MAX_ITEMS_PER_SHINGLE], minlength=len(texts))
+        may_lack = (1 - self.threshold) * sizes
+        fewest = (may_lack / (1 - self.threshold / 2)).astype(np.int64) + 1
+        kept = np.clip(fewest, rare, sizes)
+        rarest = np.lexsort((holders, items))[arrays.ranges(arrays.offsets_of(sizes)[:-1], kept)]
+        return distinct.to_numpy()[codes[rarest]], arrays.offsets_of(kept), 1 - may_lack / np.maximum(kept, 1)
+
+    def _hash_count(self, share: float) -> int:
+        """The hash functions needed for the ``miss_rate`` if a document has this share of a sketch's shingles.
+
+        It then has the lowest of them with a chance of ``share``. A block has under twice as many
+        shingles, so at least one time in three that is its lowest too.
+        """
+        return math.ceil(math.log(self.miss_rate) / math.log(1 - share / 3))
 
     def _search(self, index: Broadcast, texts: pa.Array) -> list[pa.Array]:
         items, partitions = index.value
@@ -147,14 +186,16 @@ class ContainmentSearch:
         Blocks run on from one text into the next. A minimum counts for every text that has its shingle.
         """
         # One block per column, so that all minima are taken at once. The last block wraps around.
-        blocks = np.resize(shingles, (math.ceil(len(shingles) / partition.block), partition.block)).T.copy()
-        for factor in self._factors():
+        shape = math.ceil(len(shingles) / partition.block), partition.block
+        blocks = np.resize(_shortened(shingles), shape).T.copy()
+        for factor in _factors(partition.hash_count):
             hashed = blocks * factor
             minima = hashed.min(axis=0)
             likely = np.flatnonzero(partition.may_hold.take(minima & (len(partition.may_hold) - 1)))
             depths, hits = np.nonzero(hashed[:, likely] == minima[likely])
-            rows = arrays.owners_at(offsets, (likely[hits] * partition.block + depths) % len(shingles))
-            first, last = (np.searchsorted(partition.minima, minima[likely[hits]], side) for side in ("left", "right"))
+            places = (likely[hits] * partition.block + depths) % len(shingles)
+            rows, wanted = arrays.owners_at(offsets, places), shingles[places] * factor
+            first, last = (np.searchsorted(partition.minima, wanted, side) for side in ("left", "right"))
             items = partition.items[arrays.ranges(first, last - first)]
             yield from zip(rows.repeat(last - first).tolist(), items.tolist())
 
@@ -170,8 +211,13 @@ class ContainmentSearch:
     def _shingle_hashes(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = Texts.of(texts).translated(BARE_WORDS).words()
         hashes = arrays.rolling_hashes(words.hashes(), self.width)[arrays.window_starts(words.offsets, self.width)]
-        return (hashes >> 32).astype(np.uint32), arrays.offsets_of(arrays.window_counts(words.offsets, self.width))
+        return hashes, arrays.offsets_of(arrays.window_counts(words.offsets, self.width))
+
+
+def _factors(count: int) -> np.ndarray:
+    """The hash functions: multiplying by an odd number permutes the 32-bit values."""
+    return (arrays.mix(np.arange(1, count + 1)) >> 32).astype(np.uint32) | 1
+
 
-    def _factors(self) -> np.ndarray:
-        """The hash functions: multiplying by an odd number permutes the 32-bit values."""
-        return (arrays.mix(np.arange(1, self.hash_count + 1)) >> 32).astype(np.uint32) | 1
+def _shortened(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> 32).astype(np.uint32)

@@ -3,6 +3,7 @@
 import re
 import string
 from collections import Counter
+from functools import cache
 
 import pytest
 
@@ -16,14 +17,15 @@ ITEMS = [(size, prose(f"item {size}", size)) for size in (5, 6, 9, 14, 21, 37, 5
 ITEMS += [(1, None), (2, ""), (3, "too few words"), (None, prose("nameless", 20)), (4, "ab " * 30), ITEMS[3]]
 
 
+@cache
 def shingles(text):
     bare = words(re.sub(f"[{re.escape(string.punctuation)}]", " ", text or "").encode().lower().decode())
     return {tuple(bare[start : start + 5]) for start in range(len(bare) - 4)}
 
 
-def matches(text):
+def matches(text, items=ITEMS):
     held = shingles(text)
-    shares = ((item_id, len(own & held) / len(own)) for item_id, item in set(ITEMS) if (own := shingles(item)))
+    shares = ((item_id, len(own & held) / len(own)) for item_id, item in set(items) if (own := shingles(item)))
     return frozenset(match for match in shares if match[1] >= 0.8)
 
 
@@ -53,6 +55,28 @@ def test_every_contained_item_is_found_and_no_other(spark, rows, items, max_inde
     corpus.assert_clashing_columns_survive(found)
 
 
+@pytest.mark.parametrize("stock_words", [10, 30, 37, 43, 50, 54])
+def test_items_that_open_alike_are_found_down_to_the_threshold(spark, stock_words):
+    # Made-up items of 50 shingles. A document that lacks the last 10 words lacks the rarest shingles.
+    alike = [(seed, f"{prose('stock', stock_words)} {prose(seed, 54 - stock_words)}") for seed in range(60)]
+    texts = [" ".join([prose(item, 300), *words(item)[:length]]) for _, item in alike for length in (43, 44, 54)]
+    items = local_table(spark, alike, "item_id long, text string")
+    found = ContainmentSearch().find(documents(spark, enumerate(texts)), items).collect()
+    assert [frozenset(map(tuple, row.matches)) for row in sorted(found)] == [matches(text, alike) for text in texts]
+
+
+def test_a_stock_phrase_alone_makes_no_candidate(spark):
+    class Unverified(ContainmentSearch):
+        def _verify(self, text, items):
+            return [(item_id, 0.0) for item_id in items["item_id"].to_pylist()]
+
+    # A made-up instruction opens every item and every document. The number ends what they share.
+    alike = [(seed, f"{prose('stock', 30)} {seed} {prose(seed, 20)}") for seed in range(400)]
+    items = local_table(spark, alike[:210], "item_id long, text string")
+    found = Unverified().find(documents(spark, alike[200:]), items)
+    assert sorted(found.selectExpr("doc_id", "explode(matches.item_id)").collect()) == [(n, n) for n in range(200, 210)]
+
+
 def test_a_large_benchmark_leaves_no_index_in_the_plan(spark, rows, items):
     docs = documents(spark, rows).selectExpr("*", "7 AS found")
     kept = ContainmentSearch(max_index_bytes=15_000).drop_contaminated(docs, items)
