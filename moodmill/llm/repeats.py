@@ -8,7 +8,8 @@ for each piece such that equal windows always meet. This module moves the pieces
 2. The other pieces go to their buckets as packed strings, where the scheme sorts their windows. Of
    equal pieces a task sends only the first document's, as the others are wholly repeated.
 3. A crowded bucket, such as that of a very common passage, is never gathered. Its equal pieces are
-   merged by aggregation, and the pieces that remain are split into a bucket per window.
+   merged by aggregation, and the pieces that remain are split into a bucket per window. A piece
+   that a repetitive document has many times travels once, with a list of where it starts.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ SPAN_LIST = "array<struct<start: long, end: long>>"
 
 _PIECES_PER_SORT = 4096
 _PIECES_PER_MERGE = 2**17
+# A list of origins covers at most this much of a text, which bounds its length.
+_UNITS_PER_LIST = 2**13
 _MIN_WAVE_BYTES = 2**26
 _PARQUET_CODEC = "spark.sql.parquet.compression.codec"
 
@@ -40,6 +43,8 @@ _PLACE = ["doc_id", "text_hash", "start", "end"]
 _SPANS = "doc_id long, text_hash long, start int, end int"
 # A piece that is known to be wholly repeated has only its place left.
 _PIECES = f"{_SPANS}, packed binary"
+# A crowded piece's place counts from each of its origins.
+_ORIGINS = "origins array<int>"
 
 
 class Runs(NamedTuple):
@@ -79,9 +84,11 @@ def with_repeats(docs: DataFrame, scheme: Scheme, name: str, max_bucket_pieces:
         pieces = _shared_pieces(known.select("key.*", "text"), size, scheme, max_bucket_pieces, store)
         spans = [
             pieces.where("packed IS NULL").select(*_PLACE),
-            _split_buckets(pieces.where("crowded").select(*_PLACE, "packed"), scheme, store),
+            _split_buckets(pieces.where("crowded").select(*_PLACE, "packed", "origins"), scheme, store),
         ]
-        for wave in _waves(pieces.where("NOT crowded").drop("crowded", "end"), max(size, _MIN_WAVE_BYTES)):
+        # Their origins are all null, and a column of null lists makes the hand-over to Arrow many times slower.
+        ordinary = pieces.where("NOT crowded").drop("crowded", "end", "origins")
+        for wave in _waves(ordinary, max(size, _MIN_WAVE_BYTES)):
             in_buckets = batches.map_groups(wave, "bucket", partial(_sort_buckets, scheme), _SPANS, _PIECES_PER_SORT)
             spans.append(store(in_buckets))
         lists = F.struct(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
@@ -144,7 +151,8 @@ def _shared_pieces(docs: DataFrame, size: int, scheme: Scheme, crowd: int, store
     expected = size * scheme.runs_per_byte
     with layout.scratch_tables(docs.sparkSession) as briefly:
         shared = briefly(screening.shared_keys(docs.select("doc_id", "text"), buckets_of, expected, crowd))
-        return store(docs.join(shared, "doc_id").mapInArrow(send, f"{_PIECES}, bucket int, crowded boolean"))
+        schema = f"{_PIECES}, bucket int, crowded boolean, {_ORIGINS}"
+        return store(docs.join(shared, "doc_id").mapInArrow(send, schema))
 
 
 def _merge_equal(pieces: pa.RecordBatch) -> Batches:
@@ -152,7 +160,10 @@ def _merge_equal(pieces: pa.RecordBatch) -> Batches:
     doc_ids = pieces["doc_id"].to_numpy()
     codes, _ = arrays.factorize(pieces["packed"])
     repeated = _minima(codes, doc_ids)[codes] < doc_ids
-    yield pieces.filter(~repeated)
+    crowded = pieces["crowded"].to_numpy(zero_copy_only=False)
+    yield from _with_origins(pieces.filter(~repeated & crowded))
+    pieces = pieces.append_column("origins", pa.nulls(len(pieces), pa.list_(pa.int32())))
+    yield pieces.filter(~repeated & ~crowded)
 
     places = pieces.select(_PLACE).filter(repeated).sort_by([(name, "ascending") for name in _PLACE])
     doc_ids, text_hashes, starts, ends = (column.to_numpy() for column in places.columns)
@@ -162,6 +173,15 @@ def _merge_equal(pieces: pa.RecordBatch) -> Batches:
     yield pa.record_batch([*joined, *absent], names=pieces.column_names)
 
 
+def _with_origins(pieces: pa.RecordBatch) -> Batches:
+    """One row for the equal pieces in a stretch of a document, with their starts as its ``origins``."""
+    names, starts = pieces.column_names, pieces["start"].to_numpy()
+    columns = dict(zip(names, pieces.columns), start=np.zeros_like(starts), end=pieces["end"].to_numpy() - starts)
+    table = pa.table({**columns, "origin": starts, "stretch": starts // _UNITS_PER_LIST})
+    merged = table.group_by([*names, "stretch"], use_threads=False).aggregate([("origin", "distinct")])
+    return merged.select(names).append_column("origins", merged["origin_distinct"]).to_batches()
+
+
 def _spans(batch: pa.RecordBatch, units: Texts | Words, starts: np.ndarray, lengths: np.ndarray) -> dict:
     """The document and the place in it of some stretches of a batch of documents or of pieces."""
     rows = arrays.owners_at(units.offsets, starts)
@@ -211,12 +231,15 @@ def _split_buckets(pieces: DataFrame, scheme: Scheme, store: layout.Store) -> Da
             starts = arrays.window_starts(units.offsets, scheme.window)
             lengths = np.full(len(starts), scheme.window)
             packed = units.stretches(starts, lengths).column()
-            yield pa.record_batch({**_spans(batch, units, starts, lengths), "packed": packed})
+            origins = batch["origins"].take(arrays.owners_at(units.offsets, starts))
+            yield pa.record_batch({**_spans(batch, units, starts, lengths), "packed": packed, "origins": origins})
 
-    repeated = F.col("first_holder") < F.col("doc_id")
+    places, repeated = [*_PLACE, "origins"], F.col("first_holder") < F.col("doc_id")
     pieces = skew.with_group_minimum(pieces, "packed", "doc_id", "first_holder")
-    pieces = store(pieces.select(*_PLACE, F.when(~repeated, F.col("packed")).alias("packed")))
-    windows = pieces.where("packed IS NOT NULL").mapInArrow(single_windows, _PIECES)
-    windows = store(windows.select(*_PLACE, F.unhex(F.sha2("packed", 256)).alias("digest")))
+    pieces = store(pieces.select(*places, F.when(~repeated, F.col("packed")).alias("packed")))
+    windows = pieces.where("packed IS NOT NULL").mapInArrow(single_windows, f"{_PIECES}, {_ORIGINS}")
+    windows = store(windows.select(*places, F.unhex(F.sha2("packed", 256)).alias("digest")))
     windows = skew.with_group_minimum(windows, "digest", "doc_id", "first_holder")
-    return store(pieces.where("packed IS NULL").select(*_PLACE).union(windows.where(repeated).select(*_PLACE)))
+    found = store(pieces.where("packed IS NULL").select(*places).union(windows.where(repeated).select(*places)))
+    shifted = {side: F.col("origin") + F.col(side) for side in ("start", "end")}
+    return found.withColumn("origin", F.explode("origins")).withColumns(shifted).select(*_PLACE)

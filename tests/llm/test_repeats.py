@@ -78,6 +78,15 @@ def test_repeated_bytes_go_exactly(spark, scheme, max_pieces):
     corpus.assert_clashing_columns_survive(found)
 
 
+def test_a_line_that_fills_long_documents_goes_from_all_its_places(spark):
+    line = prose("line", 25)
+    texts = ["".join(f"{line} {doc_id}.{number}\n" for number in range(200)) for doc_id in range(3)]
+    rows = [*enumerate(texts), (1, texts[1]), (-1, line[:70])]
+    found = sorted(prefix_free.remove_repeated_bytes(documents(spark, rows)).collect())
+    expected = removal(sorted(rows), str.encode, 50)
+    assert [row.removed_spans for row in found] == [spans for _, spans, _ in expected]
+
+
 def test_pieces_that_outweigh_the_corpus_are_all_sorted_in_waves(spark, monkeypatch):
     monkeypatch.setattr(repeats, "_MIN_WAVE_BYTES", 1)
     rows = [(doc_id, f"{doc_id} {prose(doc_id // 2, 40)}") for doc_id in range(40)]
