@@ -1,9 +1,12 @@
 """The sums that growing trees shuffle take few bytes and lose nothing."""
 
+from types import SimpleNamespace
+
 import numpy as np
 import pytest
 
-from moodmill.models import histograms
+from moodmill.models import histograms, sparse_growth
+from tests.levels import REACH, binned_block, tree_level
 
 
 @pytest.mark.parametrize(
@@ -17,3 +20,14 @@ def test_only_whole_sums_are_narrowed(number, size):
 
 def test_a_partition_may_have_no_cells():
     assert histograms.narrowed(np.zeros((5, 0))).shape == (5, 0)
+
+
+def test_counts_of_rows_stay_narrow_beside_weighted_sums():
+    chance = np.random.default_rng(23)
+    block, (nodes, bag, amounts, _) = binned_block(chance, 1000), tree_level(chance, 1000, 600, 1)
+    amounts[0] = 1
+    rules = {"width": 1000, "features": 600, "reach": REACH, "shares": 1, "seed": (0,)}
+    level = SimpleNamespace(**rules, totals={0: None}, fractions={0: np.arange(2)})
+    [(_, (_, _, *sent))] = sparse_growth._deal_sums(level, (block, [bag], [amounts], {0: nodes}))
+    assert [part.itemsize for part in sent] == [2, 1, 8]
+    assert block.by_row[1].itemsize == block.by_place[1].itemsize == 2
