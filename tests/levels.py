@@ -1,9 +1,11 @@
-"""A random binned partition, and random levels of trees over it."""
+"""Random training rows, a random binned partition, and random levels of trees over it."""
 
 from types import SimpleNamespace
 
 import numpy as np
+from pyspark.sql import functions as F
 
+from moodmill.functions import vectors
 from moodmill.models import histograms
 
 ROWS, REACH = 400, 8
@@ -26,3 +28,11 @@ def tree_level(chance, width, count, num_nodes):
     firsts = np.append(-1, chance.integers(width, size=num_nodes))
     draw = chance.permutation(width), firsts, count, np.zeros(num_nodes + 1)
     return nodes, chance.integers(1, 4, ROWS, np.uint8), chance.normal(size=(3, ROWS)), draw
+
+
+def training_rows(spark, count):
+    """Unweighted rows with ten of 100 features each, which hint at the class."""
+    places = "transform(sequence(0, 9), n -> int(n * 10 + category + pmod(xxhash64(id, n), 8)))"
+    features = vectors.sparse_vector(F.lit(100), F.expr(places), F.array_repeat(F.lit(1.0), 10))
+    rows = spark.range(count).selectExpr("id", "int(id % 3) AS category", "1d AS weight")
+    return rows.withColumn("features", features)
