Count terms in generated code in comment_ngrams

Symptom: comment_ngrams took 1330 and 1487 CPU seconds per input GB in two runs on 500,000 comments, with no shuffle and no Python.
Evidence: One stage held all the time. Timed step by step, almost half of the work before writing was three interpreted passes over each comment's sorted terms and unpacking a struct per term.
Fix: Sort each n-gram size on its own, explode the terms, and find and measure their runs in generated code. The size is worked out once per list, not once per term.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 699 -> 561 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 61 -> 48 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3505 -> 2340 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.00 -> 2.00 GB, longest task 125 -> 88 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 761 -> 538 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 69 -> 46 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# How far to look for the end of a run. The steps grow, so that a run costs its own length and not its array's.
+_LOOK_AHEAD = (8, 64, 512, 4096, 32768)
+
 
 def unicode_tokens(text: Column) -> Column:
     """Lower-case runs of two or more letters, numbers or underscores, in any script."""
@@ -46,3 +49,14 @@ def ngram_size(term: Column) -> Column:
 def starts_run(ordered: Column, term: Column, at: Column) -> Column:
     """Whether the ``term`` at a place of a sorted array differs from the one before it."""
     return ~term.eqNullSafe(F.get(ordered, at - 1))
+
+
+def run_length(ordered: Column, term: Column, at: Column) -> Column:
+    """How often a sorted array holds the ``term`` whose run starts at a place."""
+
+    def ends_within(reach: int) -> Column:
+        return ~term.eqNullSafe(F.get(ordered, at + reach))
+
+    enough = F.coalesce(*(F.when(ends_within(reach), reach) for reach in _LOOK_AHEAD), F.size(ordered))
+    ahead = F.slice(ordered, at + 1, enough)
+    return F.when(ends_within(1), 1).otherwise(F.size(ahead) - F.size(F.array_remove(ahead, term)))

@@ -97,22 +97,19 @@ def word_lemmas(comments: DataFrame, words: str, noun_lexicon: DataFrame) -> Dat
 
 
 def ngrams_per_comment(comments: DataFrame, ngram_range: tuple[int, int]) -> DataFrame:
-    """Each raw comment's distinct terms and their counts, found inside the row with no shuffle."""
-    ordered, starts = F.col("ordered"), F.col("starts")
-    run_starts = F.array_compact(
-        F.transform(ordered, lambda term, at: F.when(terms.starts_run(ordered, term, at), at))
-    )
-    runs = F.transform(
-        starts,
-        lambda start, run: F.struct(
-            ordered[start].alias("term"),
-            (F.coalesce(F.get(starts, run + 1), F.size(ordered)) - start).alias("term_count"),
-        ),
-    )
+    """Each raw comment's distinct terms and their counts, found inside the row with no shuffle.
+
+    The sorted terms are counted after they are exploded. There Spark generates code, whereas it
+    interprets a function over an array term by term.
+    """
+    shortest, longest = ngram_range
+    by_size = (F.sort_array(terms.terms(F.col("tokens"), (size, size))) for size in range(shortest, longest + 1))
+    ordered, term, at = F.col("ordered"), F.col("term"), F.col("at")
     return (
         comments.withColumn("tokens", terms.unicode_tokens(F.col("comment_text")))
-        .withColumn("ordered", F.sort_array(terms.terms(F.col("tokens"), ngram_range)))
-        .withColumn("starts", run_starts)
-        .select("comment_id", F.inline(runs))
-        .select("comment_id", "term", terms.ngram_size(F.col("term")).alias("ngram_size"), "term_count")
+        .select("comment_id", F.explode(F.array(*by_size)).alias("ordered"))
+        .withColumn("ngram_size", terms.ngram_size(F.get(ordered, 0)))
+        .select("*", F.posexplode(ordered).alias("at", "term"))
+        .where(terms.starts_run(ordered, term, at))
+        .select("comment_id", "term", "ngram_size", terms.run_length(ordered, term, at).alias("term_count"))
     )
