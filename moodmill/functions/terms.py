Shuffle only the phrases that can rank in top_phrases

Symptom: On 500,000 comments (0.03 GB), top_phrases wrote and read 231 MB of shuffle to return 50 rows.
Evidence: 178 MB of it were 8.4 million partial phrase counts, because most phrases are too rare to merge within a task. The other 53 MB come from merging copies of comments in the input.
Fix: Store the tokens for the run and total the phrases in a fixed number of hash buckets. Count exactly the phrases of the fullest buckets, then those of any bucket whose total reaches the last rank. Only bucket numbers are broadcast. On a cluster the job now needs spark.checkpoint.dir.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 593 -> 444 s, shuffle 2.07 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.98 GB, longest task 31 -> 12 s, peak JVM execution memory of a task 755 -> 117 MB; at 6 GB of input CPU 2521 -> 1523 s, shuffle 12.33 -> 3.25 GB, spill 0.00 -> 0.00 GB, read 1.92 -> 5.96 GB, longest task 35 -> 24 s, peak JVM execution memory of a task 822 -> 235 MB; with hot keys, at 1 GB of input CPU 608 -> 356 s, shuffle 2.07 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.98 GB, longest task 29 -> 9 s, peak JVM execution memory of a task 755 -> 117 MB.

@@ -35,6 +35,11 @@ def ngrams(tokens: Column, size: int) -> Column:
     return F.transform(starts, joined)
 
 
+def ngram_at(tokens: Column, at: Column, size: Column) -> Column:
+    """The one of :func:`ngrams` that starts at a place, counted from 0."""
+    return F.array_join(F.slice(tokens, at + 1, size), " ")
+
+
 def terms(tokens: Column, ngram_range: tuple[int, int]) -> Column:
     """The n-grams of every size in the inclusive range."""
     shortest, longest = ngram_range

@@ -11,6 +11,13 @@ from moodmill.functions import labels, terms, text
 from moodmill.operators import layout
 from moodmill.operators.word_maps import WordMap, lemma_table, stop_list
 
+# A phrase stands out from the rest of its bucket once its share of the corpus is above one in this many.
+# Leading phrases keep their share as a corpus grows, so the number is fixed, which bounds every broadcast.
+_PHRASE_BUCKETS = 2**17
+
+# Counting a few spare buckets costs little, and mostly saves another pass over the tokens.
+_BUCKETS_PER_RANK = 8
+
 
 def occurrences(rows: DataFrame, items: Column | str, name: str, by: Sequence[str] = ()) -> DataFrame:
     """The ``occurrences`` of each element of the arrays ``items``, summed in each task first."""
@@ -55,12 +62,66 @@ def top_stop_words(comments: DataFrame, stop_words: DataFrame, count: int) -> Da
 
 
 def top_phrases(comments: DataFrame, stop_words: DataFrame, count: int) -> DataFrame:
-    """The most frequent pairs and triples of tokens, once the phrase stop words are removed."""
+    """The most frequent pairs and triples of tokens, once the phrase stop words are removed.
+
+    The ranking is exact, yet the long tail of rare phrases is not shuffled: no phrase occurs more
+    often than all those in its hash bucket together. The phrases of the fullest buckets are counted
+    first, and then those of any other bucket whose total reaches the last rank.
+    """
     tokens = WordMap.dropping(stop_list(stop_words, "phrases")).rewrite(
         comments, terms.unicode_tokens(F.col("comment_text")), "tokens"
     )
+    with layout.scratch_tables(comments.sparkSession) as store:
+        tokens = store(tokens.select("tokens"))
+        totals = store(_bucket_totals(tokens))
+        fullest = _fullest_buckets(totals, count)
+        leaders = _top_phrases_in(tokens, fullest, count)
+        undecided = _buckets_reaching(totals, leaders, count).join(F.broadcast(fullest), "bucket", "left_anti")
+        if undecided.isEmpty():
+            return leaders
+        return _rank_phrases(leaders.union(_top_phrases_in(tokens, undecided, count)), count)
+
+
+def _bucket(phrase: Column) -> Column:
+    return F.pmod(F.xxhash64(phrase), _PHRASE_BUCKETS)
+
+
+def _bucket_totals(tokens: DataFrame) -> DataFrame:
+    """How many ``pairs`` and ``triples`` fall into each ``bucket``, repeats included."""
+    size, at = F.col("size"), F.col("at")
+    return (
+        tokens.withColumn("size", F.explode(F.lit([2, 3])))
+        .select("*", F.posexplode("tokens").alias("at", "token"))
+        .where(at + size <= F.size("tokens"))
+        .groupBy(_bucket(terms.ngram_at(F.col("tokens"), at, size)).alias("bucket"))
+        .agg(F.count_if(size == 2).alias("pairs"), F.count_if(size == 3).alias("triples"))
+    )
+
+
+def _fullest_buckets(totals: DataFrame, count: int) -> DataFrame:
+    """The buckets most likely to hold the first ``count`` pairs and the first ``count`` triples."""
+    wanted = min(max(count, 0) * _BUCKETS_PER_RANK, _PHRASE_BUCKETS)
+    by_pairs, by_triples = (totals.orderBy(F.desc(name), "bucket").limit(wanted) for name in ("pairs", "triples"))
+    return by_pairs.union(by_triples)
+
+
+def _buckets_reaching(totals: DataFrame, ranked: DataFrame, count: int) -> DataFrame:
+    """The buckets in which a phrase could tie with rank ``count``. While that rank is free, any phrase would do."""
+    last = dict(ranked.where(F.col("phrase_rank") == count).select("ngram_size", "occurrences").collect())
+    return totals.where((F.col("pairs") >= last.get(2, 1)) | (F.col("triples") >= last.get(3, 1)))
+
+
+def _top_phrases_in(tokens: DataFrame, buckets: DataFrame, count: int) -> DataFrame:
+    """The ranking among the phrases of some buckets. Spark drops the other phrases before it counts."""
     counts = occurrences(tokens, terms.terms(F.col("tokens"), (2, 3)), "phrase")
-    sized = counts.select(terms.ngram_size(F.col("phrase")).alias("ngram_size"), "*")
+    chosen = counts.join(F.broadcast(buckets), _bucket(F.col("phrase")) == F.col("bucket"), "left_semi")
+    # Where no phrase stands out, every bucket is chosen, and a task holds all the phrases that it reads.
+    with layout.task_per_file(tokens):
+        return layout.materialize(_rank_phrases(chosen, count))
+
+
+def _rank_phrases(counts: DataFrame, count: int) -> DataFrame:
+    sized = counts.select(terms.ngram_size(F.col("phrase")).alias("ngram_size"), "phrase", "occurrences")
     order = (F.desc("occurrences"), "phrase")
     return layout.top_ranks_per_group(sized, ["ngram_size"], order, count, "phrase_rank")
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from functools import partial
 
 import pyarrow as pa
@@ -19,6 +19,7 @@ MAX_BROADCAST_ROWS = 200_000
 MAX_BROADCAST_BYTES = 16 * 2**20
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_MIN_SCAN_TASKS = "spark.sql.files.minPartitionNum"
 
 type Store = Callable[[DataFrame], DataFrame]
 
@@ -51,6 +52,11 @@ def scratch_tables(spark: SparkSession) -> Iterator[Store]:
         yield partial(settle, folder=folder)
 
 
+def task_per_file(stored: DataFrame) -> AbstractContextManager[None]:
+    """While this lasts, a stored table is read by as many tasks as wrote it, not by fewer and larger ones."""
+    return folders.setting(stored.sparkSession, _MIN_SCAN_TASKS, max(len(stored.inputFiles()), 1))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal the rows of a few small files out to all cores. Larger inputs are left as they are."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
